@@ -38,11 +38,10 @@ from pyspark.sql import functions as F
 
 from nocturne.functions import patterns as P
 from nocturne.functions.columns import (
+    circular_minute,
     clock_minutes,
-    clock_period,
-    clock_time,
     extract,
-    list_circular_minute,
+    minute_angle,
     minute_timestamp,
     normalized_name,
     strip_ws,
@@ -60,32 +59,6 @@ def _normalize_year(y: Column) -> Column:
     return F.when(yi < 100, yi + 2000).otherwise(yi)
 
 
-def date_parts(t: Column) -> dict[str, Column]:
-    """Date field pieces that do not depend on the run's default year."""
-    field = extract(t, P.DATE_FIELD, 1)
-    dashed = F.regexp_replace(field, P.DATE_DASHES, "-")
-    parts = F.filter(
-        F.transform(F.split(dashed, "-"), lambda p: strip_ws(p)), lambda p: p != ""
-    )
-    first = F.get(parts, 0)
-    second = F.get(parts, 1)
-    ok = first.rlike(P.DATE_FIRST)
-    return {
-        "date_month": F.when(ok, extract(first, P.DATE_FIRST, 1).try_cast("int")),
-        "date_day": F.when(ok, extract(first, P.DATE_FIRST, 2).try_cast("int")),
-        "date_year_own": F.when(ok, _normalize_year(extract(first, P.DATE_FIRST, 3))),
-        "date_year_second": F.when(ok, _normalize_year(extract(second, P.DATE_SECOND_YEAR, 1))),
-        "date_second_full_year": F.when(
-            ok & second.rlike(P.DATE_SECOND_FULL),
-            _normalize_year(extract(second, P.DATE_SECOND_FULL, 3)),
-        ),
-        "date_second_full_month": F.when(
-            ok & second.rlike(P.DATE_SECOND_FULL),
-            extract(second, P.DATE_SECOND_FULL, 1).try_cast("int"),
-        ),
-    }
-
-
 def date_year(default_year: Column, corrected: bool = False) -> Column:
     """Year of the note's date from the parts and the run's default year.
 
@@ -110,86 +83,129 @@ def date_text(year: Column) -> Column:
     )
 
 
-def clock_fields(t: Column) -> dict[str, Column]:
-    start_line = extract(t, P.START_LINE, 0)
-    end_line = extract(t, P.END_LINE, 0)
-    return {
-        "start_time": clock_time(start_line),
-        "start_ampm": clock_period(start_line),
-        "end_time": clock_time(end_line),
-        "end_ampm": clock_period(end_line),
-    }
+def _period(tick: Column, after: Column, anywhere: Column) -> Column:
+    tok = F.coalesce(tick, after, anywhere)
+    return F.when(F.upper(F.substring(tok, 1, 1)) == "A", F.lit("AM")).when(tok.isNotNull(), F.lit("PM"))
 
 
-def count_field(t: Column) -> Column:
-    misspelt = extract(t, P.COUNT_MISSPELT, 1)
-    return F.when(misspelt.isNotNull(), to_bigint(misspelt)).otherwise(
-        to_bigint(extract(t, P.COUNT_LABEL, 1))
+def _line_tokens(line: Column) -> Column:
+    """Clock time and the three AM/PM candidates of one line."""
+    return F.struct(
+        extract(line, P.CLOCK_TIME, 1).alias("time"),
+        extract(line, P.TICKED_TOKEN, 1).alias("tick"),
+        extract(line, P.TOKEN_AFTER_TIME, 1).alias("after"),
+        extract(line, P.TOKEN_ANYWHERE, 1).alias("anywhere"),
     )
 
 
-def total_fields(t: Column) -> dict[str, Column]:
-    return {
-        "hours": to_bigint(extract(t, P.HOURS, 1)),
-        "minutes": to_bigint(extract(t, P.MINUTES, 1)),
-    }
+def _token_minutes(tok: Column) -> Column:
+    return clock_minutes(tok["time"], _period(tok["tick"], tok["after"], tok["anywhere"]))
 
 
-def _line_minutes(line: Column) -> Column:
-    return clock_minutes(clock_time(line), clock_period(line))
+def _nonempty(arr: Column) -> Column:
+    return F.when(F.size(arr) > 0, arr)
 
 
-def interruption_pairs(t: Column) -> Column:
-    """Array of (s, e) minute pairs kept from the interruption section."""
-    region = F.when(
-        t.rlike(P.SECTION_HEADER), F.regexp_extract(t, P.AFTER_SECTION_HEADER, 1)
-    ).otherwise(F.regexp_extract(t, P.AFTER_END_LINE, 1))
-    starts = F.regexp_extract_all(region, F.lit(P.START_LINE), 0)
-    ends = F.regexp_extract_all(region, F.lit(P.END_LINE), 0)
-    paired = F.zip_with(
-        starts,
-        ends,
-        lambda s, e: F.when(
-            s.isNotNull() & e.isNotNull(),
-            F.struct(_line_minutes(s).alias("s"), _line_minutes(e).alias("e")),
-        ),
+def _list_sums(list_col: Column) -> Column:
+    return F.struct(
+        F.aggregate(list_col, F.lit(0.0), lambda acc, x: acc + F.sin(minute_angle(x))).alias("s"),
+        F.aggregate(list_col, F.lit(0.0), lambda acc, x: acc + F.cos(minute_angle(x))).alias("c"),
+        F.size(list_col).cast("double").alias("n"),
     )
-    return F.filter(paired, lambda p: p.isNotNull() & p["s"].isNotNull() & p["e"].isNotNull())
-
-
-def _nonempty(arr: Column) -> Column:
-    return F.when(F.size(arr) > 0, arr)
 
 
 def extract_note_fields(notes: DataFrame, text: str = "progress_note", name: str = "resident_name",
                         keep: tuple[str, ...] = ("upload_id", "note_id")) -> DataFrame:
     """Expand every note into its structured fields (one row out per row in).
 
-    The date stays in parts here; ``date_text`` needs the run's default year,
-    which is joined on after extraction so that the note text never crosses a
-    shuffle.
+    Extraction runs in stages, each reading the previous stage's columns, so
+    every regular expression runs once per row. The date stays in parts here;
+    ``date_text`` needs the run's default year, which is joined on after
+    extraction so that the note text never crosses a shuffle.
     """
-    t = note_text(F.col(text))
-    cols: dict[str, Column] = {c: F.col(c) for c in keep}
-    cols["Name"] = normalized_name(F.col(name))
-    cols.update(date_parts(t))
-    cols.update(clock_fields(t))
-    cols["interruptions"] = count_field(t)
-    cols.update(total_fields(t))
-    cols["_pairs"] = interruption_pairs(t)
-    staged = notes.select(*[c.alias(k) for k, c in cols.items()])
-    with_lists = staged.withColumns(
+    keep_cols = [F.col(c) for c in keep]
+    kept = list(keep)
+    # Stage 1: the text and the spans every field is read from.
+    s0 = notes.select(*keep_cols, normalized_name(F.col(name)).alias("Name"), note_text(F.col(text)).alias("_t"))
+    t = F.col("_t")
+    has_header = t.rlike(P.SECTION_HEADER)
+    region = F.when(has_header, F.regexp_extract(t, P.AFTER_SECTION_HEADER, 1)).otherwise(
+        F.regexp_extract(t, P.AFTER_END_LINE, 1)
+    )
+    misspelt = extract(t, P.COUNT_MISSPELT, 1)
+    s1 = s0.select(
+        *kept,
+        "Name",
+        extract(t, P.DATE_FIELD, 1).alias("_date_field"),
+        extract(t, P.START_LINE, 0).alias("_start_line"),
+        extract(t, P.END_LINE, 0).alias("_end_line"),
+        F.when(misspelt.isNotNull(), to_bigint(misspelt))
+        .otherwise(to_bigint(extract(t, P.COUNT_LABEL, 1)))
+        .alias("interruptions"),
+        to_bigint(extract(t, P.HOURS, 1)).alias("hours"),
+        to_bigint(extract(t, P.MINUTES, 1)).alias("minutes"),
+        F.regexp_extract_all(region, F.lit(P.START_LINE), 0).alias("_starts"),
+        F.regexp_extract_all(region, F.lit(P.END_LINE), 0).alias("_ends"),
+    )
+    # Stage 2: split the date field; read the tokens of every clock line.
+    dashed = F.regexp_replace(F.col("_date_field"), P.DATE_DASHES, "-")
+    parts = F.filter(F.transform(F.split(dashed, "-"), lambda p: strip_ws(p)), lambda p: p != "")
+    s2 = s1.select(
+        *kept, "Name", "interruptions", "hours", "minutes",
+        F.get(parts, 0).alias("_first"),
+        F.get(parts, 1).alias("_second"),
+        _line_tokens(F.col("_start_line")).alias("_st"),
+        _line_tokens(F.col("_end_line")).alias("_et"),
+        F.transform("_starts", _line_tokens).alias("_sts"),
+        F.transform("_ends", _line_tokens).alias("_ets"),
+    )
+    # Stage 3: date pieces, clock fields and interruption pairs.
+    first, second = F.col("_first"), F.col("_second")
+    ok = first.rlike(P.DATE_FIRST)
+    second_full = ok & second.rlike(P.DATE_SECOND_FULL)
+    paired = F.zip_with(
+        "_sts", "_ets",
+        lambda s, e: F.when(
+            s.isNotNull() & e.isNotNull(),
+            F.struct(_token_minutes(s).alias("s"), _token_minutes(e).alias("e")),
+        ),
+    )
+    kept_pairs = F.filter(paired, lambda p: p.isNotNull() & p["s"].isNotNull() & p["e"].isNotNull())
+    s3 = s2.select(
+        *kept, "Name",
+        F.when(ok, extract(first, P.DATE_FIRST, 1).try_cast("int")).alias("date_month"),
+        F.when(ok, extract(first, P.DATE_FIRST, 2).try_cast("int")).alias("date_day"),
+        F.when(ok, _normalize_year(extract(first, P.DATE_FIRST, 3))).alias("date_year_own"),
+        F.when(ok, _normalize_year(extract(second, P.DATE_SECOND_YEAR, 1))).alias("date_year_second"),
+        F.when(second_full, _normalize_year(extract(second, P.DATE_SECOND_FULL, 3))).alias("date_second_full_year"),
+        F.when(second_full, extract(second, P.DATE_SECOND_FULL, 1).try_cast("int")).alias("date_second_full_month"),
+        F.col("_st.time").alias("start_time"),
+        _period(F.col("_st.tick"), F.col("_st.after"), F.col("_st.anywhere")).alias("start_ampm"),
+        F.col("_et.time").alias("end_time"),
+        _period(F.col("_et.tick"), F.col("_et.after"), F.col("_et.anywhere")).alias("end_ampm"),
+        "interruptions", "hours", "minutes",
+        kept_pairs.alias("_pairs"),
+    )
+    # Stage 4: the two minute lists (NULL, never empty).
+    s4 = s3.withColumns(
         {
             "intr_start_mins_list": _nonempty(F.transform("_pairs", lambda p: p["s"])),
             "intr_end_mins_list": _nonempty(F.transform("_pairs", lambda p: p["e"])),
         }
     ).drop("_pairs")
-    return with_lists.withColumns(
+    # Stage 5: circular means of each list.
+    s5 = s4.withColumns(
         {
-            "intr_start_mean_min": list_circular_minute(F.col("intr_start_mins_list")),
-            "intr_end_mean_min": list_circular_minute(F.col("intr_end_mins_list")),
+            "_ss": _list_sums(F.col("intr_start_mins_list")),
+            "_es": _list_sums(F.col("intr_end_mins_list")),
         }
     )
+    return s5.withColumns(
+        {
+            "intr_start_mean_min": circular_minute(F.col("_ss.s"), F.col("_ss.c"), F.col("_ss.n")),
+            "intr_end_mean_min": circular_minute(F.col("_es.s"), F.col("_es.c"), F.col("_es.n")),
+        }
+    ).drop("_ss", "_es")
 
 
 NOTE_FIELD_COLUMNS = (

@@ -23,7 +23,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nocturne.functions.columns import (
@@ -158,3 +158,51 @@ def block_report_from_assigned(assigned: DataFrame, keys: Sequence[str]) -> Data
     """One row per person and non-empty block with every report statistic."""
     group = [*keys, "block_index", "block_start", "block_end"]
     return finish_report(block_partials(assigned, group), group)
+
+
+def block_series(assigned: DataFrame, keys: Sequence[str] = ("upload_id", "Name")) -> DataFrame:
+    """The plotted points of every block, numbered in time order (ties on
+    start broken by duration)."""
+    w = Window.partitionBy(*keys, "block_index").orderBy("start_dt", "duration_hr")
+    return assigned.select(
+        *keys, "block_index", F.row_number().over(w).cast("int").alias("point_no"), "start_dt", "duration_hr"
+    )
+
+
+def block_duration_quantiles(assigned: DataFrame, keys: Sequence[str], accuracy: int = 10000) -> DataFrame:
+    """Approximate median and 90th percentile of hours asleep per block; each
+    is an actual duration of the block, within 1/accuracy of the rank."""
+    q = F.percentile_approx("duration_hr", [0.5, 0.9], accuracy)
+    g = assigned.groupBy(*keys, "block_index").agg(q.alias("_q"))
+    return g.select(*keys, "block_index", F.col("_q")[0].alias("p50_hr"), F.col("_q")[1].alias("p90_hr"))
+
+
+def person_overall_means(episodes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Whole-history summary per person, ignoring blocks."""
+    a_start = minute_angle(minute_of_day(F.col("start_dt")))
+    g = episodes.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n_episodes"),
+        F.min("start_dt").alias("first_start"),
+        F.max("start_dt").alias("last_start"),
+        F.avg("duration_hr").alias("avg_hr"),
+        F.avg("interruptions").alias("avg_interruptions"),
+        F.sum(F.sin(a_start)).alias("_s_sin"),
+        F.sum(F.cos(a_start)).alias("_s_cos"),
+    )
+    g = g.withColumn("avg_start_min", mean_start())
+    return g.select(
+        *keys, "n_episodes", "first_start", "last_start", "avg_hr", "avg_interruptions", "avg_start_min",
+        mean_end(F.col("avg_start_min")).alias("avg_end_min"),
+    )
+
+
+def approx_people(episodes: DataFrame, run: str, lg_k: int = 14) -> DataFrame:
+    """Exact episode count and an HLL estimate of distinct names per run.
+
+    The DataSketches HLL sketch keeps exact coupons for small counts and has a
+    relative standard error of about 0.8% at lg_k=14; sketches are merged on
+    the map side, so no name list is ever gathered."""
+    return episodes.groupBy(run).agg(
+        F.count(F.lit(1)).alias("n_episodes"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("Name", lg_k)).alias("approx_people"),
+    )

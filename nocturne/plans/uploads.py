@@ -42,7 +42,8 @@ def _run_columns(runs: DataFrame) -> DataFrame:
     return runs.select("upload_id", "uploaded_at", "layout", "error", "as_of", "default_year")
 
 
-def note_stages(notes: DataFrame, runs: DataFrame, corrected: bool = False, how: str = "inner") -> DataFrame:
+def note_stages(notes: DataFrame, runs: DataFrame, corrected: bool = False, how: str = "inner",
+                keep_extra: tuple[str, ...] = ()) -> DataFrame:
     """Every note row with its fields and each intermediate value of the raw path.
 
     Columns added along the way: ``date`` (M/D/YYYY), ``start_dt`` and
@@ -50,7 +51,7 @@ def note_stages(notes: DataFrame, runs: DataFrame, corrected: bool = False, how:
     the overnight rollover (``start_rolled``/``end_rolled``), ``duration_hr``,
     and the repaired ``start_dt``/``end_dt``.
     """
-    fields = N.extract_note_fields(notes)
+    fields = N.extract_note_fields(notes, keep=("upload_id", "note_id", *keep_extra))
     j = fields.join(_run_columns(runs), "upload_id", how)
     year = N.date_year(F.col("default_year"), corrected)
     j = j.withColumn("date", N.date_text(year))
