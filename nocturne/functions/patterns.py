@@ -1,7 +1,10 @@
 """Regular expressions used to read sleep notes (Java regex syntax).
 
 Note labels are matched ignoring case and unanchored: the first occurrence
-anywhere wins, even inside a longer word.
+anywhere wins, even inside a longer word. Notes are lower-cased once before
+matching, so the label patterns below are written in lower case and matched
+case-sensitively: a pattern that starts with a literal word then runs as a
+fast substring search instead of a case-folding scan of every character.
 """
 
 # Characters that count as whitespace when stripping names and notes and when
@@ -23,7 +26,7 @@ WS = f"[{_WS_BODY}]"
 SEP = f"[:{_WS_BODY}]"
 
 # Date field: rest of the line after "Date" and any separators.
-DATE_FIELD = rf"(?iu)Date{SEP}*([^\n\r]+)"
+DATE_FIELD = rf"date{SEP}*([^\n\r]+)"
 # Dash variants folded to '-' before splitting a date range:
 # en dash, em dash, minus sign.
 DATE_DASHES = "[–—−]"
@@ -35,35 +38,35 @@ DATE_SECOND_YEAR = rf"/([0-9]{{2,4}}){WS}*$"
 DATE_SECOND_FULL = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{2,4})$"
 
 # Main clock lines: from the label to the end of the line.
-START_LINE = r"(?iu)Start time[^\n]*"
-END_LINE = r"(?iu)End time[^\n]*"
+START_LINE = r"start time[^\n]*"
+END_LINE = r"end time[^\n]*"
 
 # Clock time on a line: 1-2 digits, colon, 2 digits.
 CLOCK_TIME = r"([0-9]{1,2}:[0-9]{2})"
 # AM / PM token, each letter optionally followed by a dot.
-_TOKEN = r"(A\.?M\.?|P\.?M\.?)"
+_TOKEN = r"(a\.?m\.?|p\.?m\.?)"
 # (1) A token right after a ticked box such as "(x)", "[X]", "{ x }".
-TICKED_TOKEN = rf"(?iu)[(\[{{]{WS}*[xX]{WS}*[)\]}}]{WS}*{_TOKEN}"
+TICKED_TOKEN = rf"[(\[{{]{WS}*x{WS}*[)\]}}]{WS}*{_TOKEN}"
 # (2) The first whole-word token at or after the clock time.
-TOKEN_AFTER_TIME = rf"(?ius)[0-9]{{1,2}}:[0-9]{{2}}.*?\b{_TOKEN}\b"
+TOKEN_AFTER_TIME = rf"(?s)[0-9]{{1,2}}:[0-9]{{2}}.*?\b{_TOKEN}\b"
 # (3) The first whole-word token anywhere on the line.
-TOKEN_ANYWHERE = rf"(?iu)\b{_TOKEN}\b"
+TOKEN_ANYWHERE = rf"\b{_TOKEN}\b"
 
 # Stated interruption count: the double-P misspelling first, then the
 # correct spelling with an optional " TOTAL" and '#'.
-COUNT_MISSPELT = rf"(?iu)INTERUPPTIONS TOTAL #{WS}*:*{WS}*([0-9]+)"
-COUNT_LABEL = rf"(?iu)INTERRUPTIONS(?: TOTAL)?{WS}*#?{WS}*:*{WS}*([0-9]+)"
+COUNT_MISSPELT = rf"interupptions total #{WS}*:*{WS}*([0-9]+)"
+COUNT_LABEL = rf"interruptions(?: total)?{WS}*#?{WS}*:*{WS}*([0-9]+)"
 
 # Stated totals.
-HOURS = rf"(?iu)Hours{SEP}*([0-9]+)"
-MINUTES = rf"(?iu)Minutes{SEP}*([0-9]+)"
+HOURS = rf"hours{SEP}*([0-9]+)"
+MINUTES = rf"minutes{SEP}*([0-9]+)"
 
 # Interruption section header: INTE, R+, U, optional P, TION, optional S,
 # whitespace, TOTAL, optional whitespace, '#'.
-SECTION_HEADER = rf"(?iu)INTER+UP?TIONS?{WS}+TOTAL{WS}*#"
+SECTION_HEADER = rf"inter+up?tions?{WS}+total{WS}*#"
 # Text after the header's line, and text after the first end line.
-AFTER_SECTION_HEADER = rf"(?ius)INTER+UP?TIONS?{WS}+TOTAL{WS}*#[^\n]*(.*)"
-AFTER_END_LINE = r"(?ius)End time[^\n]*(.*)"
+AFTER_SECTION_HEADER = rf"(?s)inter+up?tions?{WS}+total{WS}*#[^\n]*(.*)"
+AFTER_END_LINE = r"(?s)end time[^\n]*(.*)"
 
 # Numbers as typed in parsed rows: sign, digits with optional fraction (or a
 # fraction alone), optional exponent.

@@ -50,8 +50,10 @@ from nocturne.functions.columns import (
 
 
 def note_text(c: Column) -> Column:
-    """Note text as parsed: NULL is empty and carriage returns are removed."""
-    return F.replace(F.coalesce(c, F.lit("")), F.lit("\r"), F.lit(""))
+    """Note text as parsed: NULL is empty and carriage returns are removed.
+    The text is lower-cased for matching; every field read from it is a number
+    or a case-insensitive token."""
+    return F.lower(F.replace(F.coalesce(c, F.lit("")), F.lit("\r"), F.lit("")))
 
 
 def _normalize_year(y: Column) -> Column:

@@ -8,6 +8,8 @@ runs on any source.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,9 +22,11 @@ from nocturne.operators.episodes import coerce_parsed
 from nocturne.functions.columns import normalized_name
 from nocturne.plans import audits as A
 from nocturne.plans import csv_files as CF
+from nocturne.plans import outputs as O
 from nocturne.plans import uploads as U
 from nocturne.sources import csv_bodies
 from nocturne.sources import tables as T
+from nocturne.session import fresh_path
 from nocturne.sources.layout import detect_upload_layout as _detect
 
 PERSON = U.PERSON
@@ -339,3 +343,43 @@ def csv_file_episodes(spark: SparkSession, folder: str) -> DataFrame:
 
 def csv_file_block_report(spark: SparkSession, folder: str) -> DataFrame:
     return CF.csv_file_block_report(T.csv_files(spark, folder))
+
+
+# ----------------------------------------------------------------------------
+# Written outputs (each run writes to a fresh folder under the work folder)
+# ----------------------------------------------------------------------------
+
+def upload_sleep_reports(spark: SparkSession, folder: str) -> DataFrame:
+    return O.upload_sleep_reports(spark, *_inputs(spark, folder), fresh_path(spark, "sleep-reports"))
+
+
+def _written_reports(spark: SparkSession, folder: str) -> dict[str, str]:
+    job_dir = fresh_path(spark, "person-reports")
+    episodes_path = os.path.join(job_dir, "episodes")
+    O.write_episodes(valid_episodes(spark, folder), episodes_path)
+    return O.write_person_reports(spark.read.parquet(episodes_path), job_dir)
+
+
+def write_person_reports(spark: SparkSession, folder: str) -> DataFrame:
+    return O.read_series(spark, _written_reports(spark, folder)["series"])
+
+
+def fetch_person_report(spark: SparkSession, folder: str, upload_id: int | None = None,
+                        name: str | None = None) -> DataFrame:
+    """Read back one person's written report. Without a person given, the
+    person with the most report blocks (then lowest upload id and name) is
+    fetched."""
+    paths = _written_reports(spark, folder)
+    if upload_id is None or name is None:
+        manifest = spark.read.parquet(paths["manifest"])
+        top = manifest.orderBy(F.col("n_blocks").desc(), "upload_id", "Name").select("upload_id", "Name").first()
+        upload_id, name = top["upload_id"], top["Name"]
+    return O.fetch_person_report(spark, paths["report"], upload_id, name)
+
+
+def export_parsed_episodes(spark: SparkSession, folder: str) -> DataFrame:
+    up = T.uploads(spark, folder)
+    job_dir = fresh_path(spark, "parsed-export")
+    episodes_path = os.path.join(job_dir, "episodes")
+    O.write_episodes(valid_episodes(spark, folder), episodes_path)
+    return O.export_parsed_episodes(spark, up, spark.read.parquet(episodes_path), os.path.join(job_dir, "csv"))
