@@ -21,12 +21,14 @@ from nocturne.operators import report as R
 from nocturne.operators.episodes import coerce_parsed
 from nocturne.functions.columns import normalized_name
 from nocturne.plans import audits as A
+from nocturne.plans import consolidation as C
 from nocturne.plans import csv_files as CF
 from nocturne.plans import outputs as O
 from nocturne.plans import uploads as U
 from nocturne.sources import csv_bodies
 from nocturne.sources import tables as T
 from nocturne.session import fresh_path
+from nocturne.streaming import episode_upsert as S
 from nocturne.sources.layout import detect_upload_layout as _detect
 
 PERSON = U.PERSON
@@ -383,3 +385,54 @@ def export_parsed_episodes(spark: SparkSession, folder: str) -> DataFrame:
     episodes_path = os.path.join(job_dir, "episodes")
     O.write_episodes(valid_episodes(spark, folder), episodes_path)
     return O.export_parsed_episodes(spark, up, spark.read.parquet(episodes_path), os.path.join(job_dir, "csv"))
+
+
+# ----------------------------------------------------------------------------
+# Across uploads: latest versions, incremental and streaming maintenance
+# ----------------------------------------------------------------------------
+
+def latest_note_versions(spark: SparkSession, folder: str) -> DataFrame:
+    up, notes, _ = _inputs(spark, folder)
+    return C.latest_note_versions(up, notes)
+
+
+def consolidated_episodes(spark: SparkSession, folder: str) -> DataFrame:
+    up, notes, _ = _inputs(spark, folder)
+    return C.consolidated_episodes(up, notes)
+
+
+def consolidated_block_report(spark: SparkSession, folder: str) -> DataFrame:
+    up, notes, _ = _inputs(spark, folder)
+    return C.consolidated_block_report(up, notes)
+
+
+def incremental_episode_merge(spark: SparkSession, folder: str, store_root: str | None = None,
+                              batch_size: int = 1) -> DataFrame:
+    """Apply every accepted raw upload, one per committed step, into a
+    maintained table (a new one under the work folder unless given)."""
+    up, notes, _ = _inputs(spark, folder)
+    store = C.EpisodeStore(spark, store_root or fresh_path(spark, "episode-store"))
+    return C.incremental_episode_merge(spark, up, notes, store, batch_size=batch_size)
+
+
+def _run_stream(spark: SparkSession, folder: str) -> S.StreamingReports:
+    up = T.uploads(spark, folder)
+    schema = T.note_exports(spark, folder).schema
+    stream = (
+        spark.readStream.schema(schema)
+        .option("maxFilesPerTrigger", 1)
+        .option("pathGlobFilter", os.path.basename(T.table_path(folder, "note_exports")))
+        .parquet(folder)
+    )
+    root = fresh_path(spark, "streaming-reports")
+    query = S.start_upsert_stream(spark, stream, up, root, os.path.join(root, "checkpoint"))
+    query.awaitTermination()
+    return S.StreamingReports(spark, root)
+
+
+def streaming_episode_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    return _run_stream(spark, folder).store.current()
+
+
+def streaming_block_report(spark: SparkSession, folder: str) -> DataFrame:
+    return _run_stream(spark, folder).report()
