@@ -30,6 +30,11 @@ DATE_FIELD = rf"date{SEP}*([^\n\r]+)"
 # Dash variants folded to '-' before splitting a date range:
 # en dash, em dash, minus sign.
 DATE_DASHES = "[–—−]"
+# The first two parts of a date field split on '-' with blank parts dropped:
+# a part is a run without '-' that has a non-space character; separators
+# between parts are any mix of dashes and whitespace.
+_PART = rf"[^-]*[^-{_WS_BODY}]"
+DATE_PARTS = rf"^[-{_WS_BODY}]*({_PART})(?:{WS}*-[-{_WS_BODY}]*({_PART}))?"
 # First part of a date field: month/day with an optional 2-4 digit year.
 DATE_FIRST = r"^([0-9]{1,2})/([0-9]{1,2})(?:/([0-9]{2,4}))?$"
 # Year closing the second part of a range ("/2025", "/25").
@@ -52,6 +57,18 @@ TOKEN_AFTER_TIME = rf"(?s)[0-9]{{1,2}}:[0-9]{{2}}.*?\b{_TOKEN}\b"
 # (3) The first whole-word token anywhere on the line.
 TOKEN_ANYWHERE = rf"\b{_TOKEN}\b"
 
+# The same pieces read from every start / end line of a text at once: each
+# pattern matches once per line (from the label to the end of the line), with
+# group 1 the piece or '' when the line has none, so the arrays line up.
+def each_line(label: str, piece: str) -> str:
+    return rf"(?s){label}(?:[^\n]*?{piece})?[^\n]*"
+
+
+LINE_TIME = r"([0-9]{1,2}:[0-9]{2})"
+LINE_TICKED = rf"[(\[{{]{WS}*x{WS}*[)\]}}]{WS}*{_TOKEN}"
+LINE_AFTER_TIME = rf"[0-9]{{1,2}}:[0-9]{{2}}[^\n]*?\b{_TOKEN}\b"
+LINE_ANYWHERE = rf"\b{_TOKEN}\b"
+
 # Stated interruption count: the double-P misspelling first, then the
 # correct spelling with an optional " TOTAL" and '#'.
 COUNT_MISSPELT = rf"interupptions total #{WS}*:*{WS}*([0-9]+)"

@@ -42,10 +42,11 @@ def _block_ends(last: Column, n: Column, months: int) -> Column:
 def person_blocks(episodes: DataFrame, keys: Sequence[str], months: int = 6) -> DataFrame:
     """One row per person and block (empty blocks included):
     keys, block_index, block_start, block_end."""
-    ext = person_extents(episodes, keys)
     first, last = F.col("first_date"), F.col("last_date")
     n = (F.floor(F.months_between(last, first) / months) + 2).cast("int")
-    ends = _block_ends(last, n, months)
+    ext = person_extents(episodes, keys).withColumn("_n", n)
+    ext = ext.withColumn("_ends", _block_ends(last, F.col("_n"), months))
+    n, ends = F.col("_n"), F.col("_ends")
     blocks = F.filter(
         F.transform(
             F.sequence(F.lit(0), n - 1),

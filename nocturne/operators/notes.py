@@ -44,7 +44,6 @@ from nocturne.functions.columns import (
     minute_angle,
     minute_timestamp,
     normalized_name,
-    strip_ws,
     to_bigint,
 )
 
@@ -86,7 +85,7 @@ def date_text(year: Column) -> Column:
 
 
 def _period(tick: Column, after: Column, anywhere: Column) -> Column:
-    tok = F.coalesce(tick, after, anywhere)
+    tok = F.coalesce(F.nullif(tick, F.lit("")), F.nullif(after, F.lit("")), F.nullif(anywhere, F.lit("")))
     return F.when(F.upper(F.substring(tok, 1, 1)) == "A", F.lit("AM")).when(tok.isNotNull(), F.lit("PM"))
 
 
@@ -101,7 +100,7 @@ def _line_tokens(line: Column) -> Column:
 
 
 def _token_minutes(tok: Column) -> Column:
-    return clock_minutes(tok["time"], _period(tok["tick"], tok["after"], tok["anywhere"]))
+    return clock_minutes(F.nullif(tok["time"], F.lit("")), _period(tok["tick"], tok["after"], tok["anywhere"]))
 
 
 def _nonempty(arr: Column) -> Column:
@@ -146,20 +145,30 @@ def extract_note_fields(notes: DataFrame, text: str = "progress_note", name: str
         .alias("interruptions"),
         to_bigint(extract(t, P.HOURS, 1)).alias("hours"),
         to_bigint(extract(t, P.MINUTES, 1)).alias("minutes"),
-        F.regexp_extract_all(region, F.lit(P.START_LINE), 0).alias("_starts"),
-        F.regexp_extract_all(region, F.lit(P.END_LINE), 0).alias("_ends"),
+        region.alias("_region"),
     )
     # Stage 2: split the date field; read the tokens of every clock line.
     dashed = F.regexp_replace(F.col("_date_field"), P.DATE_DASHES, "-")
-    parts = F.filter(F.transform(F.split(dashed, "-"), lambda p: strip_ws(p)), lambda p: p != "")
+
+    def pieces(label: str) -> Column:
+        return F.arrays_zip(
+            *[
+                F.regexp_extract_all(F.col("_region"), F.lit(P.each_line(label, piece)), 1).alias(name)
+                for name, piece in (
+                    ("time", P.LINE_TIME), ("tick", P.LINE_TICKED),
+                    ("after", P.LINE_AFTER_TIME), ("anywhere", P.LINE_ANYWHERE),
+                )
+            ]
+        )
+
     s2 = s1.select(
         *kept, "Name", "interruptions", "hours", "minutes",
-        F.get(parts, 0).alias("_first"),
-        F.get(parts, 1).alias("_second"),
+        extract(dashed, P.DATE_PARTS, 1).alias("_first"),
+        extract(dashed, P.DATE_PARTS, 2).alias("_second"),
         _line_tokens(F.col("_start_line")).alias("_st"),
         _line_tokens(F.col("_end_line")).alias("_et"),
-        F.transform("_starts", _line_tokens).alias("_sts"),
-        F.transform("_ends", _line_tokens).alias("_ets"),
+        pieces("start time").alias("_sts"),
+        pieces("end time").alias("_ets"),
     )
     # Stage 3: date pieces, clock fields and interruption pairs.
     first, second = F.col("_first"), F.col("_second")

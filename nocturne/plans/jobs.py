@@ -27,7 +27,7 @@ from nocturne.plans import outputs as O
 from nocturne.plans import uploads as U
 from nocturne.sources import csv_bodies
 from nocturne.sources import tables as T
-from nocturne.session import fresh_path
+from nocturne.session import fresh_path, materialize, spread
 from nocturne.streaming import episode_upsert as S
 from nocturne.sources.layout import detect_upload_layout as _detect
 
@@ -76,6 +76,12 @@ def valid_episodes(spark: SparkSession, folder: str, corrected: bool = False) ->
     return U.valid_episodes(*_inputs(spark, folder), corrected=corrected)
 
 
+def _stored_episodes(spark: SparkSession, folder: str, corrected: bool = False) -> DataFrame:
+    """Episodes written once to the work folder, for jobs that read them
+    more than once (block bounds and block assignment)."""
+    return materialize(spark, valid_episodes(spark, folder, corrected), "episodes")
+
+
 # ----------------------------------------------------------------------------
 # Note extraction (every note row, each with its upload's default year)
 # ----------------------------------------------------------------------------
@@ -86,7 +92,7 @@ def _all_note_stages(spark: SparkSession, folder: str, corrected: bool = False)
 
 
 def _note_fields(spark: SparkSession, folder: str) -> DataFrame:
-    return N.extract_note_fields(T.note_exports(spark, folder))
+    return N.extract_note_fields(spread(T.note_exports(spark, folder)))
 
 
 def extract_note_dates(spark: SparkSession, folder: str) -> DataFrame:
@@ -199,7 +205,7 @@ def person_blocks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _assigned(spark: SparkSession, folder: str, corrected_assignment: bool = False) -> DataFrame:
-    return U.assigned_episodes(valid_episodes(spark, folder), PERSON, corrected_assignment)
+    return U.assigned_episodes(_stored_episodes(spark, folder), PERSON, corrected_assignment)
 
 
 def assign_blocks(spark: SparkSession, folder: str) -> DataFrame:
@@ -263,11 +269,11 @@ def block_span(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def block_report(spark: SparkSession, folder: str) -> DataFrame:
-    return U.block_report(valid_episodes(spark, folder))
+    return U.block_report(_stored_episodes(spark, folder))
 
 
 def block_report_corrected(spark: SparkSession, folder: str) -> DataFrame:
-    return U.block_report(valid_episodes(spark, folder, corrected=True), corrected=True)
+    return U.block_report(_stored_episodes(spark, folder, corrected=True), corrected=True)
 
 
 def block_series(spark: SparkSession, folder: str) -> DataFrame:
@@ -301,7 +307,7 @@ def person_roster(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def report_manifest(spark: SparkSession, folder: str) -> DataFrame:
-    eps = valid_episodes(spark, folder)
+    eps = _stored_episodes(spark, folder)
     return PE.report_manifest(eps, U.block_report(eps))
 
 
@@ -323,7 +329,7 @@ def duplicate_episodes(spark: SparkSession, folder: str) -> DataFrame:
 
 def upload_summary(spark: SparkSession, folder: str) -> DataFrame:
     up, notes, rows = _inputs(spark, folder)
-    eps = U.valid_episodes(up, notes, rows)
+    eps = _stored_episodes(spark, folder)
     return A.upload_summary(up, notes, rows, eps, U.block_report(eps))
 
 
@@ -344,7 +350,8 @@ def csv_file_episodes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def csv_file_block_report(spark: SparkSession, folder: str) -> DataFrame:
-    return CF.csv_file_block_report(T.csv_files(spark, folder))
+    eps = materialize(spark, CF.csv_file_episodes(T.csv_files(spark, folder)), "csv-episodes")
+    return U.block_report(eps, keys=CF.FILE_PERSON)
 
 
 # ----------------------------------------------------------------------------
@@ -403,7 +410,8 @@ def consolidated_episodes(spark: SparkSession, folder: str) -> DataFrame:
 
 def consolidated_block_report(spark: SparkSession, folder: str) -> DataFrame:
     up, notes, _ = _inputs(spark, folder)
-    return C.consolidated_block_report(up, notes)
+    eps = materialize(spark, C.consolidated_episodes(up, notes), "consolidated-episodes")
+    return U.block_report(eps, keys=("Name",))
 
 
 def incremental_episode_merge(spark: SparkSession, folder: str, store_root: str | None = None,

@@ -21,6 +21,7 @@ from nocturne.operators import blocks as B
 from nocturne.operators import episodes as E
 from nocturne.operators import notes as N
 from nocturne.operators import report as R
+from nocturne.session import spread
 from nocturne.sources.layout import upload_runs
 
 PERSON = ("upload_id", "Name")
@@ -51,7 +52,7 @@ def note_stages(notes: DataFrame, runs: DataFrame, corrected: bool = False, how:
     the overnight rollover (``start_rolled``/``end_rolled``), ``duration_hr``,
     and the repaired ``start_dt``/``end_dt``.
     """
-    fields = N.extract_note_fields(notes, keep=("upload_id", "note_id", *keep_extra))
+    fields = N.extract_note_fields(spread(notes), keep=("upload_id", "note_id", *keep_extra))
     j = fields.join(_run_columns(runs), "upload_id", how)
     year = N.date_year(F.col("default_year"), corrected)
     j = j.withColumn("date", N.date_text(year))
@@ -84,7 +85,7 @@ def parsed_stages(rows: DataFrame, runs: DataFrame, corrected: bool = False, how
         "intr_start_mean_min", "intr_end_mean_min",
     )
     coerced = E.coerce_parsed(
-        typed,
+        spread(typed),
         keep=("upload_id", "line_no", "_raw_intr_start_mean_min", "_raw_intr_end_mean_min", "_raw_unit", "_raw_details"),
     )
     j = coerced.join(_run_columns(runs), "upload_id", how)

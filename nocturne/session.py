@@ -48,3 +48,24 @@ def work_dir(spark: SparkSession) -> str:
 def fresh_path(spark: SparkSession, label: str) -> str:
     """A new, unused folder name under the work folder for one job's output."""
     return os.path.join(work_dir(spark), f"{label}-{uuid.uuid4().hex}")
+
+
+def materialize(spark: SparkSession, df, label: str):
+    """Write ``df`` once as a Parquet table in the work folder and return it
+    read back: later stages that read it several times then scan compact
+    columns instead of recomputing its lineage."""
+    path = fresh_path(spark, label)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
+def spread(df):
+    """Spread rows over the cluster before expensive per-row work when the
+    input arrives in fewer splits than there are task slots (a small or
+    unsplittable file). Inputs that already have enough splits, as any large
+    table does, are left as they are, so this never adds a shuffle at scale."""
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        # A few tasks per slot even out rows of very different lengths.
+        return df.repartition(slots * 4)
+    return df

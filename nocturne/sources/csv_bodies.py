@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nocturne.functions import patterns as P
+from nocturne.session import spread
 from nocturne.sources.layout import renamed_header
 
 # A record: quoted segments or runs of characters other than quote and LF,
@@ -69,7 +70,7 @@ def _split_files(files: DataFrame, id_col: str) -> DataFrame:
         F.transform(F.regexp_extract_all(body, F.lit(RECORD), 1), lambda r: F.regexp_replace(r, "\r\\z", "")),
         lambda r: r != "",
     )
-    staged = files.where(F.lower(F.col("file_name")).endswith(".csv")).select(
+    staged = spread(files.where(F.lower(F.col("file_name")).endswith(".csv"))).select(
         id_col, "file_name", "uploaded_at", records.alias("_records")
     )
     return staged.select(
