@@ -444,3 +444,19 @@ def streaming_episode_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 def streaming_block_report(spark: SparkSession, folder: str) -> DataFrame:
     return _run_stream(spark, folder).report()
+
+
+# Reference SQL for the name key over tables named ``note_exports`` and
+# ``sleep_rows``: NULL becomes 'Individual', outer whitespace of the Unicode
+# whitespace set goes.
+NORMALIZED_NAMES_SQL = r"""
+SELECT upload_id, 'note_exports' AS source, note_id AS row_ref,
+       CASE WHEN resident_name IS NULL THEN 'Individual'
+            ELSE regexp_replace(resident_name, '^[\s\x1c-\x1f\x85\xa0\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\s\x1c-\x1f\x85\xa0\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g') END AS Name
+FROM note_exports
+UNION ALL
+SELECT upload_id, 'sleep_rows', line_no,
+       CASE WHEN name IS NULL THEN 'Individual'
+            ELSE regexp_replace(name, '^[\s\x1c-\x1f\x85\xa0\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\s\x1c-\x1f\x85\xa0\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g') END
+FROM sleep_rows
+"""

@@ -78,3 +78,26 @@ def upload_runs(uploads: DataFrame) -> DataFrame:
         F.to_date("uploaded_at").alias("as_of"),
         F.year("uploaded_at").alias("default_year"),
     )
+
+
+# The same layout rules in plain SQL over a table named ``uploads``: a
+# reference for the expression-based version above.
+UPLOAD_LAYOUT_SQL = """
+WITH renamed AS (
+  SELECT upload_id, file_name,
+         list_transform(header, lambda h: CASE h WHEN 'Progress Note Note' THEN 'Details'
+                                            WHEN 'Resident Name' THEN 'Name' ELSE h END) AS h
+  FROM uploads
+), flags AS (
+  SELECT upload_id,
+         lower(file_name) LIKE '%.csv' AS good_suffix,
+         list_contains(h, 'Name') AND list_contains(h, 'start_dt') AND list_contains(h, 'end_dt')
+           AND list_contains(h, 'duration_hr') AND list_contains(h, 'interruptions') AS parsed,
+         list_contains(h, 'Name') AND list_contains(h, 'Details') AS raw
+  FROM renamed
+)
+SELECT upload_id,
+       CASE WHEN NOT good_suffix THEN NULL WHEN parsed THEN 'parsed' WHEN raw THEN 'raw' END AS layout,
+       CASE WHEN NOT good_suffix THEN 'bad_suffix' WHEN parsed OR raw THEN NULL ELSE 'unknown_layout' END AS error
+FROM flags
+"""
