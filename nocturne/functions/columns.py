@@ -212,6 +212,20 @@ def parse_timestamp(text: Column) -> Column:
 # Dates and years
 # ----------------------------------------------------------------------------
 
+def seconds_between(start: Column, end: Column) -> Column:
+    """Seconds from one wall-clock timestamp to another, as DOUBLE.
+
+    Computed from the day-time interval ``end - start``, so no time zone (and
+    no daylight-saving shift) is involved whatever the session zone is."""
+    iv = end - start
+    return (
+        F.extract(F.lit("DAY"), iv).cast("double") * 86400.0
+        + F.extract(F.lit("HOUR"), iv).cast("double") * 3600.0
+        + F.extract(F.lit("MINUTE"), iv).cast("double") * 60.0
+        + F.extract(F.lit("SECOND"), iv).cast("double")
+    )
+
+
 def ts_at_midnight(d: Column) -> Column:
     return F.to_timestamp_ntz(d.cast("string"))
 

@@ -23,6 +23,7 @@ from nocturne.functions.columns import (
     parse_timestamp,
     repair_future,
     roll_overnight,
+    seconds_between,
     years_back,
 )
 
@@ -83,7 +84,7 @@ def stated_duration() -> Column:
 
 def clock_duration() -> Column:
     """End minus start in hours, NULL if either is missing."""
-    return F.timestamp_diff("MICROSECOND", F.col("start_dt"), F.col("end_dt")).cast("double") / 3.6e9
+    return seconds_between(F.col("start_dt"), F.col("end_dt")) / 3600.0
 
 
 def with_duration(df: DataFrame) -> DataFrame:

@@ -28,12 +28,12 @@ from pyspark.sql import functions as F
 
 from nocturne.session import materialize
 from nocturne.functions.columns import (
-    MICROS_PER_DAY,
     MINUTES_PER_DAY,
     circular_minute,
     half_even,
     minute_angle,
     minute_of_day,
+    seconds_between,
     ts_at_midnight,
 )
 
@@ -53,7 +53,7 @@ def block_partials(assigned: DataFrame, group: Sequence[str], x_origin: Column |
     """Mergeable per-group sums behind every block statistic."""
     a_start = minute_angle(minute_of_day(F.col("start_dt")))
     origin = x_origin if x_origin is not None else ts_at_midnight(F.col("block_start"))
-    x = F.timestamp_diff("MICROSECOND", origin, F.col("start_dt")).cast("double") / float(MICROS_PER_DAY)
+    x = seconds_between(origin, F.col("start_dt")) / 86400.0
     y = F.col("duration_hr")
     fs = F.col("intr_start_mean_min")
     fe = F.col("intr_end_mean_min")
