@@ -1,0 +1,28 @@
+"""Every note of the sample tables read by Spark equals the plain-Python
+reading of the same note."""
+
+import os
+
+import pytest
+
+from nocturne.plans import uploads as U
+from nocturne.sources import tables as T
+from tests import note_oracle
+
+FIELDS = ["date", "start_time", "start_ampm", "end_time", "end_ampm", "interruptions", "hours", "minutes",
+          "intr_start_mins_list", "intr_end_mins_list", "intr_start_mean_min", "intr_end_mean_min"]
+
+
+@pytest.mark.parametrize("sub", ["sf0.01", "odd"])
+@pytest.mark.parametrize("corrected", [False, True])
+def test_notes_match_plain_python(spark, data_dir, sub, corrected):
+    folder = os.path.join(data_dir, sub)
+    up, notes = T.uploads(spark, folder), T.note_exports(spark, folder)
+    got = U.note_stages(notes, U.runs_with_layout(up, None), corrected, keep_extra=("progress_note",))
+    mismatches = []
+    for r in got.select("progress_note", "default_year", *FIELDS).collect():
+        want = note_oracle.parse(r["progress_note"], r["default_year"], corrected)
+        for f in FIELDS:
+            if r[f] != want[f]:
+                mismatches.append((f, r[f], want[f], (r["progress_note"] or "")[:120]))
+    assert mismatches[:5] == [] and len(mismatches) == 0
