@@ -18,6 +18,18 @@ MINUTES_PER_DAY = 1440
 MICROS_PER_DAY = 86_400_000_000
 
 
+def keep_rows(df, condition):
+    """Rows of ``df`` for which ``condition(row_struct)`` holds.
+
+    The test runs inside a generator (``inline`` of a filtered one-element
+    array), so the optimizer cannot push it below the projections that
+    compute the tested columns; a plain filter on derived columns is pushed
+    down with the derivation inlined, which evaluates every expression twice
+    and can outgrow generated-code limits."""
+    row = F.struct(*[F.col(c) for c in df.columns])
+    return df.select(F.inline(F.filter(F.array(row), condition)))
+
+
 def col_or_name(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 

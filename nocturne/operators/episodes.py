@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nocturne.functions.columns import (
+    keep_rows,
     normalized_name,
     parse_number,
     parse_timestamp,
@@ -119,7 +120,7 @@ def with_future_repair(df: DataFrame, as_of: Column, corrected: bool = False) ->
 def keep_valid(df: DataFrame) -> DataFrame:
     """Keep rows with a start and a duration; zero, negative and over-24-hour
     durations stay."""
-    return df.where(F.col("start_dt").isNotNull() & F.col("duration_hr").isNotNull())
+    return keep_rows(df, lambda r: r["start_dt"].isNotNull() & r["duration_hr"].isNotNull())
 
 
 # ----------------------------------------------------------------------------
