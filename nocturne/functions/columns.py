@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from nocturne.functions import patterns as P
 
 MINUTES_PER_DAY = 1440
-MICROS_PER_DAY = 86_400_000_000
 
 
 def keep_rows(df, condition):
@@ -58,24 +57,6 @@ def normalized_name(c: Column | str) -> Column:
 # Clock lines
 # ----------------------------------------------------------------------------
 
-def clock_time(line: Column) -> Column:
-    """'H:MM' text of the first clock time on a line, or NULL."""
-    return extract(line, P.CLOCK_TIME, 1)
-
-
-def clock_period(line: Column) -> Column:
-    """'AM' / 'PM' for a clock line: a ticked box beats a token after the time,
-    which beats the first token on the line."""
-    tok = F.coalesce(
-        extract(line, P.TICKED_TOKEN, 1),
-        extract(line, P.TOKEN_AFTER_TIME, 1),
-        extract(line, P.TOKEN_ANYWHERE, 1),
-    )
-    return F.when(tok.isNull(), F.lit(None).cast("string")).when(
-        F.upper(F.substring(tok, 1, 1)) == "A", F.lit("AM")
-    ).otherwise(F.lit("PM"))
-
-
 def clock_minutes(time_text: Column, period: Column) -> Column:
     """Minute of day (0..1439) of 'H:MM' plus AM/PM; 12 AM is hour 0, PM hours
     other than 12 gain 12, the total wraps modulo 1440 without a range check."""
@@ -114,14 +95,6 @@ def circular_minute(sin_sum: Column, cos_sum: Column, n: Column) -> Column:
     )
 
 
-def list_circular_minute(list_col: Column) -> Column:
-    """Circular mean minute of an array of minutes (NULL elements skipped)."""
-    vals = F.filter(list_col, lambda x: x.isNotNull())
-    s = F.aggregate(vals, F.lit(0.0), lambda acc, x: acc + F.sin(minute_angle(x)))
-    c = F.aggregate(vals, F.lit(0.0), lambda acc, x: acc + F.cos(minute_angle(x)))
-    return circular_minute(s, c, F.size(vals).cast("double"))
-
-
 def minute_of_day(ts: Column) -> Column:
     """Minute of day of a timestamp with seconds as a fraction (sub-second ignored)."""
     return F.hour(ts) * 60 + F.minute(ts) + F.second(ts).cast("double") / 60.0

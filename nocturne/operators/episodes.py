@@ -28,11 +28,6 @@ from nocturne.functions.columns import (
     years_back,
 )
 
-EPISODE_COLUMNS = (
-    "Name", "start_dt", "end_dt", "duration_hr", "interruptions",
-    "intr_start_mins_list", "intr_end_mins_list", "intr_start_mean_min", "intr_end_mean_min",
-)
-
 
 # ----------------------------------------------------------------------------
 # Timestamps, rollover, duration

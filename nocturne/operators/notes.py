@@ -108,10 +108,16 @@ def _nonempty(arr: Column) -> Column:
 
 
 def _list_sums(list_col: Column) -> Column:
-    return F.struct(
-        F.aggregate(list_col, F.lit(0.0), lambda acc, x: acc + F.sin(minute_angle(x))).alias("s"),
-        F.aggregate(list_col, F.lit(0.0), lambda acc, x: acc + F.cos(minute_angle(x))).alias("c"),
-        F.size(list_col).cast("double").alias("n"),
+    """Sums of sines and cosines and the count of a minute list, in one pass."""
+    zero = F.struct(F.lit(0.0).alias("s"), F.lit(0.0).alias("c"), F.lit(0.0).alias("n"))
+    return F.aggregate(
+        list_col,
+        zero,
+        lambda acc, x: F.struct(
+            (acc["s"] + F.sin(minute_angle(x))).alias("s"),
+            (acc["c"] + F.cos(minute_angle(x))).alias("c"),
+            (acc["n"] + 1.0).alias("n"),
+        ),
     )
 
 
@@ -226,11 +232,6 @@ NOTE_FIELD_COLUMNS = (
 )
 
 
-def with_note_date(fields: DataFrame, default_year: Column, corrected: bool = False) -> DataFrame:
-    """Add ``date`` ('M/D/YYYY') once the run's default year is known."""
-    return fields.withColumn("date", date_text(date_year(default_year, corrected)))
-
-
 def with_mean_timestamps(fields: DataFrame) -> DataFrame:
     return fields.withColumns(
         {

@@ -224,3 +224,28 @@ def approx_people(episodes: DataFrame, run: str, lg_k: int = 14) -> DataFrame:
         F.count(F.lit(1)).alias("n_episodes"),
         F.hll_sketch_estimate(F.hll_sketch_agg("Name", lg_k)).alias("approx_people"),
     )
+
+
+def circular_delta(a: Column, b: Column) -> Column:
+    """Signed difference a - b of two minutes of day, folded into -720..719."""
+    return (F.pmod(a - b + 720, F.lit(MINUTES_PER_DAY)) - 720).cast("int")
+
+
+def block_to_block_changes(report: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per person and block, the change from the next older non-empty block:
+    hours asleep, typical sleep and wake times (shortest way round the clock)
+    and interruption count. The oldest block of a person has no predecessor
+    and NULL changes. The window holds one person's report rows, a few per
+    year of history."""
+    w = Window.partitionBy(*keys).orderBy(F.col("block_index").desc())
+    prev = {c: F.lag(c).over(w) for c in ("block_index", "avg_hr", "avg_start_min", "avg_end_min",
+                                          "avg_interruptions")}
+    staged = report.select(*keys, "block_index", "avg_hr", "avg_start_min", "avg_end_min", "avg_interruptions",
+                           *[v.alias(f"prev_{k}") for k, v in prev.items()])
+    return staged.select(
+        *keys, "block_index", "prev_block_index",
+        "avg_hr", (F.col("avg_hr") - F.col("prev_avg_hr")).alias("delta_hr"),
+        "avg_start_min", circular_delta(F.col("avg_start_min"), F.col("prev_avg_start_min")).alias("delta_start_min"),
+        "avg_end_min", circular_delta(F.col("avg_end_min"), F.col("prev_avg_end_min")).alias("delta_end_min"),
+        (F.col("avg_interruptions") - F.col("prev_avg_interruptions")).alias("delta_interruptions"),
+    )

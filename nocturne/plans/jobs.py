@@ -460,3 +460,8 @@ SELECT upload_id, 'sleep_rows', line_no,
             ELSE regexp_replace(name, '^[\s\x1c-\x1f\x85\xa0\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\s\x1c-\x1f\x85\xa0\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g') END
 FROM sleep_rows
 """
+
+
+def block_to_block_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """How each person's sleep moved from one six-month block to the next."""
+    return R.block_to_block_changes(block_report(spark, folder), PERSON)

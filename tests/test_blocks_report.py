@@ -188,3 +188,18 @@ def test_quantiles_are_values(spark):
     r = q.collect()[0]
     vals = sorted(float(i % 7) for i in range(40))
     assert r["p50_hr"] == vals[19] and r["p90_hr"] == vals[35]
+
+
+def test_block_to_block_changes(spark):
+    rows = [("A", D(2024, 1, 10, 23), 6.0), ("A", D(2024, 1, 11, 23), 6.0),
+            ("A", D(2024, 9, 10, 1), 8.0), ("A", D(2024, 9, 11, 1), 8.0), ("A", D(2024, 9, 12, 1), 8.0)]
+    eps = _eps(spark, rows)
+    rep = R.block_report_from_assigned(
+        B.assign_blocks(eps, B.person_blocks(eps, ["upload_id", "Name"]), ["upload_id", "Name"], corrected=True),
+        ["upload_id", "Name"],
+    )
+    ch = {r["block_index"]: r for r in R.block_to_block_changes(rep, ["upload_id", "Name"]).collect()}
+    newest, oldest = ch[min(ch)], ch[max(ch)]
+    assert oldest["prev_block_index"] is None and oldest["delta_hr"] is None
+    assert newest["delta_hr"] == 2.0
+    assert newest["delta_start_min"] == 120  # 23:00 to 01:00 is two hours later, not 22 earlier
