@@ -92,7 +92,7 @@ def mean_start() -> Column:
 
 def mean_end(start_min: Column) -> Column:
     """(typical start + round(mean hours * 60)) modulo 1440."""
-    return F.pmod(start_min + half_even(F.col("avg_hr") * 60).cast("long"), F.lit(MINUTES_PER_DAY)).cast("int")
+    return F.pmod(start_min + half_even(F.col("avg_hr") * 60).try_cast("long"), F.lit(MINUTES_PER_DAY)).cast("int")
 
 
 def pooled_means() -> dict[str, Column]:
