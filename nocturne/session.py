@@ -12,6 +12,7 @@ import os
 import tempfile
 import uuid
 
+from pyspark.errors import PySparkAttributeError, PySparkNotImplementedError
 from pyspark.sql import SparkSession
 
 # Settings every session of these jobs relies on: wall-clock timestamps are
@@ -37,11 +38,13 @@ def work_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder, created locally only when none is set."""
     d = spark.conf.get("spark.checkpoint.dir", None)
     if not d:
-        d = spark.sparkContext.getCheckpointDir() if hasattr(spark.sparkContext, "getCheckpointDir") else None
+        try:
+            d = spark.sparkContext.getCheckpointDir()
+        except (PySparkAttributeError, PySparkNotImplementedError):
+            d = None
     if not d:
         d = tempfile.mkdtemp(prefix="nocturne-")
         spark.conf.set("spark.checkpoint.dir", d)
-        spark.sparkContext.setCheckpointDir(d)
     return d
 
 
@@ -64,8 +67,14 @@ def spread(df):
     input arrives in fewer splits than there are task slots (a small or
     unsplittable file). Inputs that already have enough splits, as any large
     table does, are left as they are, so this never adds a shuffle at scale."""
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
+    try:
+        slots = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except (PySparkAttributeError, PySparkNotImplementedError):
+        # Remote (Spark Connect) sessions expose no split counts; leave the
+        # input as it is.
+        return df
+    if splits < slots:
         # A few tasks per slot even out rows of very different lengths.
         return df.repartition(slots * 4)
     return df
