@@ -213,3 +213,85 @@ def incremental_episode_merge(spark: SparkSession, uploads: DataFrame, notes: Da
         store.apply(cands, batch, f"upload-{batch[0]}")
         done += 1
     return store.current()
+
+
+# ----------------------------------------------------------------------------
+# Maintained notes table (latest version per note)
+# ----------------------------------------------------------------------------
+
+NOTES_STATE_SCHEMA = T.StructType([
+    T.StructField("note_id", T.LongType()),
+    T.StructField("vkey", STATE_SCHEMA["vkey"].dataType),
+    T.StructField("upload_id", T.LongType()),
+    T.StructField("resident_name", T.StringType()),
+    T.StructField("progress_note", T.StringType()),
+    T.StructField("note_type", T.StringType()),
+    T.StructField("written_at", T.TimestampNTZType()),
+    T.StructField("revised_at", T.TimestampNTZType()),
+    T.StructField("n_rows", T.LongType()),
+    T.StructField("text_hashes", T.ArrayType(T.LongType())),
+])
+
+
+def note_version_partials(rows: DataFrame) -> DataFrame:
+    """Per note_id of the given note rows (with ``uploaded_at``): the latest
+    version, the row count and the set of text hashes."""
+    key = version_key(F.col("revised_at"), F.col("uploaded_at"), F.col("upload_id"))
+    cols = [c for c in NOTE_COLUMNS if c != "note_id"]
+    g = rows.groupBy("note_id").agg(
+        F.max_by(F.struct(key.alias("vkey"), *[F.col(c) for c in cols]), key).alias("_v"),
+        F.count(F.lit(1)).alias("n_rows"),
+        F.array_sort(F.collect_set(F.xxhash64("progress_note"))).alias("text_hashes"),
+    )
+    return g.select("note_id", "_v.vkey", *[F.col(f"_v.{c}").alias(c) for c in cols], "n_rows", "text_hashes")
+
+
+def merge_note_versions(parts: DataFrame) -> DataFrame:
+    """Combine partial rows per note_id: latest by version key, counts added,
+    hash sets united."""
+    cols = [c for c in NOTES_STATE_SCHEMA.fieldNames() if c not in ("note_id", "n_rows", "text_hashes")]
+    g = parts.groupBy("note_id").agg(
+        F.max_by(F.struct(*[F.col(c) for c in cols]), F.col("vkey")).alias("_v"),
+        F.sum("n_rows").alias("n_rows"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("text_hashes")))).alias("text_hashes"),
+    )
+    return g.select("note_id", *[F.col(f"_v.{c}").alias(c) for c in cols], "n_rows", "text_hashes")
+
+
+def note_versions_view(state: DataFrame) -> DataFrame:
+    return state.select(
+        *NOTE_COLUMNS, "n_rows", F.size("text_hashes").cast("long").alias("n_versions")
+    )
+
+
+class NoteVersionStore(EpisodeStore):
+    """The latest version of every note, maintained upload by upload with the
+    same versioned folders and commit log as :class:`EpisodeStore`. Applying
+    an upload that the log already holds is skipped, so a rerun leaves the
+    table unchanged."""
+
+    def state(self) -> DataFrame:
+        v = self.current_version()
+        if v == 0:
+            return self.spark.createDataFrame([], NOTES_STATE_SCHEMA)
+        log = self._log()
+        folder = log.where(F.col("version") == v).select("folder").first()[0]
+        return self.spark.read.schema(NOTES_STATE_SCHEMA).parquet(os.path.join(self.root, folder))
+
+    def merge_uploads(self, uploads: DataFrame, notes: DataFrame, upload_ids: list[int]) -> None:
+        todo = [u for u in upload_ids if u not in self.applied_uploads()]
+        if not todo:
+            return
+        rows = raw_note_rows(uploads.where(F.col("upload_id").isin(todo)), notes.where(F.col("upload_id").isin(todo)))
+        merged = merge_note_versions(
+            self.state().unionByName(note_version_partials(rows).select(*NOTES_STATE_SCHEMA.fieldNames()))
+        )
+        v = self.current_version() + 1
+        target = os.path.join(self.root, f"v{v}-notes-{uuid.uuid4().hex[:8]}")
+        merged.write.mode("errorifexists").parquet(target)
+        self.spark.createDataFrame(
+            [(int(u), v, os.path.basename(target)) for u in todo], "upload_id long, version int, folder string"
+        ).coalesce(1).write.mode("append").parquet(self.log_path)
+
+    def current(self) -> DataFrame:
+        return note_versions_view(self.state())

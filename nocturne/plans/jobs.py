@@ -398,9 +398,16 @@ def export_parsed_episodes(spark: SparkSession, folder: str) -> DataFrame:
 # Across uploads: latest versions, incremental and streaming maintenance
 # ----------------------------------------------------------------------------
 
-def latest_note_versions(spark: SparkSession, folder: str) -> DataFrame:
+def latest_note_versions(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
+    """Merge the notes of every accepted raw upload into a notes table keyed
+    by note_id (a new one under the work folder unless given) and return it.
+    Uploads already merged into the table are skipped, so a rerun leaves it
+    unchanged."""
     up, notes, _ = _inputs(spark, folder)
-    return C.latest_note_versions(up, notes)
+    store = C.NoteVersionStore(spark, store_root or fresh_path(spark, "note-versions"))
+    raw = [r["upload_id"] for r in U.runs_with_layout(up, "raw").select("upload_id").collect()]
+    store.merge_uploads(up, notes, raw)
+    return store.current()
 
 
 def consolidated_episodes(spark: SparkSession, folder: str) -> DataFrame:

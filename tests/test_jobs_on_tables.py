@@ -107,3 +107,18 @@ def test_csv_reader(spark):
     assert (got[(3, "Details")], got[(3, "Unit")]) == ("short", None)
     assert (got[(4, "Name")], got[(4, "Details")], got[(4, "Unit")]) == ("Cy ", " x ", None)
     assert len(got) == 12
+
+
+def test_note_version_store_merges_and_reruns(spark, folder):
+    up, notes = T.uploads(spark, folder), T.note_exports(spark, folder)
+    cols = ["note_id", "upload_id", "progress_note", "revised_at", "n_rows", "n_versions"]
+    expected = _rows(C.latest_note_versions(up, notes), cols)
+    raw = [r["upload_id"] for r in jobs.U.runs_with_layout(up, "raw").orderBy("uploaded_at").collect()]
+    store = C.NoteVersionStore(spark, fresh_path(spark, "notes-store"))
+    for u in raw:
+        store.merge_uploads(up, notes, [u])
+    assert _rows(store.current(), cols) == expected
+    version = store.current_version()
+    store.merge_uploads(up, notes, raw)  # a rerun applies nothing
+    assert store.current_version() == version
+    assert _rows(store.current(), cols) == expected
