@@ -5,6 +5,8 @@ All names and values here are made up for the tests.
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from nocturne.operators import blocks as B
 from nocturne.operators import labels as L
 from nocturne.operators import people as PE
@@ -203,3 +205,20 @@ def test_block_to_block_changes(spark):
     assert oldest["prev_block_index"] is None and oldest["delta_hr"] is None
     assert newest["delta_hr"] == 2.0
     assert newest["delta_start_min"] == 120  # 23:00 to 01:00 is two hours later, not 22 earlier
+
+
+def test_report_ignores_row_order_and_partitioning(spark):
+    import random
+
+    rnd = random.Random(11)
+    rows = [(f"P{rnd.randrange(5)}", D(2023, 1, 1, 21) + dt.timedelta(days=rnd.randrange(700), minutes=rnd.randrange(300)),
+             rnd.choice([5.5, 6.0, 7.25, 8.0]), rnd.choice([None, 0.0, 1.0, 2.0]),
+             rnd.choice([None, [60, 120], [1400]]), rnd.choice([None, [70, 130], [10]])) for _ in range(300)]
+    eps = _eps(spark, rows)
+    a = U.block_report(eps).collect()
+    b = U.block_report(eps.repartition(13).orderBy(F.rand(3))).collect()
+
+    def key(r):
+        return tuple(round(v, 9) if isinstance(v, float) else v for v in r)
+
+    assert sorted(map(key, a), key=repr) == sorted(map(key, b), key=repr)
