@@ -84,8 +84,8 @@ def circular_minute(sin_sum: Column, cos_sum: Column, n: Column) -> Column:
     six places and then half to even, modulo 1440. NULL when there are no
     values or the mean vector is shorter than 1e-9 (opposite times).
     """
-    ms = sin_sum / n
-    mc = cos_sum / n
+    ms = F.try_divide(sin_sum, n)
+    mc = F.try_divide(cos_sum, n)
     a = F.atan2(ms, mc)
     a = F.when(a < 0, a + F.lit(2.0 * math.pi)).otherwise(a)
     mins = a * F.lit(MINUTES_PER_DAY / (2.0 * math.pi))

@@ -103,24 +103,6 @@ def _token_minutes(tok: Column) -> Column:
     return clock_minutes(F.nullif(tok["time"], F.lit("")), _period(tok["tick"], tok["after"], tok["anywhere"]))
 
 
-def _nonempty(arr: Column) -> Column:
-    return F.when(F.size(arr) > 0, arr)
-
-
-def _list_sums(list_col: Column) -> Column:
-    """Sums of sines and cosines and the count of a minute list, in one pass."""
-    zero = F.struct(F.lit(0.0).alias("s"), F.lit(0.0).alias("c"), F.lit(0.0).alias("n"))
-    return F.aggregate(
-        list_col,
-        zero,
-        lambda acc, x: F.struct(
-            (acc["s"] + F.sin(minute_angle(x))).alias("s"),
-            (acc["c"] + F.cos(minute_angle(x))).alias("c"),
-            (acc["n"] + 1.0).alias("n"),
-        ),
-    )
-
-
 def extract_note_fields(notes: DataFrame, text: str = "progress_note", name: str = "resident_name",
                         keep: tuple[str, ...] = ("upload_id", "note_id")) -> DataFrame:
     """Expand every note into its structured fields (one row out per row in).
@@ -203,26 +185,35 @@ def extract_note_fields(notes: DataFrame, text: str = "progress_note", name: str
         "interruptions", "hours", "minutes",
         kept_pairs.alias("_pairs"),
     )
-    # Stage 4: the two minute lists (NULL, never empty).
-    s4 = s3.withColumns(
-        {
-            "intr_start_mins_list": _nonempty(F.transform("_pairs", lambda p: p["s"])),
-            "intr_end_mins_list": _nonempty(F.transform("_pairs", lambda p: p["e"])),
-        }
-    ).drop("_pairs")
-    # Stage 5: circular means of each list.
-    s5 = s4.withColumns(
-        {
-            "_ss": _list_sums(F.col("intr_start_mins_list")),
-            "_es": _list_sums(F.col("intr_end_mins_list")),
-        }
+    # Stage 4: the two minute lists (NULL, never empty) and, in one pass over
+    # the pairs, the sine and cosine sums behind their circular means.
+    has_pairs = F.size("_pairs") > 0
+    zero = F.struct(*[F.lit(0.0).alias(k) for k in ("ss", "sc", "es", "ec")])
+    sums = F.aggregate(
+        "_pairs",
+        zero,
+        lambda acc, p: F.struct(
+            (acc["ss"] + F.sin(minute_angle(p["s"]))).alias("ss"),
+            (acc["sc"] + F.cos(minute_angle(p["s"]))).alias("sc"),
+            (acc["es"] + F.sin(minute_angle(p["e"]))).alias("es"),
+            (acc["ec"] + F.cos(minute_angle(p["e"]))).alias("ec"),
+        ),
     )
-    return s5.withColumns(
+    s4 = s3.select(
+        *[c for c in s3.columns if c != "_pairs"],
+        F.when(has_pairs, F.transform("_pairs", lambda p: p["s"])).alias("intr_start_mins_list"),
+        F.when(has_pairs, F.transform("_pairs", lambda p: p["e"])).alias("intr_end_mins_list"),
+        sums.alias("_sums"),
+        F.size("_pairs").cast("double").alias("_n"),
+    )
+    # Stage 5: circular means of each list.
+    n = F.col("_n")
+    return s4.withColumns(
         {
-            "intr_start_mean_min": circular_minute(F.col("_ss.s"), F.col("_ss.c"), F.col("_ss.n")),
-            "intr_end_mean_min": circular_minute(F.col("_es.s"), F.col("_es.c"), F.col("_es.n")),
+            "intr_start_mean_min": circular_minute(F.col("_sums.ss"), F.col("_sums.sc"), n),
+            "intr_end_mean_min": circular_minute(F.col("_sums.es"), F.col("_sums.ec"), n),
         }
-    ).drop("_ss", "_es")
+    ).drop("_sums", "_n")
 
 
 NOTE_FIELD_COLUMNS = (
