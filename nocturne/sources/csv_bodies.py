@@ -116,3 +116,20 @@ def file_runs(files: DataFrame) -> DataFrame:
         F.col("file_id").alias("upload_id"), "file_name", "uploaded_at",
         F.coalesce("header", F.array().cast("array<string>")).alias("header"),
     )
+
+
+def read_csv_files(spark, path: str) -> DataFrame:
+    """Uploaded CSV files from a folder as a table of bodies: file_id (a 64-bit
+    hash of the path), file_name, uploaded_at (the file's modification time,
+    wall-clock) and body (the whole text).
+
+    Each file is read whole by one task, since a quoted note may span lines;
+    many files spread over many tasks. Files without the ``.csv`` suffix are
+    kept here and rejected by the readers, like any upload with a bad name."""
+    raw = spark.read.text(path, wholetext=True).select("value", "_metadata")
+    return raw.select(
+        F.xxhash64(F.col("_metadata.file_path")).alias("file_id"),
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("uploaded_at"),
+        F.col("value").alias("body"),
+    )

@@ -122,3 +122,22 @@ def test_note_version_store_merges_and_reruns(spark, folder):
     store.merge_uploads(up, notes, raw)  # a rerun applies nothing
     assert store.current_version() == version
     assert _rows(store.current(), cols) == expected
+
+
+def test_csv_files_from_a_folder(spark, tmp_path):
+    # Made-up export files: one raw-note file, one parsed file, one bad name.
+    (tmp_path / "notes.csv").write_text(
+        'Resident Name,Progress Note Note\n"Ada Lane","Date: 5/1/2025\nStart time: 10:00 PM\nEnd time: 6:00 AM"\n',
+        encoding="utf-8")
+    (tmp_path / "rows.CSV").write_text(
+        "Name,start_dt,end_dt,duration_hr,interruptions\nBo,2025-05-01 22:00:00,2025-05-02 06:00:00,8,1\n",
+        encoding="utf-8")
+    (tmp_path / "sheet.xlsx").write_text("Name,Details\nCy,Date: 5/1/2025\n", encoding="utf-8")
+    files = CB.read_csv_files(spark, str(tmp_path))
+    assert files.count() == 3
+    from nocturne.plans import csv_files as CF
+
+    eps = {r["Name"]: r for r in CF.csv_file_episodes(files).collect()}
+    assert set(eps) == {"Ada Lane", "Bo"}
+    assert eps["Ada Lane"]["layout"] == "raw" and eps["Ada Lane"]["duration_hr"] == 8.0
+    assert eps["Bo"]["layout"] == "parsed" and eps["Bo"]["interruptions"] == 1.0
