@@ -25,9 +25,11 @@ from nocturne.sources.layout import renamed_header
 # A record: quoted segments or runs of characters other than quote and LF,
 # ended by LF or the end of the body.
 RECORD = r'((?:"[^"]*+"|[^"\n]++)*+)(?:\n|\z)'
-# A cell: at the start of the record or after a comma, quoted segments or runs
-# of characters other than quote and comma.
-CELL = r'(?:^|,)((?:"[^"]*+"|[^",]++)*+)'
+# A cell: a comma, then quoted segments or runs of characters other than quote
+# and comma. Records are read with a comma put in front, so every cell match
+# includes its comma and none is empty (an empty match would make the search
+# skip the next character, losing a delimiter).
+CELL = r',((?:"[^"]*+"|[^",]++)*+)'
 
 
 def _unquote(cell: Column) -> Column:
@@ -37,7 +39,7 @@ def _unquote(cell: Column) -> Column:
 
 
 def _cells(record: Column) -> Column:
-    return F.transform(F.regexp_extract_all(record, F.lit(CELL), 1), _unquote)
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(CELL), 1), _unquote)
 
 
 def _missing_as_null(value: Column) -> Column:

@@ -31,3 +31,29 @@ def test_repair_equals_year_by_year_and_is_not_future(spark, pairs):
     got = sorted((r["start_dt"], r["as_of"]) for r in out.collect())
     want = sorted((_step_back(t.replace(microsecond=0), d), d) for t, d in pairs)
     assert got == want
+
+
+CELL = st.text(alphabet=st.sampled_from(list('ab ,"\n\r\t;x é')), max_size=8)
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.lists(CELL, min_size=3, max_size=3), min_size=1, max_size=6), st.booleans())
+def test_csv_round_trip(spark, records, crlf):
+    import csv
+    import io
+
+    from nocturne.sources import csv_bodies as CB
+
+    # Records made up by the generator; the header is fixed.
+    buf = io.StringIO()
+    w = csv.writer(buf, lineterminator="\r\n" if crlf else "\n", quoting=csv.QUOTE_MINIMAL)
+    w.writerow(["Name", "Details", "Unit"])
+    for r in records:
+        w.writerow(r)
+    files = spark.createDataFrame([(1, "f.csv", dt.datetime(2025, 1, 1), buf.getvalue())],
+                                  "file_id long, file_name string, uploaded_at timestamp_ntz, body string")
+    got = {(r["record_no"], r["field"]): r["value"] for r in CB.read_csv_uploads(files).collect()}
+    # Three empty cells are written as ",,", a record of missing values.
+    for i, r in enumerate(records, start=1):
+        for field, value in zip(["Name", "Details", "Unit"], r):
+            assert got[(i, field)] == (value if value not in ("",) else None)
