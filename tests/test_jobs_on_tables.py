@@ -141,3 +141,10 @@ def test_csv_files_from_a_folder(spark, tmp_path):
     assert set(eps) == {"Ada Lane", "Bo"}
     assert eps["Ada Lane"]["layout"] == "raw" and eps["Ada Lane"]["duration_hr"] == 8.0
     assert eps["Bo"]["layout"] == "parsed" and eps["Bo"]["interruptions"] == 1.0
+
+
+def test_corrected_report_keeps_every_night(spark, folder):
+    rep = jobs.block_report_corrected(spark, folder).groupBy("upload_id", "Name").agg(F.sum("n_episodes").alias("n"))
+    eps = jobs.valid_episodes(spark, folder, corrected=True).groupBy("upload_id", "Name").count()
+    joined = eps.join(rep, ["upload_id", "Name"], "full")
+    assert joined.where(~F.col("n").eqNullSafe(F.col("count"))).count() == 0
