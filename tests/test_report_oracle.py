@@ -27,3 +27,38 @@ def test_report_matches_plain_python(spark, data_dir, sub, corrected):
     bad = [(k, m, got[k][m], want[k][m]) for k in want for m in METRICS if not report_oracle.close(got[k][m], want[k][m])]
     eps.unpersist()
     assert bad[:5] == [] and not bad
+
+
+def _two(x):
+    from decimal import ROUND_HALF_EVEN, Decimal
+
+    return str(Decimal(repr(round(x, 6))).quantize(Decimal("0.01"), rounding=ROUND_HALF_EVEN))
+
+
+def _clock(m):
+    if m is None:
+        return "NA"
+    h, mm = (m // 60) % 24, m % 60
+    return f"{h % 12 or 12}:{mm:02d} {'AM' if h < 12 else 'PM'}"
+
+
+def test_labels_match_plain_python(spark, data_dir):
+    from nocturne.operators import labels as L
+
+    folder = os.path.join(data_dir, "sf0.01")
+    eps = U.valid_episodes(T.uploads(spark, folder), T.note_exports(spark, folder), T.sleep_rows(spark, folder))
+    rep = U.block_report(eps).cache()
+    labels = {(r["upload_id"], r["Name"], r["block_index"]): r for r in L.label_report(rep).collect()}
+    for r in rep.collect():
+        got = labels[(r["upload_id"], r["Name"], r["block_index"])]
+        hr = r["avg_hr"]
+        whole = int(hr)
+        mins = int(round(round((hr - whole) * 60, 6))) % 60
+        period = f"{r['obs_start'].strftime('%b %d, %Y')} – {r['obs_end'].strftime('%b %d, %Y')}"
+        assert got["hr_label"] == f"{_two(hr)} h ({whole}h {mins:02d}m)"
+        assert got["intr_label"] == ("NA" if r["avg_interruptions"] is None else _two(r["avg_interruptions"]))
+        assert (got["start_label"], got["end_label"]) == (_clock(r["avg_start_min"]), _clock(r["avg_end_min"]))
+        assert got["intr_start_label"] == _clock(r["avg_intr_start_min"])
+        assert got["period_label"] == period
+        assert got["title"] == f"Sleep duration — {r['Name']}  |  {period}"
+    rep.unpersist()
