@@ -148,3 +148,17 @@ def test_corrected_report_keeps_every_night(spark, folder):
     eps = jobs.valid_episodes(spark, folder, corrected=True).groupBy("upload_id", "Name").count()
     joined = eps.join(rep, ["upload_id", "Name"], "full")
     assert joined.where(~F.col("n").eqNullSafe(F.col("count"))).count() == 0
+
+
+def test_raw_and_parsed_forms_give_the_same_means(spark, folder):
+    from nocturne.plans import uploads as U
+
+    back = jobs.export_parsed_episodes(spark, folder).withColumns({
+        "intr_start_mins_list": F.lit(None).cast("array<int>"),
+        "intr_end_mins_list": F.lit(None).cast("array<int>"),
+    })
+    original = jobs.valid_episodes(spark, folder).withColumn(
+        "Name", F.when(F.col("Name") == "", "Individual").otherwise(F.col("Name")))
+    cols = ["upload_id", "Name", "block_index", "n_episodes", "avg_hr", "avg_interruptions",
+            "avg_start_min", "avg_end_min"]
+    assert _rows(U.block_report(back), cols) == _rows(U.block_report(original), cols)
