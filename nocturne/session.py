@@ -1,14 +1,14 @@
 """Session settings and the shared work folder.
 
 Jobs that cut lineage or keep state write to the folder the cluster names in
-``spark.checkpoint.dir``. Only when that setting is absent (a laptop or a
-test) does :func:`work_dir` create a private temporary folder and register
-it, so cluster runs never touch a machine-local path.
+``spark.checkpoint.dir``. A session on one machine that lacks the setting gets
+a temporary folder; a cluster without it is refused.
 """
 
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -35,14 +35,16 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def work_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder, created locally only when none is set."""
+    """The shared folder named by ``spark.checkpoint.dir``.
+
+    Without that setting a session on one machine gets a temporary folder of
+    its own. A cluster has no folder that every executor sees unless it names
+    one, so there the missing setting is an error.
+    """
     d = spark.conf.get("spark.checkpoint.dir", None)
     if not d:
-        try:
-            d = spark.sparkContext.getCheckpointDir()
-        except (PySparkAttributeError, PySparkNotImplementedError):
-            d = None
-    if not d:
+        if not re.match(r"local(\[|$)", spark.conf.get("spark.master", "")):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         d = tempfile.mkdtemp(prefix="nocturne-")
         spark.conf.set("spark.checkpoint.dir", d)
     return d
@@ -62,6 +64,36 @@ def materialize(spark: SparkSession, df, label: str):
     return spark.read.parquet(path)
 
 
+class WorkTables:
+    """Intermediate tables of one job, dropped when the job's result is written.
+
+    ``with WorkTables(spark, "job") as work:`` gives each stage a Parquet table
+    in the shared work folder, which cuts the lineage and survives lost
+    executors. ``keep`` writes a table that outlives the block. Only folders
+    made here are removed.
+    """
+
+    def __init__(self, spark: SparkSession, label: str):
+        self.spark, self.label, self.made = spark, label, []
+
+    def __enter__(self) -> WorkTables:
+        return self
+
+    def __exit__(self, *_) -> None:
+        for path in self.made:
+            at = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+            at.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()).delete(at, True)
+
+    def table(self, df):
+        path = fresh_path(self.spark, self.label)
+        self.made.append(path)
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def keep(self, df):
+        return materialize(self.spark, df, self.label)
+
+
 def spread(df):
     """Spread rows over the cluster before expensive per-row work when the
     input arrives in fewer splits than there are task slots (a small or
