@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from nocturne.llm.words import Words, mix, word_slices
+from nocturne.session import WorkTables
 
 #: Labelled examples and terms kept at most; they bound the size of the index.
 MAX_EXAMPLES = 12_000
@@ -132,25 +133,38 @@ def _isotonic(vote: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return start, hit / size
 
 
-def _telling_terms(texts: pa.Array, toxic: np.ndarray) -> np.ndarray:
-    """Terms whose share among toxic examples differs clearly from that among others."""
-    seen = []
-    for lo, _, words in word_slices(texts, lower=True, letters=True):
-        rows, terms = _terms(words)
-        order = np.lexsort((terms, rows))
-        rows, terms = rows[order], terms[order]
-        new = np.ones(len(rows), bool)
-        new[1:] = (rows[1:] != rows[:-1]) | (terms[1:] != terms[:-1])
-        seen.append((terms[new], toxic[lo + rows[new]]))
-    terms, inverse = np.unique(np.concatenate([t for t, _ in seen]), return_inverse=True)
-    hits = np.bincount(inverse, np.concatenate([y for _, y in seen]))
-    total = np.bincount(inverse)
-    share = toxic.mean()
-    deviation = (hits - total * share) / np.sqrt(total * share * (1 - share) + 0.25)
-    strongest = np.argsort(-np.abs(deviation), kind="stable")[:MAX_TERMS]
+def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per term: examples, and toxic examples, that hold it."""
+    for batch in batches:
+        toxic = batch.column(1).to_numpy()
+        for lo, _, words in word_slices(batch.column(0), lower=True, letters=True):
+            rows, terms = _terms(words)
+            order = np.lexsort((rows, terms))
+            rows, terms = rows[order], terms[order]
+            new = np.ones(len(rows), bool)
+            new[1:] = (rows[1:] != rows[:-1]) | (terms[1:] != terms[:-1])
+            rows, terms = rows[new], terms[new]
+            start = np.flatnonzero(np.diff(terms, prepend=~terms[:1]))
+            if len(start):
+                hits = np.add.reduceat(toxic[lo + rows], start)
+                counts = np.diff(np.append(start, len(terms)))
+                yield pa.RecordBatch.from_pydict({"term": terms[start].view(np.int64), "n": counts, "hits": hits.astype(np.int64)})
+
+
+def _telling_terms(examples: DataFrame, share: float) -> np.ndarray:
+    """Terms whose share of toxic examples differs from the usual by more than chance."""
+    counted = (
+        examples.select("text", "toxic")
+        .mapInArrow(_count_terms, "term long, n long, hits long")
+        .groupBy("term")
+        .agg(F.sum("n").alias("n"), F.sum("hits").alias("hits"))
+        .where("n >= 3")
+    )
+    off = F.abs(F.col("hits") - F.col("n") * share) / F.sqrt(F.col("n") * share * (1 - share) + 0.25)
+    best = counted.select("term", off.alias("off")).orderBy(F.desc("off"), "term").limit(MAX_TERMS).toArrow()
     # The largest deviation that chance gives among so many terms.
-    chance = np.sqrt(2 * np.log(max(np.count_nonzero(total >= 3), 2)))
-    return np.sort(terms[strongest[np.abs(deviation[strongest]) >= chance]])
+    chance = np.sqrt(2 * np.log(max(counted.count(), 2)))
+    return np.sort(best["term"].to_numpy()[best["off"].to_numpy() >= chance].view(np.uint64))
 
 
 def _document_frequencies(documents: DataFrame, terms: np.ndarray) -> tuple[int, np.ndarray]:
@@ -170,6 +184,19 @@ def _document_frequencies(documents: DataFrame, terms: np.ndarray) -> tuple[int,
     return found.get(-1, 0), np.array([found.get(t, 0) for t in range(len(terms))], np.int64)
 
 
+def _example_vectors(index: ExampleIndex):
+    """TF-IDF vectors of the examples, one row for each term of an example."""
+
+    def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column(0).to_numpy()
+            for lo, _, words in word_slices(batch.column(1), lower=True, letters=True):
+                row, term, weight = index.vectors(words)
+                yield pa.RecordBatch.from_pydict({"doc_id": ids[lo + row], "term": term, "weight": weight})
+
+    return vectors
+
+
 def fit_examples(documents: DataFrame, labels: DataFrame) -> ExampleIndex:
     """Build the index from ``labels`` (doc_id, toxic).
 
@@ -183,25 +210,24 @@ def fit_examples(documents: DataFrame, labels: DataFrame) -> ExampleIndex:
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(MAX_EXAMPLES)
     )
-    rows = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"]).toArrow()
-    rows = rows.sort_by("doc_id").combine_chunks()
-    toxic = rows["toxic"].to_numpy().astype(np.int64)
-    if not 0 < toxic.sum() < len(toxic):
-        return ExampleIndex(np.zeros(0, np.uint64), np.zeros(0))
-    terms = _telling_terms(rows["text"], toxic)
-    n, found = _document_frequencies(documents, terms)
-    index = ExampleIndex(terms, np.log((n + 1) / (found + 0.5)), rows["doc_id"].to_numpy(), toxic.astype(np.int32))
-
-    blocks = -(-len(toxic) // BLOCK)
-    index.postings = np.zeros((blocks, len(terms), BLOCK), np.float32)
-    vectors = []
-    for lo, _, words in word_slices(rows["text"], lower=True, letters=True):
-        row, term, weight = index.vectors(words)
-        vectors.append((row + lo, term, weight))
-        index.postings[(row + lo) // BLOCK, term, (row + lo) % BLOCK] = weight
+    with WorkTables(documents.sparkSession, "toxicity") as work:
+        found = documents.select("doc_id", "text").join(F.broadcast(work.table(chosen)), "doc_id")
+        examples = work.table(found.dropDuplicates(["doc_id"]).select(F.col("doc_id").cast("long").alias("doc_id"), "text", "toxic"))
+        rows = examples.select("doc_id", "toxic").orderBy("doc_id").toArrow()
+        ids, toxic = rows["doc_id"].to_numpy(), rows["toxic"].to_numpy().astype(np.int32)
+        if not 0 < toxic.sum() < len(toxic):
+            return ExampleIndex(np.zeros(0, np.uint64), np.zeros(0))
+        terms = _telling_terms(examples, float(toxic.mean()))
+        n, held = _document_frequencies(documents, terms)
+        index = ExampleIndex(terms, np.log((n + 1) / (held + 0.5)), ids, toxic)
+        schema = "doc_id long, term long, weight double"
+        entries = examples.select("doc_id", "text").mapInArrow(_example_vectors(index), schema).orderBy("doc_id", "term").toArrow()
+    row, term, weight = (entries[c].to_numpy() for c in ("doc_id", "term", "weight"))
+    row = np.searchsorted(ids, row)
+    index.postings = np.zeros((-(-len(ids) // BLOCK), len(terms), BLOCK), np.float32)
+    index.postings[row // BLOCK, term, row % BLOCK] = weight
     index.peak = index.postings.max(axis=2)
 
-    row, term, weight = map(np.concatenate, zip(*vectors))
     votes = {}
     for i, lo, hi in _runs(row):
         numbers, cosines = index.nearest(term[lo:hi], weight[lo:hi], skip=i)
