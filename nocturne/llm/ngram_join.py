@@ -8,7 +8,9 @@ would count all overlaps; it is restricted to blocks that can hold a link:
 1. The size of a set bounds how many n-grams a partner may lack or add, so with
    one column group more than that, linked documents agree on a whole column
    group. Documents that agree on no group with any other are discarded.
-2. Agreement spans families of related documents. Each family is cut into row
+   Among those that agree, n-gram counts over ``BANDS`` bands of columns bound
+   the overlap from above; pairs below what their sizes ask for are discarded.
+2. What is left spans families of related documents. Each family is cut into row
    blocks of bounded weight, and each pair of blocks is one sparse product that
    accumulates overlap counts. A block pair returns a spanning forest of its
    links, never all pairs.
@@ -34,6 +36,8 @@ from nocturne.session import WorkTables
 
 #: N-grams in a row block of the product at most, but for one document's own.
 BLOCK_WEIGHT = 500_000
+#: Bands of columns whose n-gram counts bound an overlap.
+BANDS = 256
 
 
 def ngram_sets(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -96,6 +100,56 @@ def _as_lists(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(values.view(np.int64)))
 
 
+def _band_counts(hashes: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """N-grams of every row in each band; counts stop at 255, which keeps differences below the true ones."""
+    rows = len(bounds) - 1
+    band = np.repeat(np.arange(rows), np.diff(bounds)) * BANDS + (hashes >> np.uint64(8)).astype(np.int64) % BANDS
+    counts = np.minimum(np.bincount(band, minlength=rows * BANDS), 255).astype(np.uint8)
+    offsets = np.arange(rows + 1, dtype=np.int32) * BANDS
+    return pa.Array.from_buffers(pa.binary(), rows, [None, pa.py_buffer(offsets), pa.py_buffer(counts)])
+
+
+def _possible_links(threshold: int):
+    """Per set of agreeing documents, a spanning forest of the pairs that band counts allow to link."""
+
+    def connect(nodes: tuple, sizes: tuple, bands: tuple) -> pa.RecordBatch:
+        nodes, sizes = np.array(nodes), np.array(sizes)
+        counts = np.frombuffer(b"".join(bands), np.uint8).reshape(-1, BANDS).astype(np.int16)
+        rest, a, b = np.arange(len(nodes)), [], []
+        while len(rest):
+            reached, rest = [rest[0]], rest[1:]
+            while reached and len(rest):
+                at = reached.pop()
+                differ = np.abs(counts[rest] - counts[at]).sum(axis=1)
+                near = differ * (100 + threshold) <= (100 - threshold) * (sizes[rest] + sizes[at])
+                found, rest = rest[near], rest[~near]
+                reached.extend(found)
+                a.append(np.full(len(found), nodes[at]))
+                b.append(nodes[found])
+        none = np.zeros(0, np.int64)
+        return pa.RecordBatch.from_pydict({"a": np.concatenate([none, *a]), "b": np.concatenate([none, *b])})
+
+    def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in _groups(batches, keys=1):
+            yield connect(*zip(*group))
+
+    return links
+
+
+def _groups(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[list[tuple]]:
+    """Rows, without their first ``keys`` columns, of each run of rows with equal keys; single rows are left out."""
+    key, rows = None, []
+    for batch in batches:
+        for row in zip(*(c.to_pylist() for c in batch.columns)):
+            if row[:keys] != key:
+                if len(rows) > 1:
+                    yield rows
+                key, rows = row[:keys], []
+            rows.append(row[keys:])
+    if len(rows) > 1:
+        yield rows
+
+
 def _describe(length: int, threshold: int):
     tops = _size_classes(threshold)
 
@@ -110,9 +164,10 @@ def _describe(length: int, threshold: int):
                         pa.array(np.diff(bounds)),
                         pa.array(_sums(hashes, bounds).view(np.int64)),
                         pa.array(_sums(mix(hashes), bounds).view(np.int64)),
+                        _band_counts(hashes, bounds),
                         _as_lists(groups, cuts),
                     ],
-                    ["doc_id", "n_shingles", "set_a", "set_b", "groups"],
+                    ["doc_id", "n_shingles", "set_a", "set_b", "bands", "groups"],
                 )
 
     return describe
@@ -149,7 +204,7 @@ def _links(hashes: np.ndarray, row: np.ndarray, sizes: np.ndarray, rows: np.ndar
 def _multiply(length: int, threshold: int):
     """Sparse products of row blocks; rows arrive sorted by the pair of blocks."""
 
-    def solve(ids: list, left: list, texts: list) -> pa.RecordBatch:
+    def solve(ids: tuple, left: tuple, texts: tuple) -> pa.RecordBatch:
         hashes, row, base = [], [], 0
         for lo, hi, words in word_slices(pa.array(texts, pa.large_string()), lower=True):
             found, bounds = ngram_sets(words, length)
@@ -164,18 +219,8 @@ def _multiply(length: int, threshold: int):
         )
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key, ids, left, texts = None, [], [], []
-        for batch in batches:
-            for row in zip(*(batch.column(i).to_pylist() for i in range(6))):
-                if row[:3] != key:
-                    if len(ids) > 1:
-                        yield solve(ids, left, texts)
-                    key, ids, left, texts = row[:3], [], [], []
-                ids.append(row[3])
-                left.append(row[4])
-                texts.append(row[5])
-        if len(ids) > 1:
-            yield solve(ids, left, texts)
+        for group in _groups(batches, keys=3):
+            yield solve(*zip(*group))
 
     return multiply
 
@@ -193,18 +238,32 @@ def ngram_groups(documents: DataFrame, length: int = 5, threshold: int = 80) ->
         described = work.table(
             texts.mapInArrow(
                 _describe(length, threshold),
-                "doc_id long, n_shingles long, set_a long, set_b long, groups array<long>",
+                "doc_id long, n_shingles long, set_a long, set_b long, bands binary, groups array<long>",
             )
         )
         filled = described.where("n_shingles > 0 and doc_id is not null")
 
-        # Sets that agree on a column group form a family; equal sets are one node.
+        # Equal sets are one node. Cells with the same nodes are one group.
         cell = Window.partitionBy("cell")
+        sharing = (
+            filled.select(F.explode("groups").alias("cell"), F.col("set_a").alias("node"), "doc_id")
+            .select(
+                "node",
+                F.min("node").over(cell).alias("low"),
+                F.max("node").over(cell).alias("high"),
+                F.bit_xor(F.xxhash64("doc_id")).over(cell).alias("all"),
+            )
+            .where("low < high")
+            .select(F.xxhash64("low", "high", "all").alias("members"), "node")
+            .distinct()
+        )
+        nodes = filled.select(F.col("set_a").alias("node"), "n_shingles", "bands").dropDuplicates(["node"])
         related = (
-            filled.select(F.explode("groups").alias("cell"), F.col("set_a").alias("b"))
-            .withColumn("a", F.min("b").over(cell))
-            .where("a <> b")
-            .select("a", "b")
+            sharing.join(nodes, "node")
+            .select("members", "node", "n_shingles", "bands")
+            .repartition("members")
+            .sortWithinPartitions("members")
+            .mapInArrow(_possible_links(threshold), "a long, b long")
         )
         family = connected_components(related, work).select(
             F.col("node").alias("set_a"), F.col("component").alias("family")
@@ -244,7 +303,7 @@ def ngram_groups(documents: DataFrame, length: int = 5, threshold: int = 80) ->
             *alike, F.coalesce("component", "first_id").alias("group_id")
         )
         return work.keep(
-            described.drop("groups")
+            described.drop("groups", "bands")
             .join(joined, alike, "left")
             .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("group_id", "doc_id")).alias("component_id"))
         )
