@@ -35,9 +35,9 @@ from nocturne.llm.words import Words, mix, phrase_hashes, word_slices
 from nocturne.session import WorkTables
 
 #: N-grams in a row block of the product at most, but for one document's own.
-BLOCK_WEIGHT = 500_000
+BLOCK_WEIGHT = 1_500_000
 #: Bands of columns whose n-gram counts bound an overlap.
-BANDS = 256
+BANDS = 1_024
 
 
 def ngram_sets(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:

@@ -8,8 +8,9 @@ n_chars)``, ``labels(doc_id, quality, toxic)``, ``benchmark(item_id, text)``,
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from nocturne.llm import decontamination, mixing, ngram_join, sharding, toxicity
+from nocturne.llm import decontamination, mixing, ngram_join, sharding, top_products, toxicity
 from nocturne.sources.tables import read_table
 
 
@@ -38,3 +39,8 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     return decontamination.benchmark_leaks(
         read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark")
     )
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 10 best inner products of every hundredth vector with all others."""
+    return top_products.top_products(read_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)

@@ -76,12 +76,20 @@ class ExampleIndex:
     steps: np.ndarray = field(default_factory=lambda: np.zeros(1))
     levels: np.ndarray = field(default_factory=lambda: np.zeros(1))
     unknown: float = 0.0
+    #: Low bits of all terms, to pass over other words quickly.
+    probe: np.ndarray | None = None
 
     def vectors(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Unit TF-IDF vectors as parallel arrays of row, term number and weight."""
         rows, terms = _terms(words)
         if not len(self.terms) or not len(terms):
             return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
+        low = np.uint64(0xFFFFF)
+        if self.probe is None:
+            self.probe = np.zeros(int(low) + 1, bool)
+            self.probe[self.terms & low] = True
+        likely = self.probe[terms & low]
+        rows, terms = rows[likely], terms[likely]
         at = np.minimum(np.searchsorted(self.terms, terms), len(self.terms) - 1)
         known = self.terms[at] == terms
         key, count = np.unique(rows[known] * len(self.terms) + at[known], return_counts=True)
