@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nocturne.llm import decontamination, mixing, ngram_join, sharding, top_products, toxicity
+from nocturne.llm import decontamination, mixing, ngram_join, secrets, sharding, top_products, toxicity
 from nocturne.sources.tables import read_table
 
 
@@ -44,3 +44,8 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 10 best inner products of every hundredth vector with all others."""
     return top_products.top_products(read_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets of known forms and random strings in every document."""
+    return secrets.secret_spans(read_table(spark, folder, "documents"))
