@@ -65,7 +65,8 @@ def each_line(label: str, piece: str) -> str:
 
 
 LINE_TIME = r"([0-9]{1,2}:[0-9]{2})"
-LINE_TICKED = rf"[(\[{{]{WS}*x{WS}*[)\]}}]{WS}*{_TOKEN}"
+_LINE_WS = rf"(?:(?!\n){WS})"
+LINE_TICKED = rf"[(\[{{]{_LINE_WS}*x{_LINE_WS}*[)\]}}]{_LINE_WS}*{_TOKEN}"
 LINE_AFTER_TIME = rf"[0-9]{{1,2}}:[0-9]{{2}}[^\n]*?\b{_TOKEN}\b"
 LINE_ANYWHERE = rf"\b{_TOKEN}\b"
 

@@ -65,10 +65,10 @@ def block_partials(assigned: DataFrame, group: Sequence[str], x_origin: Column |
         F.sum(F.cos(a_start)).alias("_s_cos"),
         F.sum(_list_sum(F.col("intr_start_mins_list"), F.sin)).alias("_ps_sin"),
         F.sum(_list_sum(F.col("intr_start_mins_list"), F.cos)).alias("_ps_cos"),
-        F.sum(F.coalesce(F.size("intr_start_mins_list"), F.lit(0))).alias("n_pool_start"),
+        F.sum(F.coalesce(F.array_size("intr_start_mins_list"), F.lit(0))).alias("n_pool_start"),
         F.sum(_list_sum(F.col("intr_end_mins_list"), F.sin)).alias("_pe_sin"),
         F.sum(_list_sum(F.col("intr_end_mins_list"), F.cos)).alias("_pe_cos"),
-        F.sum(F.coalesce(F.size("intr_end_mins_list"), F.lit(0))).alias("n_pool_end"),
+        F.sum(F.coalesce(F.array_size("intr_end_mins_list"), F.lit(0))).alias("n_pool_end"),
         F.sum(F.sin(minute_angle(fs))).alias("_fs_sin"),
         F.sum(F.cos(minute_angle(fs))).alias("_fs_cos"),
         F.count(fs).alias("_fs_n"),

@@ -63,23 +63,26 @@ def coerce_parsed_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_raw_episodes(spark: SparkSession, folder: str) -> DataFrame:
+    """Episodes of raw uploads, written to the work folder and read back."""
     up, notes, _ = _inputs(spark, folder)
-    return U.raw_episodes(up, notes)
+    return materialize(spark, U.raw_episodes(up, notes), "raw-episodes")
 
 
 def load_parsed_episodes(spark: SparkSession, folder: str) -> DataFrame:
+    """Episodes of parsed uploads, written to the work folder and read back."""
     up, _, rows = _inputs(spark, folder)
-    return U.parsed_episodes(up, rows)
+    return materialize(spark, U.parsed_episodes(up, rows), "parsed-episodes")
 
 
 def valid_episodes(spark: SparkSession, folder: str, corrected: bool = False) -> DataFrame:
-    return U.valid_episodes(*_inputs(spark, folder), corrected=corrected)
+    """All episodes, written to the work folder and read back."""
+    return materialize(spark, U.valid_episodes(*_inputs(spark, folder), corrected=corrected), "episodes")
 
 
 def _stored_episodes(spark: SparkSession, folder: str, corrected: bool = False) -> DataFrame:
     """Episodes written once to the work folder, for jobs that read them
     more than once (block bounds and block assignment)."""
-    return materialize(spark, valid_episodes(spark, folder, corrected), "episodes")
+    return valid_episodes(spark, folder, corrected)
 
 
 # ----------------------------------------------------------------------------
@@ -166,7 +169,8 @@ def duration_disagreements(spark: SparkSession, folder: str, tol_hr: float = 0.2
 
 def note_parse_stats(spark: SparkSession, folder: str) -> DataFrame:
     up, notes, _ = _inputs(spark, folder)
-    return A.note_parse_stats(U.note_stages(notes, U.runs_with_layout(up, "raw")))
+    runs = U.runs_with_layout(up, "raw")
+    return A.note_parse_stats(U.note_stages(notes, runs), runs)
 
 
 # ----------------------------------------------------------------------------
@@ -188,7 +192,8 @@ def future_date_repairs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rejected_rows_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    return A.rejected_rows_quarantine(*_inputs(spark, folder))
+    """Rows without an episode, written to the work folder and read back."""
+    return materialize(spark, A.rejected_rows_quarantine(*_inputs(spark, folder)), "quarantine")
 
 
 def episode_arrival_lag(spark: SparkSession, folder: str) -> DataFrame:
@@ -436,8 +441,7 @@ def _run_stream(spark: SparkSession, folder: str) -> S.StreamingReports:
     stream = (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", 1)
-        .option("pathGlobFilter", os.path.basename(T.table_path(folder, "note_exports")))
-        .parquet(folder)
+        .parquet(T.table_path(folder, "note_exports"))
     )
     root = fresh_path(spark, "streaming-reports")
     query = S.start_upsert_stream(spark, stream, up, root, os.path.join(root, "checkpoint"))

@@ -44,13 +44,15 @@ def _run_columns(runs: DataFrame) -> DataFrame:
 
 
 def note_stages(notes: DataFrame, runs: DataFrame, corrected: bool = False, how: str = "inner",
-                keep_extra: tuple[str, ...] = ()) -> DataFrame:
+                keep_extra: tuple[str, ...] = (), whole_nights: bool | None = None) -> DataFrame:
     """Every note row with its fields and each intermediate value of the raw path.
 
     Columns added along the way: ``date`` (M/D/YYYY), ``start_dt`` and
     ``end_dt`` as built from the note (``start_built``/``end_built``), after
     the overnight rollover (``start_rolled``/``end_rolled``), ``duration_hr``,
-    and the repaired ``start_dt``/``end_dt``.
+    and the repaired ``start_dt``/``end_dt``. ``corrected`` reads date ranges by
+    their evident intent; ``whole_nights`` (as ``corrected`` unless given) makes
+    the repair move a night's start and end together.
     """
     fields = N.extract_note_fields(spread(notes), keep=("upload_id", "note_id", *keep_extra))
     j = fields.join(_run_columns(runs), "upload_id", how)
@@ -61,7 +63,7 @@ def note_stages(notes: DataFrame, runs: DataFrame, corrected: bool = False, how:
     j = E.with_rollover(j)
     j = j.withColumns({"start_rolled": F.col("start_dt"), "end_rolled": F.col("end_dt")})
     j = E.with_duration(j)
-    return E.with_future_repair(j, F.col("as_of"), corrected)
+    return E.with_future_repair(j, F.col("as_of"), corrected if whole_nights is None else whole_nights)
 
 
 def raw_episodes(uploads: DataFrame, notes: DataFrame, corrected: bool = False) -> DataFrame:

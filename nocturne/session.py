@@ -12,7 +12,6 @@ import re
 import tempfile
 import uuid
 
-from pyspark.errors import PySparkAttributeError, PySparkNotImplementedError
 from pyspark.sql import SparkSession
 
 # Settings every session of these jobs relies on: wall-clock timestamps are
@@ -95,18 +94,10 @@ class WorkTables:
 
 
 def spread(df):
-    """Spread rows over the cluster before expensive per-row work when the
-    input arrives in fewer splits than there are task slots (a small or
-    unsplittable file). Inputs that already have enough splits, as any large
-    table does, are left as they are, so this never adds a shuffle at scale."""
-    try:
-        slots = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except (PySparkAttributeError, PySparkNotImplementedError):
-        # Remote (Spark Connect) sessions expose no split counts; leave the
-        # input as it is.
-        return df
-    if splits < slots:
-        # A few tasks per slot even out rows of very different lengths.
-        return df.repartition(slots * 4)
-    return df
+    """Deal rows out before expensive per-row work if the session asks for it.
+
+    ``nocturne.input.partitions`` suits inputs of few, unsplittable files. Without
+    it inputs keep their own splits; the input itself is never inspected.
+    """
+    wanted = df.sparkSession.conf.get("nocturne.input.partitions", None)
+    return df.repartition(int(wanted)) if wanted else df

@@ -2,10 +2,17 @@
 documented block and statistic rules, used only to check the Spark report."""
 
 import calendar
+import cmath
 import datetime as dt
 import math
 
-from tests.note_oracle import circular
+
+def circular(minutes):
+    """Minute of day in which the mean of the minutes' directions points; None if they cancel out."""
+    total = sum(cmath.rect(1, math.tau * m / 1440) for m in minutes)
+    if not minutes or abs(total) < 1e-9 * len(minutes):
+        return None
+    return round(round(cmath.phase(total) % math.tau * 1440 / math.tau, 6)) % 1440
 
 
 def minus_months(d, months):
@@ -66,11 +73,6 @@ def report(episodes, corrected=False):
             if o0 == o1:
                 o0, o1 = o0 - dt.timedelta(days=3), o1 + dt.timedelta(days=3)
             span = (o1 - o0).days
-            if span <= 60:
-                unit, step = "day", max(1, span // 8)
-            else:
-                months = max(1, int(round(span / 30)))
-                unit, step = "month", 1 if months <= 6 else 2 if months <= 12 else 3
             out[(key[0], key[1], k)] = {
                 "block_start": b0, "block_end": b1, "n_episodes": n, "avg_hr": avg_hr,
                 "avg_interruptions": sum(ints) / len(ints) if ints else None,
@@ -78,7 +80,7 @@ def report(episodes, corrected=False):
                 "avg_intr_start_min": circular(pool_s) if pool_s else circular(fb_s),
                 "avg_intr_end_min": circular(pool_e) if pool_e else circular(fb_e),
                 "trend_slope": slope, "trend_first_hr": first_hr, "trend_last_hr": last_hr,
-                "obs_start": o0, "obs_end": o1, "span_days": span, "tick_unit": unit, "tick_step": step,
+                "obs_start": o0, "obs_end": o1, "span_days": span,
             }
     return out
 

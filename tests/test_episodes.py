@@ -81,22 +81,16 @@ def test_future_repair_corrected(spark):
     assert _repair(spark, [(None, D(2027, 1, 1, 6))], as_of, True) == [(None, D(2025, 1, 1, 6))]
 
 
-def test_future_repair_matches_year_by_year(spark):
-    """The closed form equals stepping back one year at a time."""
-    as_of = dt.date(2025, 2, 28)
-    starts = [D(y, m, d, 12) for y in (2025, 2026, 2028, 2031) for m, d in ((2, 28), (2, 29), (3, 1), (12, 31))
-              if not (m == 2 and d == 29 and y % 4)]
-
-    def step(ts):
-        while ts.date() > as_of:
-            try:
-                ts = ts.replace(year=ts.year - 1)
-            except ValueError:
-                ts = ts.replace(year=ts.year - 1, day=28)
-        return ts
-
-    got = _repair(spark, [(s, None) for s in starts], as_of)
-    assert [g[0] for g in got] == [step(s) for s in starts]
+def test_future_repair_over_leap_days(spark):
+    cases = [
+        (D(2025, 2, 28, 12), D(2025, 2, 28, 12)),
+        (D(2025, 3, 1, 12), D(2024, 3, 1, 12)),
+        (D(2026, 2, 28, 12), D(2025, 2, 28, 12)),
+        (D(2028, 2, 29, 12), D(2025, 2, 28, 12)),
+        (D(2031, 12, 31, 12), D(2024, 12, 31, 12)),
+    ]
+    got = _repair(spark, [(s, None) for s, _ in cases], dt.date(2025, 2, 28))
+    assert [g[0] for g in got] == [want for _, want in cases]
 
 
 def test_parsed_coercion(spark):

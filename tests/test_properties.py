@@ -12,25 +12,18 @@ TS = st.datetimes(min_value=dt.datetime(1990, 1, 1), max_value=dt.datetime(2060,
 DATES = st.dates(min_value=dt.date(2000, 1, 1), max_value=dt.date(2040, 12, 31))
 
 
-def _step_back(ts, as_of):
-    while ts.date() > as_of:
-        try:
-            ts = ts.replace(year=ts.year - 1)
-        except ValueError:
-            ts = ts.replace(year=ts.year - 1, day=28)
-    return ts
-
-
 @settings(max_examples=5, deadline=None)
 @given(st.lists(st.tuples(TS, DATES), min_size=1, max_size=40))
-def test_repair_equals_year_by_year_and_is_not_future(spark, pairs):
+def test_repair_keeps_the_night_and_takes_the_latest_year_that_is_not_future(spark, pairs):
     df = spark.createDataFrame([(t.replace(microsecond=0), d) for t, d in pairs], "start_dt timestamp_ntz, as_of date")
     out = E.with_future_repair(df.withColumn("end_dt", F.lit(None).cast("timestamp_ntz")), F.col("as_of"))
-    for r in out.collect():
-        assert r["start_dt"].date() <= r["as_of"]
-    got = sorted((r["start_dt"], r["as_of"]) for r in out.collect())
-    want = sorted((_step_back(t.replace(microsecond=0), d), d) for t, d in pairs)
-    assert got == want
+    for (before, _), r in zip(pairs, out.collect(), strict=True):
+        after, before = r["start_dt"], before.replace(microsecond=0)
+        assert after.date() <= r["as_of"]
+        assert (after.month, after.time()) == (before.month, before.time())
+        assert after.day == before.day or (before.month, before.day, after.day) == (2, 29, 28)
+        if after != before:
+            assert dt.date(after.year + 1, after.month, min(after.day, 28) if after.month == 2 else after.day) > r["as_of"]
 
 
 CELL = st.text(alphabet=st.sampled_from(list('ab ,"\n\r\t;x é')), max_size=8)

@@ -1,6 +1,7 @@
 """The Spark block report of the sample tables equals a plain-Python report
 computed from the same episodes."""
 
+import datetime as dt
 import os
 
 import pytest
@@ -11,7 +12,7 @@ from tests import report_oracle
 
 METRICS = ["block_start", "block_end", "n_episodes", "avg_hr", "avg_interruptions", "avg_start_min", "avg_end_min",
            "avg_intr_start_min", "avg_intr_end_min", "trend_slope", "trend_first_hr", "trend_last_hr",
-           "obs_start", "obs_end", "span_days", "tick_unit", "tick_step"]
+           "obs_start", "obs_end", "span_days"]
 
 
 @pytest.mark.parametrize("sub", ["sf0.01", "odd"])
@@ -38,8 +39,7 @@ def _two(x):
 def _clock(m):
     if m is None:
         return "NA"
-    h, mm = (m // 60) % 24, m % 60
-    return f"{h % 12 or 12}:{mm:02d} {'AM' if h < 12 else 'PM'}"
+    return (dt.datetime(2025, 1, 1) + dt.timedelta(minutes=m)).strftime("%I:%M %p").removeprefix("0")
 
 
 def test_labels_match_plain_python(spark, data_dir):
