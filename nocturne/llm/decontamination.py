@@ -21,13 +21,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from nocturne.llm.seed_filter import build_filter, passing
 from nocturne.llm.words import phrase_hashes, word_slices
 from nocturne.session import WorkTables
 
 SEED_WORDS = 3
 NEARBY = 3
-#: Size of the filter that all tasks hold, whatever the number of items.
-FILTER_BITS = 26
 #: Alignment: points for an equal word, a changed word, and a word on one side only.
 EQUAL, CHANGED, GAP = 2, -1, -1
 #: Share of an item's best possible alignment that counts as a copy.
@@ -50,39 +49,17 @@ def _item_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _filter_bits(seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    mask = np.uint64((1 << FILTER_BITS) - 1)
-    return (seeds & mask).astype(np.int64), (seeds >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
-
-
-def _seed_filter(seeds: DataFrame) -> np.ndarray:
-    """Bit array of ``2 ** FILTER_BITS`` places in which every seed sets two."""
-    place = [F.col("seed").bitwiseAND((1 << FILTER_BITS) - 1), F.shiftrightunsigned("seed", 64 - FILTER_BITS)]
-    words = (
-        seeds.select(F.explode(F.array(*place)).alias("place"))
-        .groupBy(F.shiftright("place", 6).alias("at"))
-        .agg(F.bit_or(F.expr("shiftleft(1L, cast(place & 63 as int))")).alias("bits"))
-        .toArrow()
-    )
-    out = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
-    out[words["at"].to_numpy()] = words["bits"].to_numpy().view(np.uint64)
-    return out
-
-
 def _passages(seed_filter, reach: int):
     """Stretches of documents around possible seeds, ``reach`` words to either side."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = seed_filter.value
-        has = lambda place: (bits[place >> 6] >> (place & 63).astype(np.uint64)) & np.uint64(1) > 0
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
             out: dict[str, list] = {"doc_id": [], "from_word": [], "words": [], "seeds": []}
             for lo, _, words in word_slices(batch.column(1), lower=True, letters=True):
                 seeds, at = phrase_hashes(words, SEED_WORDS)
-                first, second = _filter_bits(seeds)
-                hit = np.flatnonzero(has(first))
-                hit = hit[has(second[hit])]
+                hit = passing(bits, seeds)
                 row = np.searchsorted(words.first, at[hit], "right") - 1
                 cuts = np.flatnonzero((np.diff(row) > 0) | (np.diff(at[hit]) > reach)) + 1
                 for group, r in zip(np.split(hit, cuts), np.split(row, cuts)):
@@ -147,7 +124,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, work: WorkTables) ->
     )
     seeds = work.table(items.select("item", F.posexplode("seeds").alias("at", "seed")))
     reach = items.agg(F.coalesce(F.max(F.array_size("item_words")), F.lit(0))).first()[0]
-    seed_filter = documents.sparkSession.sparkContext.broadcast(_seed_filter(seeds))
+    seed_filter = documents.sparkSession.sparkContext.broadcast(build_filter(seeds))
     passages = work.table(
         documents.where("doc_id is not null")
         .select(F.col("doc_id").cast("long").alias("doc_id"), "text")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nocturne.llm import decontamination, mixing, ngram_join, secrets, sharding, top_products, toxicity
+from nocturne.llm import decontamination, mixing, ngram_join, repeated_passages, secrets, sharding, top_products, toxicity
 from nocturne.sources.tables import read_table
 
 
@@ -49,3 +49,8 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets of known forms and random strings in every document."""
     return secrets.secret_spans(read_table(spark, folder, "documents"))
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Checksums of all documents without passages of 20 words that occur earlier."""
+    return repeated_passages.remove_repeated_passages(read_table(spark, folder, "documents"))

@@ -112,17 +112,23 @@ def word_slices(texts: pa.Array, lower: bool = False, letters: bool = False) ->
         lo = hi
 
 
-def phrase_hashes(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all runs of ``length`` words and the position of each run's first word.
-
-    Runs never cross from one row into the next.
-    """
-    n = len(words.hash) - length + 1
-    if n <= 0:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
+def sliding_hashes(words: Words, length: int) -> np.ndarray:
+    """Hashes of ``length`` words from every word on, across rows, as far as there are words."""
+    n = max(len(words.hash) - length + 1, 0)
     total = np.zeros(n, np.uint64)
-    for k in range(length):
+    for k in range(length if n else 0):
         total = total * _STEP + words.hash[k : k + n]
+    return mix(total)
+
+
+def whole_phrases(words: Words, length: int) -> np.ndarray:
+    """Positions of the words from which ``length`` words lie in one row."""
+    n = max(len(words.hash) - length + 1, 0)
     last = np.repeat(words.first[1:], np.diff(words.first))[:n]
-    at = np.flatnonzero(np.arange(n) + length <= last)
-    return mix(total[at]), at
+    return np.flatnonzero(np.arange(n) + length <= last)
+
+
+def phrase_hashes(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all runs of ``length`` words within a row, and the position of their first words."""
+    at = whole_phrases(words, length)
+    return sliding_hashes(words, length)[at], at
