@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nocturne.llm import decontamination, mixing, ngram_join, repeated_passages, secrets, sharding, top_products, toxicity
+from nocturne.llm import decontamination, mixing, ngram_join, repeated_passages, secrets, sharding, similar_lines, top_products, toxicity
 from nocturne.sources.tables import read_table
 
 
@@ -54,3 +54,8 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """Checksums of all documents without passages of 20 words that occur earlier."""
     return repeated_passages.remove_repeated_passages(read_table(spark, folder, "documents"))
+
+
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of every document that resemble an earlier line by at least 80 percent of their words."""
+    return similar_lines.similar_lines(read_table(spark, folder, "documents"))
