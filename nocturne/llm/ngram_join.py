@@ -37,7 +37,7 @@ from nocturne.session import WorkTables
 #: N-grams in a row block of the product at most, but for one document's own.
 BLOCK_WEIGHT = 1_500_000
 #: Bands of columns whose n-gram counts bound an overlap.
-BANDS = 1_024
+BANDS = 256
 
 
 def ngram_sets(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -96,10 +96,6 @@ def _signatures(hashes: np.ndarray, bounds: np.ndarray, threshold: int, tops: np
     return out[order], np.searchsorted(row[order], np.arange(len(size) + 1))
 
 
-def _as_lists(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    return pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(values.view(np.int64)))
-
-
 def _band_counts(hashes: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """N-grams of every row in each band; counts stop at 255, which keeps differences below the true ones."""
     rows = len(bounds) - 1
@@ -150,14 +146,13 @@ def _groups(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[list[tuple
         yield rows
 
 
-def _describe(length: int, threshold: int):
-    tops = _size_classes(threshold)
+def _describe(length: int):
+    """Size, checksums and band counts of every row's set."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for lo, hi, words in word_slices(batch.column(1), lower=True):
                 hashes, bounds = ngram_sets(words, length)
-                groups, cuts = _signatures(hashes, bounds, threshold, tops)
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column(0).slice(lo, hi - lo),
@@ -165,14 +160,28 @@ def _describe(length: int, threshold: int):
                         pa.array(_sums(hashes, bounds).view(np.int64)),
                         pa.array(_sums(mix(hashes), bounds).view(np.int64)),
                         _band_counts(hashes, bounds),
-                        _as_lists(groups, cuts),
                     ],
-                    ["doc_id", "n_shingles", "set_a", "set_b", "bands", "groups"],
+                    ["doc_id", "n_shingles", "set_a", "set_b", "bands"],
                 )
 
     return describe
 
 
+def _column_cells(length: int, threshold: int):
+    """One row for each column group of a set; ``node`` is the set's first checksum."""
+    tops = _size_classes(threshold)
+
+    def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, _, words in word_slices(batch.column(0), lower=True):
+                hashes, bounds = ngram_sets(words, length)
+                groups, cuts = _signatures(hashes, bounds, threshold, tops)
+                nodes = np.repeat(_sums(hashes, bounds), np.diff(cuts))
+                yield pa.RecordBatch.from_pydict({"cell": groups.view(np.int64), "node": nodes.view(np.int64)})
+
+    return cells
+
+
 def _links(hashes: np.ndarray, row: np.ndarray, sizes: np.ndarray, rows: np.ndarray, threshold: int) -> list[tuple[int, int]]:
     """Spanning forest of the links between ``rows`` and all rows after or outside them."""
     order = np.argsort(hashes, kind="stable")
@@ -237,8 +246,7 @@ def ngram_groups(documents: DataFrame, length: int = 5, threshold: int = 80) ->
     with WorkTables(spark, "ngram-join") as work:
         described = work.table(
             texts.mapInArrow(
-                _describe(length, threshold),
-                "doc_id long, n_shingles long, set_a long, set_b long, bands binary, groups array<long>",
+                _describe(length), "doc_id long, n_shingles long, set_a long, set_b long, bands binary"
             )
         )
         filled = described.where("n_shingles > 0 and doc_id is not null")
@@ -246,15 +254,18 @@ def ngram_groups(documents: DataFrame, length: int = 5, threshold: int = 80) ->
         # Equal sets are one node. Cells with the same nodes are one group.
         cell = Window.partitionBy("cell")
         sharing = (
-            filled.select(F.explode("groups").alias("cell"), F.col("set_a").alias("node"), "doc_id")
+            texts.where("doc_id is not null")
+            .select("text")
+            .mapInArrow(_column_cells(length, threshold), "cell long, node long")
             .select(
                 "node",
                 F.min("node").over(cell).alias("low"),
                 F.max("node").over(cell).alias("high"),
-                F.bit_xor(F.xxhash64("doc_id")).over(cell).alias("all"),
+                F.count("*").over(cell).alias("size"),
+                F.sum(F.shiftrightunsigned(F.xxhash64("node"), 34)).over(cell).alias("sum"),
             )
             .where("low < high")
-            .select(F.xxhash64("low", "high", "all").alias("members"), "node")
+            .select(F.xxhash64("low", "high", "size", "sum").alias("members"), "node")
             .distinct()
         )
         nodes = filled.select(F.col("set_a").alias("node"), "n_shingles", "bands").dropDuplicates(["node"])
@@ -303,7 +314,7 @@ def ngram_groups(documents: DataFrame, length: int = 5, threshold: int = 80) ->
             *alike, F.coalesce("component", "first_id").alias("group_id")
         )
         return work.keep(
-            described.drop("groups", "bands")
+            described.drop("bands")
             .join(joined, alike, "left")
             .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("group_id", "doc_id")).alias("component_id"))
         )
