@@ -441,7 +441,8 @@ def _run_stream(spark: SparkSession, folder: str) -> S.StreamingReports:
     stream = (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", 1)
-        .parquet(T.table_path(folder, "note_exports"))
+        # As a pattern, the path may be a file as well as a folder of part files.
+        .parquet(T.table_path(folder, "note_exports").removesuffix(".parquet") + "[.]parquet")
     )
     root = fresh_path(spark, "streaming-reports")
     query = S.start_upsert_stream(spark, stream, up, root, os.path.join(root, "checkpoint"))
