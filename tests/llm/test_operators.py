@@ -94,6 +94,32 @@ def test_similar_lines(spark):
     assert got == {0: (4, []), 1: (2, [0, 1]), 2: (1, []), 3: (0, []), 4: (1, [])}
 
 
+def test_similar_lines_equal_brute_force(spark):
+    rng = random.Random(8)
+    seen = [_words(i, rng.choice([3, 5, 12, 40])) for i in range(12)]
+    texts = []
+    for _ in range(60):  # families of edited lines, some of them chains of small edits
+        lines = []
+        for _ in range(3):
+            line = list(rng.choice(seen))
+            for _ in range(rng.randrange(5)):
+                line[rng.randrange(len(line))] = f"w{rng.randrange(5_000)}"
+            seen.append(line)
+            lines.append(" ".join(line))
+        texts.append("\n".join([*lines, ""]))
+    docs = spark.createDataFrame([*enumerate(texts), (None, texts[0])], "doc_id long, text string").repartition(4)
+    earlier, expected = [], {None: []}
+    for i, text in enumerate(texts):
+        expected[i] = []
+        for k, line in enumerate(text.split("\n")):
+            words = set(WORD.findall(line))
+            if words and any(100 * len(words & e) >= 80 * len(words | e) for e in earlier):
+                expected[i].append(k)
+            earlier.append(words)
+    assert {r["doc_id"]: r["removed"] for r in similar_lines.similar_lines(docs).collect()} == expected
+    assert sum(map(len, expected.values())) > 20
+
+
 def test_source_mix_meets_targets(documents):
     rows = mixing.words_taken(documents).collect()
     assert len(rows) == len(_texts())
