@@ -10,9 +10,9 @@ the first date; block 0 is the newest. Blocks tile [first, last] exactly.
 
 The extents are a grouped min/max (partial aggregation before the shuffle, so
 a person holding a large share of all rows costs no more than any other).
-Episodes meet their block through an equi-join on the person key with a range
-condition; adaptive execution broadcasts the block table when it is small and
-splits skewed person partitions when it is not.
+Episodes meet their block through an equi-join on the person key and a slice of
+the person's episodes, with a range condition; adaptive execution broadcasts the
+block table when it is small.
 """
 
 from __future__ import annotations
@@ -24,6 +24,9 @@ from pyspark.sql import functions as F
 
 from nocturne.functions.columns import ts_at_midnight
 
+#: Slices over which one person's episodes are spread when they meet their blocks.
+PERSON_SLICES = 16
+
 
 def person_extents(episodes: DataFrame, keys: Sequence[str]) -> DataFrame:
     d = F.to_date("start_dt")
@@ -72,9 +75,14 @@ def assign_blocks(episodes: DataFrame, blocks: DataFrame, keys: Sequence[str],
 
     As written, a block ends at midnight beginning its last day, so later
     starts that day belong to no block (this usually drops each person's
-    newest night). The corrected rule compares dates, so no night is lost."""
-    b = blocks.select(*[F.col(k).alias(f"_b_{k}") for k in keys], "block_index", "block_start", "block_end")
+    newest night). The corrected rule compares dates, so no night is lost.
+
+    A person's few blocks are repeated per slice, and each episode joins one
+    slice, so that a person with very many episodes is joined by many tasks."""
+    slices = F.explode(F.sequence(F.lit(0), F.lit(PERSON_SLICES - 1))).alias("_b_slice")
+    b = blocks.select(*[F.col(k).alias(f"_b_{k}") for k in keys], "block_index", "block_start", "block_end", slices)
     cond = [F.col(k) == F.col(f"_b_{k}") for k in keys]
+    cond.append(F.pmod(F.xxhash64("start_dt"), F.lit(PERSON_SLICES)).cast("int") == F.col("_b_slice"))
     if corrected:
         d = F.to_date("start_dt")
         cond.append(d.between(F.col("block_start"), F.col("block_end")))
@@ -82,4 +90,4 @@ def assign_blocks(episodes: DataFrame, blocks: DataFrame, keys: Sequence[str],
         cond.append(F.col("start_dt") >= ts_at_midnight(F.col("block_start")))
         cond.append(F.col("start_dt") <= ts_at_midnight(F.col("block_end")))
     joined = episodes.join(b, on=cond, how="inner")
-    return joined.drop(*[f"_b_{k}" for k in keys])
+    return joined.drop(*[f"_b_{k}" for k in keys], "_b_slice")

@@ -367,28 +367,33 @@ def upload_sleep_reports(spark: SparkSession, folder: str) -> DataFrame:
     return O.upload_sleep_reports(spark, *_inputs(spark, folder), fresh_path(spark, "sleep-reports"))
 
 
-def _written_reports(spark: SparkSession, folder: str) -> dict[str, str]:
+def _written_reports(spark: SparkSession, folder: str) -> str:
+    """Folder of a new job with the reports of every person."""
     job_dir = fresh_path(spark, "person-reports")
     episodes_path = os.path.join(job_dir, "episodes")
     O.write_episodes(valid_episodes(spark, folder), episodes_path)
-    return O.write_person_reports(spark.read.parquet(episodes_path), job_dir)
+    episodes = spark.read.parquet(episodes_path)
+    O.write_failures(T.uploads(spark, folder), episodes, os.path.join(job_dir, "failures"))
+    O.write_person_reports(episodes, job_dir)
+    return job_dir
 
 
 def write_person_reports(spark: SparkSession, folder: str) -> DataFrame:
-    return O.read_series(spark, _written_reports(spark, folder)["series"])
+    return O.read_series(spark, os.path.join(_written_reports(spark, folder), "series"))
 
 
 def fetch_person_report(spark: SparkSession, folder: str, upload_id: int | None = None,
-                        name: str | None = None) -> DataFrame:
-    """Read back one person's written report. Without a person given, the
-    person with the most report blocks (then lowest upload id and name) is
-    fetched."""
-    paths = _written_reports(spark, folder)
+                        name: str | None = None, job_dir: str | None = None) -> DataFrame:
+    """Read back one person's written report from the finished job in
+    ``job_dir``; without one, the reports are written first. Without a person
+    given, the person with the most report blocks (then lowest upload id and
+    name) is fetched."""
+    job_dir = job_dir or _written_reports(spark, folder)
     if upload_id is None or name is None:
-        manifest = spark.read.parquet(paths["manifest"])
+        manifest = O.read_manifest(spark, os.path.join(job_dir, "manifest"))
         top = manifest.orderBy(F.col("n_blocks").desc(), "upload_id", "Name").select("upload_id", "Name").first()
-        upload_id, name = top["upload_id"], top["Name"]
-    return O.fetch_person_report(spark, paths["report"], upload_id, name)
+        upload_id, name = (top["upload_id"], top["Name"]) if top else (None, None)
+    return O.fetch_person_report(spark, job_dir, upload_id, name)
 
 
 def export_parsed_episodes(spark: SparkSession, folder: str) -> DataFrame:

@@ -77,30 +77,31 @@ def _split_files(files: DataFrame, id_col: str) -> DataFrame:
     )
     return staged.select(
         id_col, "file_name", "uploaded_at",
-        _header_names(_cells(F.get(F.col("_records"), 0))).alias("header"),
+        _cells(F.get(F.col("_records"), 0)).alias("written_header"),
         F.slice("_records", 2, F.greatest(F.size("_records") - 1, F.lit(0))).alias("_data"),
-    )
+    ).withColumn("header", _header_names(F.col("written_header")))
 
 
 def csv_records(files: DataFrame, id_col: str = "file_id") -> DataFrame:
     """One row per data record of every ``.csv`` file:
-    id, file_name, uploaded_at, header (array), record_no (from 1), cells
-    (array, missing-value tokens as NULL)."""
+    id, file_name, uploaded_at, header (array of distinct names),
+    written_header (as in the file), record_no (from 1), cells (array,
+    missing-value tokens as NULL)."""
     exploded = _split_files(files, id_col).select(
-        id_col, "file_name", "uploaded_at", "header", F.posexplode("_data").alias("_pos", "_record")
+        id_col, "file_name", "uploaded_at", "header", "written_header", F.posexplode("_data").alias("_pos", "_record")
     )
     return exploded.select(
-        id_col, "file_name", "uploaded_at", "header",
+        id_col, "file_name", "uploaded_at", "header", "written_header",
         (F.col("_pos") + 1).cast("long").alias("record_no"),
         F.transform(_cells(F.col("_record")), _missing_as_null).alias("cells"),
     )
 
 
 def read_csv_uploads(files: DataFrame) -> DataFrame:
-    """One row per data record and header field: file_id, record_no, field,
-    value (NULL when missing; a short record gives NULL for absent fields)."""
+    """One row per data record and header field: file_id, record_no, field (the
+    name as written, so it may be empty or repeated), value (NULL when missing; a short record gives NULL for absent fields)."""
     recs = csv_records(files)
-    out = recs.select("file_id", "record_no", "cells", F.posexplode("header").alias("_i", "field"))
+    out = recs.select("file_id", "record_no", "cells", F.posexplode("written_header").alias("_i", "field"))
     return out.select("file_id", "record_no", "field", F.get(F.col("cells"), F.col("_i")).alias("value"))
 
 

@@ -5,7 +5,11 @@ import shutil
 
 from pyspark.sql import functions as F
 
+from nocturne.functions.casefold import fold_key
+from nocturne.operators import blocks
 from nocturne.plans import jobs
+from nocturne.plans import outputs
+from nocturne.sources.csv_bodies import read_csv_uploads
 
 
 def test_corrected_repair_keeps_starts(spark, data_dir):
@@ -43,3 +47,55 @@ def test_parse_stats_cover_uploads_without_notes(spark, data_dir, tmp_path):
 def test_quarantine_gives_the_listed_reasons_only(spark, data_dir):
     reasons = jobs.rejected_rows_quarantine(spark, os.path.join(data_dir, "odd")).select("reason").distinct()
     assert {r[0] for r in reasons.collect()} <= {"bad_suffix", "unknown_layout", "no_start", "no_duration"}
+
+
+def test_every_person_has_an_output_and_fetching_only_reads(spark, data_dir, tmp_path):
+    folder, job_dir = os.path.join(data_dir, "sf0.001"), str(tmp_path / "job")
+    episodes = spark.createDataFrame(jobs.valid_episodes(spark, folder).collect(), jobs.valid_episodes(spark, folder).schema)
+    outputs.write_person_reports(episodes, job_dir)
+    people = outputs.read_manifest(spark, os.path.join(job_dir, "manifest")).collect()
+    assert any(p["n_blocks"] == 0 for p in people)
+    for p in people:
+        for output in ("report", "series"):
+            assert os.path.isdir(os.path.join(job_dir, output, f"upload_id={p['upload_id']}", f"slug={p['slug']}"))
+    for p in sorted(people, key=lambda p: p["n_blocks"])[:: len(people) - 1]:
+        # The folder of tables does not exist, so nothing can be computed from it.
+        got = jobs.fetch_person_report(spark, "/nowhere", p["upload_id"], p["Name"], job_dir)
+        assert [r["rank"] for r in got.orderBy("rank").collect()] == list(range(1, p["n_blocks"] + 1))
+    assert jobs.fetch_person_report(spark, "/nowhere", -1, "Nobody", job_dir).isEmpty()
+
+
+def test_uploads_without_episodes_are_recorded(spark, tmp_path):
+    uploads = spark.createDataFrame([(1,), (2,)], "upload_id long")
+    outputs.write_failures(uploads, uploads.where("upload_id = 1"), str(tmp_path / "failures"))
+    assert [tuple(r) for r in spark.read.parquet(str(tmp_path / "failures")).collect()] == [(2, "no valid episode")]
+
+
+def test_sort_keys_are_full_case_folds(spark):
+    letters = [chr(i) for i in range(0x20, 0x2000) if chr(i).isalpha() and not 0x13A0 <= i < 0x1400]
+    names = [f"a{c}b" for c in letters] + ["ΟΔΟΣ", "οδος", "Straße", "STRASSE"]
+    keys = spark.createDataFrame([(n,) for n in names], "name string").select("name", fold_key(F.col("name")).alias("k"))
+    assert [(r["name"], r["k"]) for r in keys.collect() if r["k"] != r["name"].casefold()] == []
+
+
+def test_one_person_is_joined_by_many_tasks(spark):
+    episodes = spark.range(2_000).selectExpr(
+        "1L as upload_id", "'Ada' as Name", "timestamp_ntz'2025-01-01 22:00:00' + make_dt_interval(cast(id % 150 as int)) as start_dt"
+    )
+    people = blocks.person_blocks(episodes, ["upload_id", "Name"])
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    small = "spark.sql.adaptive.coalescePartitions.enabled"
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        spark.conf.set(small, "false")
+        joined = blocks.assign_blocks(episodes, people, ["upload_id", "Name"], corrected=True)
+        tasks = joined.groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+        spark.conf.set(small, "true")
+    assert sum(r["count"] for r in tasks) == 2_000 and len(tasks) > 2
+
+
+def test_csv_fields_keep_their_written_names(spark):
+    files = spark.createDataFrame([(1, "a.csv", None, "x,,x\n1,2,3\n")], "file_id long, file_name string, uploaded_at timestamp_ntz, body string")
+    assert [(r["field"], r["value"]) for r in read_csv_uploads(files).collect()] == [("x", "1"), ("", "2"), ("x", "3")]
