@@ -5,9 +5,9 @@ seeds are joined to the items by them, and a Smith-Waterman alignment of the
 words scores each pair, so that copies with changed, added or missing words are
 found as well.
 
-Of the seeds that stand next to each other only the rarest in the corpus is
-used, so common phrases seldom nominate a passage, while every copied run of
-``SEED_WORDS + NEARBY - 1`` words still holds a seed. Items that are shorter than
+Every seed of an item nominates the passages that hold it, so a copy is found
+from a single unchanged run of ``SEED_WORDS`` words. Pairs that share too few
+words for the least score are dropped unaligned. Items that are shorter than
 a seed cannot be told from chance and match nothing; null and empty texts match
 nothing. Repeated items or documents give a row for each distinct pair of ids.
 """
@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nocturne.llm.seed_filter import build_filter, passing
@@ -26,7 +26,6 @@ from nocturne.llm.words import phrase_hashes, word_slices
 from nocturne.session import WorkTables
 
 SEED_WORDS = 3
-NEARBY = 3
 #: Alignment: points for an equal word, a changed word, and a word on one side only.
 EQUAL, CHANGED, GAP = 2, -1, -1
 #: Share of an item's best possible alignment that counts as a copy.
@@ -96,6 +95,9 @@ def _score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for i in range(batch.num_rows):
             doc, start, passage, item_id, item = (batch.column(k)[i] for k in range(5))
             passage, item = passage.values.to_numpy(), item.values.to_numpy()
+            # Every point of a score comes from an item word that the passage holds.
+            if np.isin(item, passage).sum() < MIN_SCORE * len(item):
+                continue
             best, end = align(item, passage)
             if best >= MIN_SCORE * EQUAL * len(item):
                 _, length = align(item[::-1], passage[:end][::-1])
@@ -122,7 +124,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, work: WorkTables) ->
         .withColumn("item", F.xxhash64("item_id", "item_words"))
         .dropDuplicates(["item"])
     )
-    seeds = work.table(items.select("item", F.posexplode("seeds").alias("at", "seed")))
+    seeds = work.table(items.select("item", F.explode(F.array_distinct("seeds")).alias("seed")))
     reach = items.agg(F.coalesce(F.max(F.array_size("item_words")), F.lit(0))).first()[0]
     seed_filter = documents.sparkSession.sparkContext.broadcast(build_filter(seeds))
     passages = work.table(
@@ -132,11 +134,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, work: WorkTables) ->
         .withColumn("passage", F.xxhash64("doc_id", "from_word", "words"))
     )
     held = passages.select("passage", F.explode("seeds").alias("seed"))
-    counts = held.groupBy("seed").agg(F.count("*").alias("n"))
-    near = Window.partitionBy("item").orderBy("at").rowsBetween(0, NEARBY - 1)
-    rank = F.struct(F.coalesce("n", F.lit(0)).alias("n"), F.col("seed"))
-    rare = seeds.join(counts, "seed", "left").select("item", F.min(rank).over(near)["seed"].alias("seed")).distinct()
-    pairs = held.join(rare, "seed").select("passage", "item").distinct()
+    pairs = held.join(seeds, "seed").select("passage", "item").distinct()
     scored = (
         pairs.join(passages.dropDuplicates(["passage"]).drop("seeds"), "passage")
         .join(items.drop("seeds"), "item")

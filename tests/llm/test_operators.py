@@ -202,6 +202,18 @@ def test_edited_benchmark_copies_are_found(spark):
     assert 0.7 < got[1, 7]["score"] < 1
 
 
+@pytest.mark.parametrize("every", [4, 5])
+def test_copies_with_short_unchanged_runs_are_found(spark, every):
+    item = _words(52, 20)
+    edited = [f"changed{i}" if i % every == every - 1 else w for i, w in enumerate(item)]
+    # The whole copies hold the seeds that the edited one lost.
+    texts = [_words(64, 40) + edited + _words(65, 40), item, item + _words(66, 9)]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    for kept in (docs, docs.where("doc_id = 0")):
+        found = decontamination.benchmark_leaks(kept, spark.createDataFrame([(1, " ".join(item))], "item_id long, text string"))
+        assert {r["doc_id"] for r in found.collect()} == {r["doc_id"] for r in kept.collect()}
+
+
 def test_secrets(spark):
     key = "AKIA" + "Q7RT" * 4  # none of these keys is real
     texts = [
