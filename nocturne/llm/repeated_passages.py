@@ -7,7 +7,8 @@ the same one.
 1. Every window is known by its rarest-ranked short phrase, its anchor. Anchors are
    counted over the corpus; those that recur fill a filter of fixed size.
 2. Stretches of text around recurring anchors are sharded by anchor, equal ones
-   merged under their first place. In each shard the windows that different
+   merged under their first place. Stretches around crowded
+   anchors are sharded further, by whole windows. In each shard the windows that different
    stretches share are compiled into an automaton, which is run over the stretches
    in order: the first place of a window owns it.
 3. All documents are read again, and lose the words of recurring windows that
@@ -36,8 +37,10 @@ from nocturne.session import WorkTables
 WINDOW = 20
 #: Words of an anchor. WINDOW - ANCHOR + 1 must be a power of two.
 ANCHOR = 5
-#: Stretches that one automaton serves, unless a single anchor has more.
+#: Stretches that one automaton serves, up to those of its last anchor.
 AUTOMATON_STRETCHES = 20_000
+#: Anchors with more stretches than this are crowded.
+CROWDED = 1_000
 
 
 def _anchors(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -66,17 +69,28 @@ def _list_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield pa.RecordBatch.from_pydict({"seed": _anchors(words)[0].view(np.int64)})
 
 
-def _stretches(recurring):
-    """Text around recurring anchors as 32-bit word codes, with its place."""
+def _stretches(recurring, crowded):
+    """Text around recurring anchors as 32-bit word codes, with its place.
+
+    ``seed`` is the anchor. Around ``crowded`` anchors every window is a stretch of
+    its own and ``seed`` is the window's hash, so only equal windows share it.
+    """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = recurring.value
+        bits, many = recurring.value, crowded.value
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
             for lo, _, words in word_slices(batch.column(1)):
                 anchor, first, last = _anchors(words)
                 at = passing(bits, anchor)
                 anchor, first, last = anchor[at], first[at], last[at]
+                alone = np.zeros(len(anchor), bool)
+                alone[passing(many, anchor)] = True
+                if alone.any():
+                    size = (last - first + 1)[alone]
+                    windows = np.repeat(first[alone] - np.cumsum(size) + size, size) + np.arange(size.sum())
+                    anchor = np.concatenate([anchor[~alone], sliding_hashes(words, WINDOW)[windows]])
+                    first, last = np.concatenate([first[~alone], windows]), np.concatenate([last[~alone], windows])
                 row = np.searchsorted(words.first, first, "right") - 1
                 size = last - first + WINDOW
                 ends = np.cumsum(size)
@@ -188,22 +202,30 @@ def _remove(recurring):
     return remove
 
 
+def _sharded_stretches(texts: DataFrame, repeated: DataFrame, recurring) -> DataFrame:
+    """Distinct stretches under their first place: ``seed, doc_id, place, codes``."""
+    crowded = texts.sparkSession.sparkContext.broadcast(build_filter(repeated.where(F.col("n") > CROWDED)))
+    stretches = texts.where("doc_id is not null").mapInArrow(
+        _stretches(recurring, crowded), "seed long, doc_id long, place long, codes binary"
+    )
+    first = F.min(F.struct("doc_id", "place")).alias("first")
+    return stretches.groupBy("seed", "codes").agg(first).select("seed", "first.doc_id", "first.place", "codes")
+
+
+def _repeated_anchors(texts: DataFrame) -> DataFrame:
+    counted = texts.where("doc_id is not null").select("text").mapInArrow(_list_anchors, "seed long")
+    return counted.groupBy("seed").agg(F.count("*").alias("n")).where("n > 1")
+
+
 def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     """Per row: ``doc_id, n_words, n_removed, kept_sha256``, the checksum of the words that stay."""
     spark = documents.sparkSession
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     with WorkTables(spark, "passages") as work:
-        counted = texts.where("doc_id is not null").select("text").mapInArrow(_list_anchors, "seed long")
-        repeated = counted.groupBy("seed").agg(F.count("*").alias("n")).where("n > 1")
+        repeated = work.table(_repeated_anchors(texts))
         recurring = spark.sparkContext.broadcast(build_filter(repeated))
-        stretches = texts.where("doc_id is not null").mapInArrow(
-            _stretches(recurring), "seed long, doc_id long, place long, codes binary"
-        )
-        first = F.min(F.struct("doc_id", "place")).alias("first")
         owners = (
-            stretches.groupBy("seed", "codes")
-            .agg(first)
-            .select("seed", "first.doc_id", "first.place", "codes")
+            _sharded_stretches(texts, repeated, recurring)
             .repartition("seed")
             .sortWithinPartitions("seed")
             .mapInArrow(_find_owners, "doc_id long, window long")

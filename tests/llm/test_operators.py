@@ -86,6 +86,19 @@ def test_repeated_passages(documents):
     assert want[7] == (120, 120) and want[12][1] == 30
 
 
+def test_a_phrase_in_many_contexts_is_spread_over_shards(spark, documents, monkeypatch):
+    phrase = _words(4, 12)
+    texts = [" ".join(_words(2_000 + i, 25) + phrase + _words(3_000 + i, 25)) for i in range(60)]
+    common = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    repeated = repeated_passages._repeated_anchors(common)
+    assert repeated.agg(F.max("n")).first()[0] > 20
+    monkeypatch.setattr(repeated_passages, "CROWDED", 3)
+    recurring = spark.sparkContext.broadcast(repeated_passages.build_filter(repeated))
+    stretches = repeated_passages._sharded_stretches(common, repeated, recurring)
+    assert stretches.groupBy("seed").count().agg(F.max("count")).first()[0] <= 3
+    test_repeated_passages(documents)
+
+
 def test_similar_lines(spark):
     line = _words(5, 20)
     texts = [" ".join(line) + "\nshort\n\n", "short\n" + " ".join(reversed(line[1:])), " ".join(line[6:]), None, ""]
