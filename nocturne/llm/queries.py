@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nocturne.llm import decontamination, mixing, ngram_join, repeated_passages, secrets, sharding, similar_lines, top_products, toxicity
+from nocturne.session import WorkTables
 from nocturne.sources.tables import read_table
 
 
@@ -53,7 +54,9 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """Checksums of all documents without passages of 20 words that occur earlier."""
-    return repeated_passages.remove_repeated_passages(read_table(spark, folder, "documents"))
+    with WorkTables(spark, "passages") as work:
+        kept = repeated_passages.kept_passages(read_table(spark, folder, "documents"), work)
+        return work.keep(kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256")))
 
 
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:

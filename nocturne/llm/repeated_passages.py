@@ -12,7 +12,7 @@ the same one.
    stretches share are compiled into an automaton, which is run over the stretches
    in order: the first place of a window owns it.
 3. All documents are read again, and lose the words of recurring windows that
-   they do not own.
+   they do not own. What stays is returned as text, what goes as spans of words.
 
 Null and wordless texts have no words and lose none. Rows without a doc_id keep
 all words. Rows that share a doc_id count as one place.
@@ -20,7 +20,6 @@ all words. Rows that share a doc_id count as one place.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 from itertools import compress
 
@@ -37,6 +36,7 @@ from nocturne.session import WorkTables
 WINDOW = 20
 #: Words of an anchor. WINDOW - ANCHOR + 1 must be a power of two.
 ANCHOR = 5
+KEPT = "doc_id long, n_words long, n_removed long, removed array<struct<from_word: long, to_word: long>>, kept_text string"
 #: Stretches that one automaton serves, up to those of its last anchor.
 AUTOMATON_STRETCHES = 20_000
 #: Anchors with more stretches than this are crowded.
@@ -169,7 +169,8 @@ def _remove(recurring):
         for batch in batches:
             texts, owned = batch.column(1), batch.column(2)
             ids = batch.column(0).to_pylist()
-            total, gone, digests = [], [], []
+            total, gone, spans, left = [], [], [np.zeros((0, 2), np.int64)], []
+            cuts = [0]
             for lo, hi, words in word_slices(texts):
                 anchor, first, last = _anchors(words)
                 at = passing(bits, anchor)
@@ -190,13 +191,22 @@ def _remove(recurring):
                 for i in range(lo, hi):
                     keep = kept[words.first[i - lo] : words.first[i - lo + 1]]
                     text = (texts[i].as_py() or "").encode().split()
-                    left = text if keep.all() else compress(text, keep.tolist())
-                    digests.append(hashlib.sha256(b" ".join(left)).hexdigest())
+                    left.append(b" ".join(text if keep.all() else compress(text, keep.tolist())).decode())
                     total.append(len(keep))
                     gone.append(len(keep) - int(keep.sum()))
+                    spans.append(np.flatnonzero(np.diff(keep, prepend=True, append=True)).reshape(-1, 2))
+                    cuts.append(cuts[-1] + len(spans[-1]))
+            bounds = np.concatenate(spans)
+            removed = pa.StructArray.from_arrays([pa.array(bounds[:, 0]), pa.array(bounds[:, 1])], ["from_word", "to_word"])
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(total, pa.int64()), pa.array(gone, pa.int64()), pa.array(digests, pa.string())],
-                ["doc_id", "n_words", "n_removed", "kept_sha256"],
+                [
+                    batch.column(0),
+                    pa.array(total, pa.int64()),
+                    pa.array(gone, pa.int64()),
+                    pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), removed),
+                    pa.array(left, pa.string()),
+                ],
+                ["doc_id", "n_words", "n_removed", "removed", "kept_text"],
             )
 
     return remove
@@ -217,22 +227,28 @@ def _repeated_anchors(texts: DataFrame) -> DataFrame:
     return counted.groupBy("seed").agg(F.count("*").alias("n")).where("n > 1")
 
 
-def remove_repeated_passages(documents: DataFrame) -> DataFrame:
-    """Per row: ``doc_id, n_words, n_removed, kept_sha256``, the checksum of the words that stay."""
+def kept_passages(documents: DataFrame, work: WorkTables) -> DataFrame:
+    """Per row: ``doc_id, n_words, n_removed, removed, kept_text``.
+
+    ``removed`` lists the removed stretches by the numbers of their first word and
+    of the word after them. ``kept_text`` holds the other words, parted by single
+    spaces.
+    """
     spark = documents.sparkSession
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    with WorkTables(spark, "passages") as work:
-        repeated = work.table(_repeated_anchors(texts))
-        recurring = spark.sparkContext.broadcast(build_filter(repeated))
-        owners = (
-            _sharded_stretches(texts, repeated, recurring)
-            .repartition("seed")
-            .sortWithinPartitions("seed")
-            .mapInArrow(_find_owners, "doc_id long, window long")
-        )
-        owned = work.table(owners.groupBy("doc_id").agg(F.collect_list("window").alias("owned")))
-        return work.keep(
-            texts.join(owned, "doc_id", "left").mapInArrow(
-                _remove(recurring), "doc_id long, n_words long, n_removed long, kept_sha256 string"
-            )
-        )
+    repeated = work.table(_repeated_anchors(texts))
+    recurring = spark.sparkContext.broadcast(build_filter(repeated))
+    owners = (
+        _sharded_stretches(texts, repeated, recurring)
+        .repartition("seed")
+        .sortWithinPartitions("seed")
+        .mapInArrow(_find_owners, "doc_id long, window long")
+    )
+    owned = work.table(owners.groupBy("doc_id").agg(F.collect_list("window").alias("owned")))
+    return texts.join(owned, "doc_id", "left").mapInArrow(_remove(recurring), KEPT)
+
+
+def remove_repeated_passages(documents: DataFrame) -> DataFrame:
+    """Written result of :func:`kept_passages`."""
+    with WorkTables(documents.sparkSession, "passages") as work:
+        return work.keep(kept_passages(documents, work))

@@ -86,6 +86,14 @@ def test_repeated_passages(documents):
     assert want[7] == (120, 120) and want[12][1] == 30
 
 
+def test_kept_text_and_removed_spans_make_up_the_documents(documents):
+    for r in repeated_passages.remove_repeated_passages(documents).collect():
+        w = WORD.findall(_texts()[r["doc_id"]] or "")
+        gone = {i for span in r["removed"] for i in range(span["from_word"], span["to_word"])}
+        assert len(gone) == r["n_removed"]
+        assert r["kept_text"] == " ".join(x for i, x in enumerate(w) if i not in gone)
+
+
 def test_a_phrase_in_many_contexts_is_spread_over_shards(spark, documents, monkeypatch):
     phrase = _words(4, 12)
     texts = [" ".join(_words(2_000 + i, 25) + phrase + _words(3_000 + i, 25)) for i in range(60)]
