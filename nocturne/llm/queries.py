@@ -10,7 +10,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nocturne.llm import decontamination, mixing, ngram_join, repeated_passages, secrets, sharding, similar_lines, top_products, toxicity
+from nocturne.llm import (
+    decontamination,
+    exact_copies,
+    mixing,
+    ngram_join,
+    pivot_clusters,
+    repeated_passages,
+    secrets,
+    sharding,
+    similar_lines,
+    top_products,
+    toxicity,
+    whitening,
+)
 from nocturne.session import WorkTables
 from nocturne.sources.tables import read_table
 
@@ -62,3 +75,22 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Lines of every document that resemble an earlier line by at least 80 percent of their words."""
     return similar_lines.similar_lines(read_table(spark, folder, "documents"))
+
+
+def copied_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the newest (largest id) document of the same text, which stays."""
+    with WorkTables(spark, "copies") as work:
+        found = exact_copies.text_copies(read_table(spark, folder, "documents"), work, keep="largest")
+        return work.keep(found.withColumn("text_sha256", F.lower(F.hex("digest"))).drop("digest"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """All vectors in 16 clusters after three rounds, with a checksum of each centroid."""
+    found = pivot_clusters.cluster_vectors(read_table(spark, folder, "embeddings"), clusters=16, rounds=3)
+    checksum = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)
+    return found.withColumn("centroid_sha256", checksum).drop("centroid")
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The four leading whitened components of every vector."""
+    return whitening.whiten(read_table(spark, folder, "embeddings"), components=4)
