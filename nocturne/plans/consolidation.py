@@ -5,25 +5,23 @@ Its latest version is the row with the greatest ``revised_at`` (missing counts
 as oldest), then the greatest upload time, then the greatest upload id. Each
 version is parsed with its own upload's date parameters.
 
-Picking the latest version is a grouped ``max_by`` on a compact version key,
-so partial aggregation keeps at most one candidate per note per partition
-before the shuffle. The same merge, applied to a stored table plus newly
-arrived rows, is commutative and idempotent: applying an upload twice, or
-applying uploads out of order, converges to the same table. That property is
-what makes the incremental and streaming jobs restartable.
+Every row is parsed first, so that only compact rows and no note text are shuffled.
+Picking the latest version is then a grouped ``max_by`` on the version key, with
+partial aggregation before the shuffle. It gives the same result in any order and
+however often a row is applied. The maintained tables build on that: an upload only
+adds its own versions, and readers pick the latest ones.
 """
 
 from __future__ import annotations
 
-import os
-import uuid
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.errors import AnalysisException
 
 from nocturne.plans import uploads as U
+from nocturne.plans.steps import StepTables
 
 NOTE_COLUMNS = ("note_id", "upload_id", "resident_name", "progress_note", "note_type", "written_at", "revised_at")
 EPISODE_OUT = (
@@ -69,8 +67,7 @@ def latest_note_versions(uploads: DataFrame, notes: DataFrame) -> DataFrame:
 
 def consolidated_episodes(uploads: DataFrame, notes: DataFrame) -> DataFrame:
     """One current episode per note whose latest version yields one."""
-    latest = latest_note_versions(uploads, notes).select(*NOTE_COLUMNS)
-    return U.raw_episodes(uploads, latest)
+    return current_episodes(note_candidates(notes, U.runs_with_layout(uploads, "raw")))
 
 
 def consolidated_block_report(uploads: DataFrame, notes: DataFrame) -> DataFrame:
@@ -132,65 +129,43 @@ def current_episodes(state: DataFrame) -> DataFrame:
 
 
 class EpisodeStore:
-    """A maintained episodes table keyed by note_id, stored as numbered
-    versions under ``root`` with a commit log of applied uploads.
+    """A maintained episodes table keyed by note_id, under ``root``.
 
-    A version is written first and committed by a small log entry after, so
-    a stop between the two leaves the previous version current; the next run
-    writes a new version folder and never touches the abandoned one.
-    """
+    Applying an upload writes only the episodes of its own notes; the current
+    episode of a note is the latest version among all applied ones."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root
-        self.log_path = os.path.join(root, "log")
-
-    def _log(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self.log_path)
-        except AnalysisException:
-            return None
-
-    def applied_uploads(self) -> set[int]:
-        log = self._log()
-        if log is None:
-            return set()
-        return {r["upload_id"] for r in log.select("upload_id").distinct().collect()}
-
-    def current_version(self) -> int:
-        log = self._log()
-        if log is None:
-            return 0
-        v = log.agg(F.max("version")).first()[0]
-        return int(v or 0)
-
-    def state(self) -> DataFrame:
-        v = self.current_version()
-        if v == 0:
-            return self.spark.createDataFrame([], STATE_SCHEMA)
-        return self.state_of_version(v)
-
-    def apply(self, candidates: DataFrame, upload_ids: list[int], label: str) -> int:
-        """Merge candidate rows into the current state and commit them as the
-        next version, recording ``upload_ids`` as applied."""
-        v = self.current_version() + 1
-        merged = merge_state(self.state().unionByName(candidates.select(*STATE_SCHEMA.fieldNames())))
-        target = os.path.join(self.root, f"v{v}-{label}-{uuid.uuid4().hex[:8]}")
-        merged.write.mode("errorifexists").parquet(target)
-        entry = self.spark.createDataFrame(
-            [(int(u), v, os.path.basename(target)) for u in upload_ids],
-            "upload_id long, version int, folder string",
-        )
-        entry.coalesce(1).write.mode("append").parquet(self.log_path)
-        return v
-
-    def state_of_version(self, v: int) -> DataFrame:
-        log = self._log()
-        folder = log.where(F.col("version") == v).select("folder").first()[0]
-        return self.spark.read.schema(STATE_SCHEMA).parquet(os.path.join(self.root, folder))
+        self.steps = StepTables(spark, root)
+
+    def applied_uploads(self) -> DataFrame:
+        return self.steps.done().select(F.col("key").alias("upload_id")).distinct()
+
+    def versions(self) -> DataFrame:
+        return self.steps.read("versions", STATE_SCHEMA)
+
+    def apply(self, candidates: DataFrame, applied: DataFrame) -> None:
+        """Add candidate rows and record the uploads in ``applied`` (one column, their ids)."""
+        step = self.steps.begin()
+        self.steps.write("versions", step, candidates)
+        self.steps.finish(step, applied)
 
     def current(self) -> DataFrame:
-        return current_episodes(self.state())
+        return current_episodes(merge_state(self.versions()))
+
+
+def episodes_of(people: DataFrame, versions: DataFrame) -> DataFrame:
+    """Current episodes of some people (column ``Name``).
+
+    Only notes that ever bore one of the names are merged."""
+    notes = versions.join(people, "Name", "left_semi").select("note_id").distinct()
+    merged = merge_state(versions.join(notes, "note_id", "left_semi"))
+    return current_episodes(merged).join(people, "Name", "left_semi")
+
+
+def people_of(arrived: DataFrame, versions: DataFrame) -> DataFrame:
+    """Distinct names of arrived notes and of their earlier ``versions``."""
+    earlier = versions.join(arrived.select("note_id").distinct(), "note_id", "left_semi")
+    return arrived.select("Name").unionByName(earlier.select("Name")).distinct()
 
 
 def incremental_episode_merge(spark: SparkSession, uploads: DataFrame, notes: DataFrame, store: EpisodeStore,
@@ -200,17 +175,12 @@ def incremental_episode_merge(spark: SparkSession, uploads: DataFrame, notes: Da
     already applied. Stopping after ``max_batches`` steps and calling again
     resumes at the first unapplied upload. Returns the maintained table."""
     runs = U.runs_with_layout(uploads, "raw")
-    order = runs.select("upload_id", "uploaded_at").orderBy("uploaded_at", "upload_id").collect()
-    applied = store.applied_uploads()
-    pending = [r["upload_id"] for r in order if r["upload_id"] not in applied]
+    pending = runs.join(store.applied_uploads(), "upload_id", "left_anti").orderBy("uploaded_at", "upload_id")
+    ids = (r["upload_id"] for r in pending.select("upload_id").toLocalIterator())
     done = 0
-    for i in range(0, len(pending), batch_size):
-        if max_batches is not None and done >= max_batches:
-            break
-        batch = pending[i:i + batch_size]
-        arriving = notes.where(F.col("upload_id").isin(batch))
-        cands = note_candidates(arriving, runs.where(F.col("upload_id").isin(batch)))
-        store.apply(cands, batch, f"upload-{batch[0]}")
+    while (max_batches is None or done < max_batches) and (batch := list(islice(ids, batch_size))):
+        own = F.col("upload_id").isin(batch)
+        store.apply(note_candidates(notes.where(own), runs.where(own)), runs.where(own).select("upload_id"))
         done += 1
     return store.current()
 
@@ -264,34 +234,24 @@ def note_versions_view(state: DataFrame) -> DataFrame:
     )
 
 
-class NoteVersionStore(EpisodeStore):
-    """The latest version of every note, maintained upload by upload with the
-    same versioned folders and commit log as :class:`EpisodeStore`. Applying
-    an upload that the log already holds is skipped, so a rerun leaves the
-    table unchanged."""
+class NoteVersionStore:
+    """The latest version of every note, kept like the episodes of
+    :class:`EpisodeStore`. Uploads that were merged before are skipped, so a
+    rerun leaves the table unchanged."""
 
-    def state(self) -> DataFrame:
-        v = self.current_version()
-        if v == 0:
-            return self.spark.createDataFrame([], NOTES_STATE_SCHEMA)
-        log = self._log()
-        folder = log.where(F.col("version") == v).select("folder").first()[0]
-        return self.spark.read.schema(NOTES_STATE_SCHEMA).parquet(os.path.join(self.root, folder))
+    def __init__(self, spark: SparkSession, root: str):
+        self.steps = StepTables(spark, root)
 
-    def merge_uploads(self, uploads: DataFrame, notes: DataFrame, upload_ids: list[int]) -> None:
-        todo = [u for u in upload_ids if u not in self.applied_uploads()]
-        if not todo:
+    def merge_uploads(self, uploads: DataFrame, notes: DataFrame) -> None:
+        """Merge the notes of all accepted raw uploads that are not merged yet, in one step."""
+        merged = self.steps.done().select(F.col("key").alias("upload_id"))
+        todo = U.runs_with_layout(uploads, "raw").select("upload_id").join(merged, "upload_id", "left_anti")
+        if todo.isEmpty():
             return
-        rows = raw_note_rows(uploads.where(F.col("upload_id").isin(todo)), notes.where(F.col("upload_id").isin(todo)))
-        merged = merge_note_versions(
-            self.state().unionByName(note_version_partials(rows).select(*NOTES_STATE_SCHEMA.fieldNames()))
-        )
-        v = self.current_version() + 1
-        target = os.path.join(self.root, f"v{v}-notes-{uuid.uuid4().hex[:8]}")
-        merged.write.mode("errorifexists").parquet(target)
-        self.spark.createDataFrame(
-            [(int(u), v, os.path.basename(target)) for u in todo], "upload_id long, version int, folder string"
-        ).coalesce(1).write.mode("append").parquet(self.log_path)
+        rows = raw_note_rows(uploads, notes).join(todo, "upload_id", "left_semi")
+        step = self.steps.begin()
+        self.steps.write("versions", step, note_version_partials(rows))
+        self.steps.finish(step, todo)
 
     def current(self) -> DataFrame:
-        return note_versions_view(self.state())
+        return note_versions_view(merge_note_versions(self.steps.read("versions", NOTES_STATE_SCHEMA)))

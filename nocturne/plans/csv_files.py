@@ -13,34 +13,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nocturne.plans import uploads as U
-from nocturne.sources.csv_bodies import cell, csv_records, file_runs
+from nocturne.session import materialize
+from nocturne.sources.csv_bodies import cell, csv_records, split_files
+from nocturne.sources.layout import layout_columns
 
 FILE_PERSON = ("file_id", "Name")
 
 
-def csv_file_episodes(files: DataFrame) -> DataFrame:
-    """One row per record that yields a valid episode, with its layout."""
-    runs = file_runs(files)
-    recs = csv_records(files)
-    notes = recs.select(
+def split_file_episodes(split: DataFrame) -> DataFrame:
+    """Episodes of files that :func:`split_files` has split, one row per record
+    that yields one. ``split`` is read for each layout, so it should be a written table."""
+    layout = layout_columns(F.col("file_name"), F.col("header"))[0]
+    split = split.withColumn("_layout", layout)
+    notes = csv_records(split.where("_layout = 'raw'")).select(
         F.col("file_id").alias("upload_id"),
         F.col("record_no").alias("note_id"),
         cell("Name").alias("resident_name"),
         cell("Details").alias("progress_note"),
     )
-    rows = recs.select(
+    values = ("start_dt", "end_dt", "duration_hr", "interruptions", "intr_start_mean_min", "intr_end_mean_min")
+    rows = csv_records(split.where("_layout = 'parsed'")).select(
         F.col("file_id").alias("upload_id"),
         F.col("record_no").alias("line_no"),
         cell("Name").alias("name"),
-        cell("start_dt").alias("start_dt"),
-        cell("end_dt").alias("end_dt"),
-        cell("duration_hr").alias("duration_hr"),
-        cell("interruptions").alias("interruptions"),
-        cell("intr_start_mean_min").alias("intr_start_mean_min"),
-        cell("intr_end_mean_min").alias("intr_end_mean_min"),
+        *[cell(c).alias(c) for c in values],
         F.lit(None).cast("string").alias("unit"),
         F.lit(None).cast("string").alias("details"),
     )
+    runs = split.select(F.col("file_id").alias("upload_id"), "file_name", "uploaded_at", "header")
     eps = U.valid_episodes(runs, notes, rows)
     return eps.select(
         F.col("upload_id").alias("file_id"),
@@ -50,5 +50,18 @@ def csv_file_episodes(files: DataFrame) -> DataFrame:
     )
 
 
+def csv_file_episodes(files: DataFrame) -> DataFrame:
+    """One row per record that yields a valid episode, with its layout. Every
+    file is split once; its records are written to the work folder."""
+    return split_file_episodes(materialize(files.sparkSession, split_files(files), "csv-records"))
+
+
 def csv_file_block_report(files: DataFrame) -> DataFrame:
-    return U.block_report(csv_file_episodes(files), keys=FILE_PERSON)
+    """The block report of each file. Episodes are written once, as the report reads them twice."""
+    episodes = materialize(files.sparkSession, csv_file_episodes(files), "csv-episodes")
+    return U.block_report(episodes, keys=FILE_PERSON)
+
+
+def csv_folder_block_report(files: DataFrame) -> DataFrame:
+    """The block report of files read from a folder, by their names in it (``source_file``)."""
+    return csv_file_block_report(files).withColumnRenamed("file_id", "source_file")

@@ -351,12 +351,17 @@ def read_csv_uploads(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def csv_file_episodes(spark: SparkSession, folder: str) -> DataFrame:
-    return CF.csv_file_episodes(T.csv_files(spark, folder))
+    """Episodes of uploaded CSV files, written to the work folder and read back."""
+    return materialize(spark, CF.csv_file_episodes(T.csv_files(spark, folder)), "csv-file-episodes")
 
 
 def csv_file_block_report(spark: SparkSession, folder: str) -> DataFrame:
-    eps = materialize(spark, CF.csv_file_episodes(T.csv_files(spark, folder)), "csv-episodes")
-    return U.block_report(eps, keys=CF.FILE_PERSON)
+    return CF.csv_file_block_report(T.csv_files(spark, folder))
+
+
+def csv_folder_block_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Block report of the CSV files lying in ``folder``, each with its modification time as upload date."""
+    return CF.csv_folder_block_report(csv_bodies.read_csv_files(spark, folder))
 
 
 # ----------------------------------------------------------------------------
@@ -415,8 +420,7 @@ def latest_note_versions(spark: SparkSession, folder: str, store_root: str | Non
     unchanged."""
     up, notes, _ = _inputs(spark, folder)
     store = C.NoteVersionStore(spark, store_root or fresh_path(spark, "note-versions"))
-    raw = [r["upload_id"] for r in U.runs_with_layout(up, "raw").select("upload_id").collect()]
-    store.merge_uploads(up, notes, raw)
+    store.merge_uploads(up, notes)
     return store.current()
 
 

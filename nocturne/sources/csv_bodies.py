@@ -65,33 +65,32 @@ def _header_names(cells: Column) -> Column:
     )
 
 
-def _split_files(files: DataFrame, id_col: str) -> DataFrame:
-    """Per ``.csv`` file: its header names and its data records (as text)."""
-    body = F.regexp_replace(F.col("body"), "^\ufeff", "")
+def split_files(files: DataFrame) -> DataFrame:
+    """One row per file: file_id, file_name, uploaded_at, header (distinct names),
+    written_header (as in the file) and records (its data records, as text).
+
+    Files without the ``.csv`` suffix have no header and no records. This is the
+    only step that reads whole bodies; jobs that need it twice write it once."""
+    named = F.when(F.lower("file_name").endswith(".csv"), F.regexp_replace("body", "^\ufeff", "")).otherwise(F.lit(""))
     records = F.filter(
-        F.transform(F.regexp_extract_all(body, F.lit(RECORD), 1), lambda r: F.regexp_replace(r, "\r\\z", "")),
+        F.transform(F.regexp_extract_all(named, F.lit(RECORD), 1), lambda r: F.regexp_replace(r, "\r\\z", "")),
         lambda r: r != "",
     )
-    staged = spread(files.where(F.lower(F.col("file_name")).endswith(".csv"))).select(
-        id_col, "file_name", "uploaded_at", records.alias("_records")
-    )
+    staged = spread(files).select("file_id", "file_name", "uploaded_at", records.alias("_records"))
+    no_names = F.array().cast("array<string>")
     return staged.select(
-        id_col, "file_name", "uploaded_at",
-        _cells(F.get(F.col("_records"), 0)).alias("written_header"),
-        F.slice("_records", 2, F.greatest(F.size("_records") - 1, F.lit(0))).alias("_data"),
+        "file_id", "file_name", "uploaded_at",
+        F.coalesce(_cells(F.get(F.col("_records"), 0)), no_names).alias("written_header"),
+        F.slice("_records", 2, F.greatest(F.size("_records") - 1, F.lit(0))).alias("records"),
     ).withColumn("header", _header_names(F.col("written_header")))
 
 
-def csv_records(files: DataFrame, id_col: str = "file_id") -> DataFrame:
-    """One row per data record of every ``.csv`` file:
-    id, file_name, uploaded_at, header (array of distinct names),
-    written_header (as in the file), record_no (from 1), cells (array,
-    missing-value tokens as NULL)."""
-    exploded = _split_files(files, id_col).select(
-        id_col, "file_name", "uploaded_at", "header", "written_header", F.posexplode("_data").alias("_pos", "_record")
-    )
+def csv_records(split: DataFrame) -> DataFrame:
+    """One row per data record of split files: file_id, header, written_header,
+    record_no (from 1), cells (array, missing-value tokens as NULL)."""
+    exploded = split.select("file_id", "header", "written_header", F.posexplode("records").alias("_pos", "_record"))
     return exploded.select(
-        id_col, "file_name", "uploaded_at", "header", "written_header",
+        "file_id", "header", "written_header",
         (F.col("_pos") + 1).cast("long").alias("record_no"),
         F.transform(_cells(F.col("_record")), _missing_as_null).alias("cells"),
     )
@@ -100,7 +99,7 @@ def csv_records(files: DataFrame, id_col: str = "file_id") -> DataFrame:
 def read_csv_uploads(files: DataFrame) -> DataFrame:
     """One row per data record and header field: file_id, record_no, field (the
     name as written, so it may be empty or repeated), value (NULL when missing; a short record gives NULL for absent fields)."""
-    recs = csv_records(files)
+    recs = csv_records(split_files(files))
     out = recs.select("file_id", "record_no", "cells", F.posexplode("written_header").alias("_i", "field"))
     return out.select("file_id", "record_no", "field", F.get(F.col("cells"), F.col("_i")).alias("value"))
 
@@ -111,28 +110,30 @@ def cell(name: str) -> Column:
     return F.get(F.col("cells"), (idx - 1).cast("int"))
 
 
-def file_runs(files: DataFrame) -> DataFrame:
-    """Per-file header, in the shape of the uploads table (file_id as upload_id).
-    Files without the ``.csv`` suffix keep a NULL header and are rejected."""
-    headers = _split_files(files, "file_id").select("file_id", "header")
-    return files.join(headers, "file_id", "left").select(
-        F.col("file_id").alias("upload_id"), "file_name", "uploaded_at",
-        F.coalesce("header", F.array().cast("array<string>")).alias("header"),
+def _utc_wall_clock(instant: Column) -> Column:
+    """The UTC date and time of an instant, whatever the session's time zone."""
+    seconds = (F.unix_micros(instant) / 1_000_000).cast("decimal(18,6)")
+    no = F.lit(0)
+    return F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(no, no, no, seconds)
+
+
+def file_bodies(texts: DataFrame) -> DataFrame:
+    """Files read whole by Spark's text source as a table of bodies: file_id and
+    file_name (the file's name in its folder), uploaded_at (its modification time
+    in UTC, wall-clock) and body."""
+    raw = texts.select("value", "_metadata")
+    name = F.col("_metadata.file_name")
+    return raw.select(
+        name.alias("file_id"), name.alias("file_name"),
+        _utc_wall_clock(F.col("_metadata.file_modification_time")).alias("uploaded_at"),
+        F.col("value").alias("body"),
     )
 
 
 def read_csv_files(spark, path: str) -> DataFrame:
-    """Uploaded CSV files from a folder as a table of bodies: file_id (a 64-bit
-    hash of the path), file_name, uploaded_at (the file's modification time,
-    wall-clock) and body (the whole text).
+    """Uploaded CSV files from a folder as a table of bodies.
 
     Each file is read whole by one task, since a quoted note may span lines;
     many files spread over many tasks. Files without the ``.csv`` suffix are
     kept here and rejected by the readers, like any upload with a bad name."""
-    raw = spark.read.text(path, wholetext=True).select("value", "_metadata")
-    return raw.select(
-        F.xxhash64(F.col("_metadata.file_path")).alias("file_id"),
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("uploaded_at"),
-        F.col("value").alias("body"),
-    )
+    return file_bodies(spark.read.text(path, wholetext=True))

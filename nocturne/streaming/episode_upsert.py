@@ -1,89 +1,66 @@
 """Structured Streaming: keep current episodes and block reports while note
 exports arrive.
 
-Note rows are read as a stream. Each micro-batch is parsed with the static
-uploads table (its upload's date parameters), reduced to one candidate per
-note_id and merged into the maintained episodes table by version key (see
-:mod:`nocturne.plans.consolidation`). The merge is idempotent and
-order-independent, so late and amended notes land correctly whatever the
-batch boundaries, and a micro-batch replayed after a restart from the
-checkpoint changes nothing.
-
-After each merge the block reports of the people touched by the batch (the
-new names and the names their notes had before) are recomputed from the
-current episodes and swapped into the maintained report table. A late note
-can move a person's last night and so every block boundary of that person;
-recomputing whole people keeps that right.
+Each micro-batch of note rows is parsed with the static uploads table (its
+upload's date parameters) and reduced to one row per note. These rows are added
+to the maintained versions of all notes; the latest version of a note counts (see
+:mod:`nocturne.plans.consolidation`), so late and amended notes land correctly
+whatever the batch boundaries.
+
+Then the reports of the people touched by the batch are computed anew: the names
+of its notes and the names these notes had before. A late note can move a person's
+last night and so every block boundary of that person; whole people keep that
+right. Only their rows are written, and each person's latest rows are the report.
+
+Episodes and reports of a batch are recorded as done together. A batch that is
+replayed after a stop is skipped if it was done and otherwise run again from the
+same state as at first.
 """
 
 from __future__ import annotations
 
-import os
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.errors import AnalysisException
 
 from nocturne.plans import consolidation as C
 from nocturne.plans import uploads as U
+from nocturne.plans.outputs import REPORT_SCHEMA
+from nocturne.session import WorkTables
+
+REPORT_COLUMNS = [f.name for f in REPORT_SCHEMA if f.name not in ("upload_id", "slug")]
+#: One row per person, block and batch; a person left without blocks has one row without a block.
+REPORT_VERSIONS = T.StructType([T.StructField("batch_id", T.LongType()), *[REPORT_SCHEMA[c] for c in REPORT_COLUMNS]])
 
 
 class StreamingReports:
-    """Episodes store plus a versioned report table under ``root``."""
+    """Maintained episodes and block reports under ``root``."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = root
-        self.store = C.EpisodeStore(spark, os.path.join(root, "episodes"))
-        self.report_log = os.path.join(root, "report_log")
-
-    def _report_log(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self.report_log)
-        except AnalysisException:
-            return None
+        self.store = C.EpisodeStore(spark, root)
+        self.steps = self.store.steps
 
     def report(self) -> DataFrame:
-        log = self._report_log()
-        if log is None:
-            return U.block_report(C.current_episodes(self.spark.createDataFrame([], C.STATE_SCHEMA)), keys=("Name",))
-        folder = log.orderBy(F.col("batch_id").desc()).select("folder").first()[0]
-        return self.spark.read.parquet(os.path.join(self.root, folder))
-
-    def reported_batches(self) -> set[int]:
-        log = self._report_log()
-        if log is None:
-            return set()
-        return {r["batch_id"] for r in log.select("batch_id").collect()}
+        rows = self.steps.read("report", REPORT_VERSIONS)
+        latest = rows.groupBy("Name").agg(F.max("batch_id").alias("batch_id"))
+        return rows.join(latest, ["Name", "batch_id"]).where("block_index is not null").select(*REPORT_COLUMNS)
 
     def process_batch(self, batch: DataFrame, batch_id: int, uploads: DataFrame) -> None:
-        """Merge one micro-batch of note rows; a batch replayed after a
-        restart is skipped once its report is committed, and re-merging its
-        episodes is harmless because the merge is idempotent."""
-        if batch_id in self.reported_batches():
+        """Merge one micro-batch of note rows and renew the reports it touches."""
+        if not self.steps.done().where(F.col("key") == batch_id).isEmpty():
             return
-        runs = U.runs_with_layout(uploads, "raw")
-        before = self.store.state().select("note_id", F.col("Name").alias("_old_name"))
-        cands = C.note_candidates(batch, runs)
-        touched_notes = cands.select("note_id", "Name")
-        # Batches are recorded in the store's log under negative ids so they
-        # never collide with upload ids of the incremental job.
-        self.store.apply(cands, [-1 - batch_id], f"batch-{batch_id}")
-        names = (
-            touched_notes.select("Name")
-            .unionByName(touched_notes.join(before, "note_id").select(F.col("_old_name").alias("Name")))
-            .distinct()
-        )
-        episodes = self.store.current()
-        fresh = U.block_report(episodes.join(names, "Name", "left_semi"), keys=("Name",))
-        kept = self.report().join(names, "Name", "left_anti")
-        folder = f"report-b{batch_id}-{uuid.uuid4().hex[:8]}"
-        kept.unionByName(fresh).write.mode("errorifexists").parquet(os.path.join(self.root, folder))
-        self.spark.createDataFrame([(batch_id, folder)], "batch_id long, folder string").coalesce(1).write.mode(
-            "append"
-        ).parquet(self.report_log)
+        before = self.store.versions()
+        step = self.steps.begin()
+        arrived = self.steps.write("versions", step, C.note_candidates(batch, U.runs_with_layout(uploads, "raw")))
+        with WorkTables(self.spark, "stream-batch") as work:
+            people = work.table(C.people_of(arrived, before))
+            episodes = work.table(C.episodes_of(people, before.unionByName(arrived)))
+            fresh = people.join(U.block_report(episodes, keys=("Name",)), "Name", "left")
+            batch_no = F.lit(batch_id).cast("long").alias("batch_id")
+            self.steps.write("report", step, fresh.select(batch_no, *REPORT_COLUMNS))
+        self.steps.finish(step, self.spark.range(batch_id, batch_id + 1))
 
 
 def start_upsert_stream(spark: SparkSession, note_stream: DataFrame, uploads: DataFrame, root: str,

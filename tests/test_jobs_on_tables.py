@@ -41,16 +41,22 @@ def test_incremental_equals_consolidated_and_resumes(spark, folder):
     root = fresh_path(spark, "store-test")
     store = C.EpisodeStore(spark, root)
     C.incremental_episode_merge(spark, up, notes, store, max_batches=2)
-    assert len(store.applied_uploads()) == 2
+    assert store.applied_uploads().count() == 2
     resumed = C.incremental_episode_merge(spark, up, notes, C.EpisodeStore(spark, root))
     assert _rows(resumed, EP_COLS) == expected
     # Applying an already-applied upload again changes nothing.
-    first = sorted(store.applied_uploads())[0]
+    first = store.applied_uploads().orderBy("upload_id").limit(1)
     runs = jobs.U.runs_with_layout(up, "raw")
-    store.apply(C.note_candidates(notes.where(F.col("upload_id") == first), runs), [first], "again")
+    store.apply(C.note_candidates(notes.join(first, "upload_id", "left_semi"), runs), first)
     assert _rows(store.current(), EP_COLS) == expected
 
 
+def test_consolidated_episodes_come_from_the_latest_versions(spark, folder):
+    up, notes = T.uploads(spark, folder), T.note_exports(spark, folder)
+    latest = C.latest_note_versions(up, notes).select(*C.NOTE_COLUMNS)
+    assert _rows(C.consolidated_episodes(up, notes), EP_COLS) == _rows(jobs.U.raw_episodes(up, latest), EP_COLS)
+
+
 def test_streaming_equals_consolidated(spark, folder):
     up, notes = T.uploads(spark, folder), T.note_exports(spark, folder)
     got = jobs.streaming_episode_upsert(spark, folder)
@@ -116,11 +122,11 @@ def test_note_version_store_merges_and_reruns(spark, folder):
     raw = [r["upload_id"] for r in jobs.U.runs_with_layout(up, "raw").orderBy("uploaded_at").collect()]
     store = C.NoteVersionStore(spark, fresh_path(spark, "notes-store"))
     for u in raw:
-        store.merge_uploads(up, notes, [u])
+        store.merge_uploads(up.where(F.col("upload_id") == u), notes)
     assert _rows(store.current(), cols) == expected
-    version = store.current_version()
-    store.merge_uploads(up, notes, raw)  # a rerun applies nothing
-    assert store.current_version() == version
+    steps = store.steps.done().count()
+    store.merge_uploads(up, notes)  # a rerun applies nothing
+    assert store.steps.done().count() == steps == len(raw)
     assert _rows(store.current(), cols) == expected
 
 
