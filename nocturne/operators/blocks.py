@@ -45,9 +45,14 @@ def _block_ends(last: Column, n: Column, months: int) -> Column:
 def person_blocks(episodes: DataFrame, keys: Sequence[str], months: int = 6) -> DataFrame:
     """One row per person and block (empty blocks included):
     keys, block_index, block_start, block_end."""
+    return blocks_between(person_extents(episodes, keys), keys, months)
+
+
+def blocks_between(extents: DataFrame, keys: Sequence[str], months: int = 6) -> DataFrame:
+    """The blocks that cover first_date to last_date of each person."""
     first, last = F.col("first_date"), F.col("last_date")
     n = (F.floor(F.months_between(last, first) / months) + 2).cast("int")
-    ext = person_extents(episodes, keys).withColumn("_n", n)
+    ext = extents.withColumn("_n", n)
     ext = ext.withColumn("_ends", _block_ends(last, F.col("_n"), months))
     n, ends = F.col("_n"), F.col("_ends")
     blocks = F.filter(

@@ -26,7 +26,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from nocturne.session import materialize
+from nocturne.operators.numbering import number_rows
 from nocturne.functions.columns import (
     MINUTES_PER_DAY,
     circular_minute,
@@ -163,28 +163,12 @@ def block_report_from_assigned(assigned: DataFrame, keys: Sequence[str]) -> Data
 
 def block_series(assigned: DataFrame, keys: Sequence[str] = ("upload_id", "Name")) -> DataFrame:
     """The plotted points of every block, numbered in time order (ties on
-    start broken by duration; rows tied on both are interchangeable).
-
-    Numbering does not gather a block into one task: the points are range-
-    sorted across the cluster (a block with many points spans several
-    partitions), each partition numbers its rows consecutively, and a small
-    table of per-partition counts gives every (partition, block) its offset.
-    The sorted, numbered rows are written once to the work folder, so both
-    uses read the same order, also after a lost executor."""
+    start broken by duration; rows tied on both are interchangeable)."""
     group = [*keys, "block_index"]
-    spark = assigned.sparkSession
-    ranked = assigned.select(*group, "start_dt", "duration_hr").orderBy(*group, "start_dt", "duration_hr")
-    ranked = materialize(
-        spark,
-        ranked.withColumns({"_pid": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}),
-        "series-order",
+    points = assigned.select(*group, "start_dt", "duration_hr")
+    return number_rows(points, group, ["start_dt", "duration_hr"], "point_no").select(
+        *group, "point_no", "start_dt", "duration_hr"
     )
-    seg = ranked.groupBy("_pid", *group).agg(F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first"))
-    before = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    seg = seg.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    out = ranked.join(seg.select("_pid", *group, "_first", "_offset"), ["_pid", *group])
-    point_no = (F.col("_offset") + (F.col("_id") - F.col("_first")) + 1).cast("int")
-    return out.select(*group, point_no.alias("point_no"), "start_dt", "duration_hr")
 
 
 def block_duration_quantiles(assigned: DataFrame, keys: Sequence[str], accuracy: int = 10000) -> DataFrame:

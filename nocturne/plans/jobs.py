@@ -24,7 +24,9 @@ from nocturne.plans import audits as A
 from nocturne.plans import consolidation as C
 from nocturne.plans import csv_files as CF
 from nocturne.plans import outputs as O
+from nocturne.plans import residents as RE
 from nocturne.plans import uploads as U
+from nocturne.plans import wakefulness as W
 from nocturne.sources import csv_bodies
 from nocturne.sources import tables as T
 from nocturne.session import fresh_path, materialize, spread
@@ -401,6 +403,13 @@ def fetch_person_report(spark: SparkSession, folder: str, upload_id: int | None
     return O.fetch_person_report(spark, job_dir, upload_id, name)
 
 
+def fetch_job_reports(spark: SparkSession, folder: str, upload_id: int | None = None,
+                      job_dir: str | None = None) -> DataFrame:
+    """Everybody's report of one upload (all by default) from the finished job in
+    ``job_dir``; without one, the reports are written first."""
+    return O.fetch_job_reports(spark, job_dir or _written_reports(spark, folder), upload_id)
+
+
 def export_parsed_episodes(spark: SparkSession, folder: str) -> DataFrame:
     up = T.uploads(spark, folder)
     job_dir = fresh_path(spark, "parsed-export")
@@ -409,6 +418,32 @@ def export_parsed_episodes(spark: SparkSession, folder: str) -> DataFrame:
     return O.export_parsed_episodes(spark, up, spark.read.parquet(episodes_path), os.path.join(job_dir, "csv"))
 
 
+# ----------------------------------------------------------------------------
+# Residents over all uploads
+# ----------------------------------------------------------------------------
+
+def _resident_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    return materialize(spark, RE.resident_candidates(*_inputs(spark, folder)), "resident-candidates")
+
+
+def resident_history_report(spark: SparkSession, folder: str) -> DataFrame:
+    """One block report per resident over both layouts and all spellings of the name."""
+    candidates = _resident_candidates(spark, folder)
+    counted = materialize(spark, RE.counted_episodes(candidates), "resident-episodes")
+    return RE.resident_report(candidates, counted)
+
+
+def unrecorded_nights(spark: SparkSession, folder: str) -> DataFrame:
+    """Stretches of nights missing from each resident's history."""
+    return RE.unrecorded_nights(RE.counted_episodes(_resident_candidates(spark, folder)))
+
+
+def night_wakefulness_peaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Most residents awake at the same moment of each night."""
+    up, notes, _ = _inputs(spark, folder)
+    return W.night_wakefulness_peaks(C.consolidated_episodes(up, notes))
+
+
 # ----------------------------------------------------------------------------
 # Across uploads: latest versions, incremental and streaming maintenance
 # ----------------------------------------------------------------------------

@@ -108,21 +108,25 @@ def parsed_episodes(uploads: DataFrame, rows: DataFrame, corrected: bool = False
     )
 
 
-def valid_episodes(uploads: DataFrame, notes: DataFrame, rows: DataFrame, corrected: bool = False) -> DataFrame:
-    """The unified episodes table of every accepted upload, both layouts."""
-    raw = raw_episodes(uploads, notes, corrected).select(
-        "upload_id", F.lit("note_exports").alias("source"), F.col("note_id").alias("row_ref"),
-        *VALID_COLUMNS[3:],
-    )
-    parsed_stage = parsed_stages(rows, runs_with_layout(uploads, "parsed"), corrected)
-    parsed = E.keep_valid(parsed_stage).select(
+def typed_parsed_episodes(uploads: DataFrame, rows: DataFrame, corrected: bool = False) -> DataFrame:
+    """Episodes of accepted parsed-layout uploads in the shape of :func:`valid_episodes`."""
+    stages = parsed_stages(rows, runs_with_layout(uploads, "parsed"), corrected)
+    return E.keep_valid(stages).select(
         "upload_id", F.lit("sleep_rows").alias("source"), F.col("line_no").alias("row_ref"),
         "Name", "start_dt", "end_dt", "duration_hr", "interruptions",
         F.lit(None).cast("array<int>").alias("intr_start_mins_list"),
         F.lit(None).cast("array<int>").alias("intr_end_mins_list"),
         "intr_start_mean_min", "intr_end_mean_min",
     )
-    return raw.unionByName(parsed)
+
+
+def valid_episodes(uploads: DataFrame, notes: DataFrame, rows: DataFrame, corrected: bool = False) -> DataFrame:
+    """The unified episodes table of every accepted upload, both layouts."""
+    raw = raw_episodes(uploads, notes, corrected).select(
+        "upload_id", F.lit("note_exports").alias("source"), F.col("note_id").alias("row_ref"),
+        *VALID_COLUMNS[3:],
+    )
+    return raw.unionByName(typed_parsed_episodes(uploads, rows, corrected))
 
 
 def block_report(episodes: DataFrame, keys=PERSON, corrected: bool = False) -> DataFrame:
