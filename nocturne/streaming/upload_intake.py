@@ -4,6 +4,7 @@ Each micro-batch holds whole files. They are split once, their episodes are char
 per person, and every file gets a status row: charted, or why not. A bad file costs
 only itself. Reports and status of a batch count together once the batch is done,
 so after a stop the batch is run again and no file is lost or charted twice.
+Spark's file source passes over files of zero bytes; they get no status row.
 """
 
 from __future__ import annotations
