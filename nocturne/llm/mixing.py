@@ -154,9 +154,9 @@ def mix_documents(documents: DataFrame) -> DataFrame:
             .where("_copies > 0")
             .withColumnRenamed("doc_id", "_id")
         )
+        rows = documents.where(F.regexp_like("text", F.lit(WORD))).select(F.struct("*").alias("kept"))
         return (
-            documents.join(copies, F.col("doc_id").eqNullSafe(F.col("_id")))
-            .where(F.regexp_like("text", F.lit(WORD)))
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-            .select(*(documents[c] for c in documents.columns))
+            rows.join(copies, F.col("kept.doc_id").eqNullSafe(F.col("_id")))
+            .select("kept", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
+            .select("kept.*")
         )

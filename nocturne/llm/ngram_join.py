@@ -6,8 +6,10 @@ documents link when the intersection of their n-gram sets holds at least
 would count all overlaps; it is restricted to blocks that can hold a link:
 
 1. The size of a set bounds how many n-grams a partner may lack or add, so with
-   one column group more than that, linked documents agree on a whole column
-   group. Documents that agree on no group with any other are discarded.
+   more column groups than that, linked documents agree on a whole column group.
+   A set with enough non-empty groups to be sure of one among them leaves out its
+   empty ones, on which unrelated documents would agree. Documents that agree on
+   no group with any other are discarded.
    Among those that agree, n-gram counts over ``BANDS`` bands of columns bound
    the overlap from above; pairs below what their sizes ask for are discarded.
 2. What is left spans families of related documents. Each family is cut into row
@@ -36,6 +38,8 @@ from nocturne.session import WorkTables
 
 #: N-grams in a row block of the product at most, but for one document's own.
 BLOCK_WEIGHT = 1_500_000
+#: Sets that one task compares by band counts at a time.
+SET_ROWS = 20_000
 #: Bands of columns whose n-gram counts bound an overlap.
 BANDS = 256
 
@@ -69,28 +73,33 @@ def _size_classes(threshold: int) -> np.ndarray:
     return np.array(tops)
 
 
-def _column_groups(sizes: np.ndarray, tops: np.ndarray, threshold: int) -> np.ndarray:
-    """Column groups of a size class: one more than n-grams in which linked sets can differ."""
-    return (2 * tops[sizes] * (100 - threshold)) // (100 + threshold) + 1
+def _allowed_differences(sizes: np.ndarray, tops: np.ndarray, threshold: int) -> np.ndarray:
+    """N-grams in which linked sets of a size class can differ."""
+    return (2 * tops[sizes] * (100 - threshold)) // (100 + threshold)
 
 
 def _signatures(hashes: np.ndarray, bounds: np.ndarray, threshold: int, tops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Row and hash of every column group's content, for a row's own size class and the next."""
+    """Hashes of column groups' contents, for a row's own size class and the next, and the bounds of each row."""
     size = np.diff(bounds)
     rows, out = [], []
     own = np.searchsorted(tops, size)
     for shift in (0, 1):
-        groups = np.where(size > 0, _column_groups(own + shift, tops, threshold), 0)
+        differences = _allowed_differences(own + shift, tops, threshold)
+        # A few groups more than needed make up for empty ones.
+        groups = np.where(size > 0, differences + differences // 16 + 2, 0)
         start = np.concatenate([[0], np.cumsum(groups)])
         row = np.repeat(np.arange(len(size)), size)
         cell = start[row] + ((hashes >> np.uint64(20)) % groups[row].astype(np.uint64)).astype(np.int64)
         order = np.argsort(cell, kind="stable")
-        content = _sums(mix(hashes[order] + np.uint64(7)), np.searchsorted(cell[order], np.arange(start[-1] + 1)))
+        cuts = np.searchsorted(cell[order], np.arange(start[-1] + 1))
+        content = _sums(mix(hashes[order] + np.uint64(7)), cuts)
         row = np.repeat(np.arange(len(size)), groups)
+        filled = np.diff(cuts) > 0
+        needed = filled | (np.bincount(row, filled, len(size)) <= differences)[row]
         column = np.arange(start[-1]) - start[row]
         label = (own[row] + shift).astype(np.uint64) * np.uint64(1 << 32) + column.astype(np.uint64)
-        rows.append(row)
-        out.append(mix(content + mix(label + np.uint64(1))))
+        rows.append(row[needed])
+        out.append(mix(content + mix(label + np.uint64(1)))[needed])
     row, out = np.concatenate(rows), np.concatenate(out)
     order = np.argsort(row, kind="stable")
     return out[order], np.searchsorted(row[order], np.arange(len(size) + 1))
@@ -126,7 +135,7 @@ def _possible_links(threshold: int):
         return pa.RecordBatch.from_pydict({"a": np.concatenate([none, *a]), "b": np.concatenate([none, *b])})
 
     def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in _groups(batches, keys=1):
+        for group in _groups(batches, keys=3):
             yield connect(*zip(*group))
 
     return links
@@ -265,15 +274,20 @@ def ngram_groups(documents: DataFrame, length: int = 5, threshold: int = 80) ->
                 F.sum(F.shiftrightunsigned(F.xxhash64("node"), 34)).over(cell).alias("sum"),
             )
             .where("low < high")
-            .select(F.xxhash64("low", "high", "size", "sum").alias("members"), "node")
+            .select(F.xxhash64("low", "high", "size", "sum").alias("members"), F.ceil(F.col("size") / SET_ROWS).alias("parts"), "node")
             .distinct()
         )
+        # Many agreeing sets are compared in pairs of parts.
+        part = F.pmod(F.xxhash64("node", F.lit(1)), "parts")
+        pair = ["members", "i", "j"]
+        sharing = sharing.select("members", "node", part.alias("own"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"))
+        sharing = sharing.select("members", "node", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
         nodes = filled.select(F.col("set_a").alias("node"), "n_shingles", "bands").dropDuplicates(["node"])
         related = (
             sharing.join(nodes, "node")
-            .select("members", "node", "n_shingles", "bands")
-            .repartition("members")
-            .sortWithinPartitions("members")
+            .select(*pair, "node", "n_shingles", "bands")
+            .repartition(*pair)
+            .sortWithinPartitions(*pair)
             .mapInArrow(_possible_links(threshold), "a long, b long")
         )
         family = connected_components(related, work).select(

@@ -187,6 +187,65 @@ def test_shards_are_even_and_keep_groups(spark):
     assert max(sizes) < 1.02 * min(sizes)
 
 
+@pytest.mark.parametrize("copies,shards", [(3_000, 10), (40, 4)])
+def test_one_large_group_leaves_the_other_shards_even(spark, copies, shards):
+    texts = ["the same text " * 4] * copies + [f"text {i} " * 3 for i in range(2_000)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    sizes = {}
+    for r in sharding.shard_manifest(docs, shards).collect():
+        sizes[r["shard"]] = sizes.get(r["shard"], 0) + r["size"]
+    others = sorted(sizes.values())[: shards - 1]
+    assert len(sizes) == shards and max(others) < 1.02 * min(others)
+
+
+def test_shards_of_fixed_capacity(spark):
+    """Few shards, none overfull but that of a group which is too large for any."""
+    texts = ["x" * 984] * 3 + ["y" * 1_184, "z" * 784, *(f"{i:84}" for i in range(20))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    sizes = {}
+    for r in sharding.shard_documents(docs, capacity=2_000).collect():
+        sizes[r["shard"]] = sizes.get(r["shard"], 0) + r["size"]
+    assert sorted(sizes.values()) == [2_000, 2_000, 3_000]
+
+
+def test_columns_of_any_name_are_kept(spark):
+    names = ["doc_id", "text", "source", "parcel", "_order", "_id", "group", "bundle", "order", "one", "own", "kept", "_copies"]
+    rows = [(i, f"text {i}", "s", *"abcdefghij") for i in range(50)]
+    docs = spark.createDataFrame(rows, ", ".join(f"{n} {'long' if n == 'doc_id' else 'string'}" for n in names))
+    assert sorted(map(tuple, sharding.shard_documents(docs, 3).select(*names).collect())) == rows
+    mixed = mixing.mix_documents(docs)
+    assert mixed.columns == names and sorted(map(tuple, mixed.distinct().collect())) == rows
+
+
+def test_ngram_groups_with_large_agreeing_sets(documents, monkeypatch):
+    """Agreeing sets compared part by part give the same groups."""
+    monkeypatch.setattr(ngram_join, "SET_ROWS", 2)
+    test_ngram_groups(documents, 5, 80)
+
+
+def test_ngram_groups_of_short_texts_equal_brute_force(spark):
+    """Small sets often have empty column groups."""
+    rng = random.Random(9)
+    texts = []
+    for i in range(150):
+        words = _words(4_000 + i, rng.randrange(5, 40))
+        texts.append(" ".join(words))
+        for _ in range(2):
+            edited = list(words)
+            edited[rng.choice([0, -1, rng.randrange(len(edited))])] = "edited"
+            texts.append(" ".join(edited[rng.randrange(2):]))
+    sets = [{tuple(t.split()[i : i + 5]) for i in range(max(len(t.split()) - 4, 1))} for t in texts]
+    group = list(range(len(sets)))
+    for a, x in enumerate(sets):
+        for b in range(a):
+            if 100 * len(x & sets[b]) >= 80 * len(x | sets[b]) and group[a] != group[b]:
+                old, new = max(group[a], group[b]), min(group[a], group[b])
+                group = [new if g == old else g for g in group]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r[0]: r[2] for r in ngram_join.ngram_groups(docs, 5, 80).collect()} == dict(enumerate(group))
+    assert len(set(group)) < len(group) - 50
+
+
 def test_best_fit_opens_few_shards():
     placed = sharding.best_fit_decreasing({0: 6, 1: 5, 2: 5, 3: 4, 4: 3, 5: 7}, capacity=10)
     assert len(set(placed.values())) == 3
