@@ -156,7 +156,7 @@ def mix_documents(documents: DataFrame) -> DataFrame:
         )
         rows = documents.where(F.regexp_like("text", F.lit(WORD))).select(F.struct("*").alias("kept"))
         return (
-            rows.join(copies, F.col("kept.doc_id").eqNullSafe(F.col("_id")))
+            rows.join(copies.hint("merge"), F.col("kept.doc_id").eqNullSafe(F.col("_id")))
             .select("kept", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
             .select("kept.*")
         )

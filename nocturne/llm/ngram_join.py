@@ -306,7 +306,7 @@ def ngram_groups(documents: DataFrame, length: int = 5, threshold: int = 80) ->
             F.pmod(F.xxhash64("first_id"), "blocks").cast("int").alias("own"),
         )
         pairs = (
-            texts.join(placed.distinct(), "doc_id")
+            texts.join(placed.distinct().hint("merge"), "doc_id")
             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
             .select(
                 "family",

@@ -24,14 +24,16 @@ def running_total(df: DataFrame, group: str, bucket: Column, order: list[str], v
 
     ``bucket`` must rise with ``order``. A null group is a group like any other.
     """
-    cut = df.withColumn("_bucket", bucket)
-    own = Window.partitionBy(group, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    buckets = cut.groupBy(F.col(group).alias("_group"), F.col("_bucket").alias("_at")).agg(F.sum(value).alias("_sum"))
-    before = Window.partitionBy("_group").orderBy("_at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    offsets = buckets.select("_group", "_at", (F.sum("_sum").over(before) - F.col("_sum")).alias("_offset"))
+    # A struct is never null, so windows and join share one key and the rows are shuffled once.
+    cut = df.withColumns({"_group": F.struct(group), "_bucket": bucket})
+    key = ["_group", "_bucket"]
+    own = Window.partitionBy(*key).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    buckets = cut.groupBy(*key).agg(F.sum(value).alias("_sum"))
+    before = Window.partitionBy("_group").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    offsets = buckets.select(*key, (F.sum("_sum").over(before) - F.col("_sum")).alias("_offset"))
     return (
         cut.withColumn("_within", F.sum(value).over(own) - F.col(value))
-        .join(offsets, F.col(group).eqNullSafe(F.col("_group")) & (F.col("_bucket") == F.col("_at")))
+        .join(offsets, key)
         .withColumn(name, F.col("_offset") + F.col("_within"))
-        .drop("_bucket", "_group", "_at", "_offset", "_within")
+        .drop(*key, "_offset", "_within")
     )
