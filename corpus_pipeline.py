@@ -21,7 +21,7 @@ SHARDS = 40
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the labelled examples do not mark as toxic."""
     labels = read_table(spark, folder, "labels").where(~toxicity.held_out(F.col("doc_id")))
-    scored = toxicity.score_documents(docs, toxicity.fit_examples(docs, labels))
+    scored = toxicity.score_documents(docs, *toxicity.fit_examples(docs, labels))
     return scored.where(F.col("score") < toxicity.TOXIC_FROM).select(*docs.columns)
 
 

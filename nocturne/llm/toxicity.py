@@ -6,12 +6,13 @@ share of toxic votes is calibrated on the examples themselves. The ids and
 similarities of the voters are returned as evidence.
 
 Terms are lower-cased words and their first 4, 5 and 6 bytes, so that inflected
-and compound forms share a term. Only terms that tell the labels apart in the
-examples make up the vectors; document frequencies come from the whole corpus.
+and compound forms share a term. Every term of the examples counts. Its weight is
+its inverse document frequency in the whole corpus, raised the more its share of
+toxic examples differs from the usual one.
 
-Null and empty texts, and texts without any such term, have no neighbours and
-get the calibrated score of examples that have none either. Repeated rows get
-equal scores. Without usable labels every score is 0.
+Null and empty texts, and texts that share no term with any example, have no
+neighbours and get the observed share of toxic ones among such examples. Repeated
+rows get equal scores. Without usable labels every score is 0.
 """
 
 from __future__ import annotations
@@ -28,12 +29,16 @@ from pyspark.sql import types as T
 from nocturne.llm.words import Words, mix, word_slices
 from nocturne.session import WorkTables
 
-#: Labelled examples and terms kept at most; they bound the size of the index.
-MAX_EXAMPLES = 12_000
-MAX_TERMS = 1_000
+#: Labelled examples kept at most. They and the lengths of their texts bound the index.
+MAX_EXAMPLES = 2_000
 NEIGHBOURS = 15
 TOXIC_FROM = 0.3
 BLOCK = 64
+#: Terms, from the most frequent on, whose weights lie in tables by block; others have lists.
+TABLED_TERMS = 2_048
+#: Documents searched at a time, and blocks that each of them visits first.
+QUERIES = 64
+LEADING_BLOCKS = 4
 PREFIXES = (4, 5, 6)
 
 EVIDENCE = "array<struct<doc_id: bigint, similarity: double, toxic: int>>"
@@ -57,74 +62,139 @@ def _terms(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(rows), np.concatenate(terms)
 
 
-@dataclass
-class ExampleIndex:
-    """Block-max inverted index of the labelled examples.
+class Vocabulary:
+    """Sorted term hashes, with quick rejection of other words."""
 
-    ``postings[b, t]`` holds the weights of term ``t`` in the examples of block
-    ``b`` and ``peak[b, t]`` the largest of them. A query visits blocks by
-    falling upper bound and stops when no later block can reach its top list.
-    """
+    LOW = np.uint64((1 << 22) - 1)
 
-    terms: np.ndarray
-    idf: np.ndarray
-    ids: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))
-    toxic: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int32))
-    postings: np.ndarray | None = None
-    peak: np.ndarray | None = None
-    #: Calibration: votes from ``steps[i]`` on score ``levels[i]``.
-    steps: np.ndarray = field(default_factory=lambda: np.zeros(1))
-    levels: np.ndarray = field(default_factory=lambda: np.zeros(1))
-    unknown: float = 0.0
-    #: Low bits of all terms, to pass over other words quickly.
-    probe: np.ndarray | None = None
+    def __init__(self, terms: np.ndarray):
+        self.terms = terms
+        self.probe = np.zeros(int(self.LOW) + 1, bool)
+        self.probe[terms & self.LOW] = True
 
-    def vectors(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Unit TF-IDF vectors as parallel arrays of row, term number and weight."""
+    def counts(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Row, term number and count of every known term of a row, in this order."""
         rows, terms = _terms(words)
-        if not len(self.terms) or not len(terms):
-            return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
-        low = np.uint64(0xFFFFF)
-        if self.probe is None:
-            self.probe = np.zeros(int(low) + 1, bool)
-            self.probe[self.terms & low] = True
-        likely = self.probe[terms & low]
+        likely = self.probe[terms & self.LOW]
         rows, terms = rows[likely], terms[likely]
+        if not len(terms):
+            return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
         at = np.minimum(np.searchsorted(self.terms, terms), len(self.terms) - 1)
         known = self.terms[at] == terms
         key, count = np.unique(rows[known] * len(self.terms) + at[known], return_counts=True)
-        row, term = key // len(self.terms), key % len(self.terms)
-        weight = (1 + np.log(count)) * self.idf[term]
-        norm = np.sqrt(np.bincount(row, weight**2, minlength=len(words.first)))
-        return row, term, weight / norm[row]
-
-    def nearest(self, term: np.ndarray, weight: np.ndarray, skip: int = -1) -> tuple[np.ndarray, np.ndarray]:
-        """Numbers and exact cosines of the nearest examples, ties to the lower number."""
-        bound = self.peak[:, term] @ weight
-        order = np.argsort(-bound, kind="stable")
-        numbers, cosines = np.zeros(0, np.int64), np.zeros(0)
-        at, step = 0, 4
-        while at < len(order) and bound[order[at]] > 0:
-            if len(numbers) == NEIGHBOURS and bound[order[at]] < cosines[-1] - 1e-9:
-                break
-            blocks = order[at : at + step]
-            cosine = np.einsum("btl,t->bl", self.postings[blocks][:, term], weight).ravel()
-            number = (blocks[:, None] * BLOCK + np.arange(BLOCK)).ravel()
-            keep = (cosine > 1e-9) & (number != skip)
-            numbers, cosines = np.concatenate([numbers, number[keep]]), np.concatenate([cosines, cosine[keep]])
-            best = np.lexsort((numbers, -np.round(cosines, 9)))[:NEIGHBOURS]
-            numbers, cosines = numbers[best], cosines[best]
-            at, step = at + step, step * 2
+        return key // len(self.terms), key % len(self.terms), count
+
+
+@dataclass
+class Calibration:
+    """Votes from ``steps[i]`` on score ``levels[i]``; documents without neighbours score ``unknown``."""
+
+    steps: np.ndarray = field(default_factory=lambda: np.zeros(1))
+    levels: np.ndarray = field(default_factory=lambda: np.zeros(1))
+    unknown: float = 0.0
+
+    def score(self, vote: float | None) -> float:
+        if vote is None:
+            return self.unknown
+        return float(self.levels[max(0, np.searchsorted(self.steps, vote + 1e-5) - 1)])
+
+
+class ExampleIndex:
+    """Block-max inverted index of the labelled examples.
+
+    Examples of one label and similar length share a block. For frequent terms,
+    ``postings[b, c]`` holds the weights of the term in column ``c`` in the examples
+    of block ``b``, and ``peak[c, b]`` the largest of them. Rarer terms have short
+    lists of holders, which every query adds up in full. A query then visits the blocks
+    of highest upper bound, and after them only those that can still reach its top list.
+    """
+
+    def __init__(self, vocabulary: Vocabulary, factor: np.ndarray, ids: np.ndarray, toxic: np.ndarray, entries):
+        """``entries``: example number, term number and count of every term of an example."""
+        self.vocabulary, self.factor = vocabulary, factor
+        row, term, count = entries
+        order = np.lexsort((ids, np.bincount(row, minlength=len(ids)), toxic))
+        self.ids, self.toxic = ids[order], toxic[order]
+        place = np.empty(len(ids), np.int64)
+        place[order] = np.arange(len(ids))
+        row, weight = place[row], self._unit(row, term, count)
+        held = np.bincount(term, minlength=len(factor))
+        tabled = np.argsort(-held, kind="stable")[:TABLED_TERMS]
+        self.column = np.full(len(factor), -1, np.int32)
+        self.column[tabled] = np.arange(len(tabled))
+        blocks, column = -(-len(ids) // BLOCK), self.column[term]
+        has = column >= 0
+        self.postings = np.zeros((blocks, len(tabled), BLOCK), np.float32)
+        self.postings[row[has] // BLOCK, column[has], row[has] % BLOCK] = weight[has]
+        self.peak = np.ascontiguousarray(self.postings.max(axis=2).T)
+        row, term, weight = row[~has], term[~has], weight[~has]
+        by_term = np.argsort(term, kind="stable")
+        self.holders, self.weights = row[by_term].astype(np.int32), weight[by_term].astype(np.float32)
+        self.starts = np.searchsorted(term[by_term], np.arange(len(factor) + 1))
+
+    def _unit(self, row: np.ndarray, term: np.ndarray, count: np.ndarray) -> np.ndarray:
+        """Weights of unit length in each row."""
+        weight = (1 + np.log(count)) * self.factor[term]
+        return weight / np.sqrt(np.bincount(row, weight**2))[row] if len(row) else weight
+
+    def nearest(self, words: Words, skip: np.ndarray | None = None) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """For every row with a known term, numbers and cosines of its nearest examples.
+
+        Ties go to the lower id. ``skip`` holds one example id a row that is passed over.
+        """
+        row, term, count = self.vocabulary.counts(words)
+        weight = self._unit(row, term, count).astype(np.float32)
+        for lo in range(0, len(words.first) - 1, QUERIES):
+            part = slice(*np.searchsorted(row, (lo, lo + QUERIES)))
+            if part.start < part.stop:
+                rows, at = np.unique(row[part], return_inverse=True)
+                found = self._search(at, term[part], weight[part], len(rows), None if skip is None else skip[rows])
+                yield from zip(rows.tolist(), *found)
+
+    def _search(self, row: np.ndarray, term: np.ndarray, weight: np.ndarray, rows: int, skip: np.ndarray | None):
+        """Lists of the numbers and cosines of the nearest examples of each of ``rows`` queries."""
+        blocks, width, _ = self.postings.shape
+        column = self.column[term]
+        has = column >= 0
+        query = np.zeros((rows, width), np.float32)
+        query[row[has], column[has]] = weight[has]
+        row, term, weight = row[~has], term[~has], weight[~has]
+        size = self.starts[term + 1] - self.starts[term]
+        at = np.repeat(self.starts[term] - np.cumsum(size) + size, size) + np.arange(size.sum())
+        cell = np.repeat(row * (blocks * BLOCK), size) + self.holders[at]
+        listed = np.bincount(cell, self.weights[at] * np.repeat(weight, size), rows * blocks * BLOCK)
+        listed = listed.astype(np.float32).reshape(rows, blocks, BLOCK)
+
+        bound = query @ self.peak + listed.max(axis=2)
+        cosine = np.zeros_like(listed)
+        leading = np.zeros(bound.shape, bool)
+        np.put_along_axis(leading, np.argsort(-bound, axis=1)[:, :LEADING_BLOCKS], True, axis=1)
+        least = np.zeros((rows, 1), np.float32)
+        for visit in (leading, ~leading):
+            visit = visit & (bound >= least - 1e-5)
+            for b in np.flatnonzero(visit.any(axis=0)):
+                asked = np.flatnonzero(visit[:, b])
+                cosine[asked, b] = listed[asked, b] + query[asked] @ self.postings[b]
+            flat = cosine.reshape(rows, -1)
+            if skip is not None:
+                flat[:, : len(self.ids)][self.ids == skip[:, None]] = 0
+            least = np.partition(flat, -NEIGHBOURS, axis=1)[:, -NEIGHBOURS, None]
+        numbers, cosines = [], []
+        for values, last in zip(flat, least[:, 0]):
+            near = np.flatnonzero(values > max(last - 2e-6, 1e-6))
+            value = np.round(values[near].astype(np.float64), 6)
+            top = np.lexsort((self.ids[near], -value))[:NEIGHBOURS]
+            numbers.append(near[top])
+            cosines.append(value[top])
         return numbers, cosines
 
-    def vote(self, numbers: np.ndarray, cosines: np.ndarray) -> float:
-        """Share of toxic votes; a vote weighs the inverse of its distance."""
+    def vote(self, numbers: np.ndarray, cosines: np.ndarray) -> float | None:
+        """Share of toxic votes; a vote weighs the inverse of its distance. None without neighbours."""
+        if not len(numbers):
+            return None
         weight = 1 / (1.05 - np.minimum(cosines, 1))
         return float(weight @ self.toxic[numbers] / weight.sum())
 
-    def score(self, vote: float) -> float:
-        return float(self.levels[max(0, np.searchsorted(self.steps, vote + 1e-12) - 1)])
-
 
 def _isotonic(vote: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Rising step function from votes to the observed share of toxic examples."""
@@ -141,75 +211,59 @@ def _isotonic(vote: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return start, hit / size
 
 
-def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per term: examples, and toxic examples, that hold it."""
+def _runs(values: np.ndarray) -> Iterator[tuple[int, int, int]]:
+    """Each run of equal neighbouring values with its bounds."""
+    cuts = np.flatnonzero(np.diff(values)) + 1
+    bounds = [0, *cuts.tolist(), len(values)] if len(values) else []
+    for lo, hi in zip(bounds, bounds[1:]):
+        yield int(values[lo]), lo, hi
+
+
+def _example_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Distinct terms of every example and their counts."""
     for batch in batches:
-        toxic = batch.column(1).to_numpy()
-        for lo, _, words in word_slices(batch.column(0), lower=True, letters=True):
+        for lo, hi, words in word_slices(batch.column(1), lower=True, letters=True):
             rows, terms = _terms(words)
-            order = np.lexsort((rows, terms))
+            order = np.lexsort((terms, rows))
             rows, terms = rows[order], terms[order]
-            new = np.ones(len(rows), bool)
-            new[1:] = (rows[1:] != rows[:-1]) | (terms[1:] != terms[:-1])
-            rows, terms = rows[new], terms[new]
-            start = np.flatnonzero(np.diff(terms, prepend=~terms[:1]))
-            if len(start):
-                hits = np.add.reduceat(toxic[lo + rows], start)
-                counts = np.diff(np.append(start, len(terms)))
-                yield pa.RecordBatch.from_pydict({"term": terms[start].view(np.int64), "n": counts, "hits": hits.astype(np.int64)})
-
-
-def _telling_terms(examples: DataFrame, share: float) -> np.ndarray:
-    """Terms whose share of toxic examples differs from the usual by more than chance."""
-    counted = (
-        examples.select("text", "toxic")
-        .mapInArrow(_count_terms, "term long, n long, hits long")
-        .groupBy("term")
-        .agg(F.sum("n").alias("n"), F.sum("hits").alias("hits"))
-        .where("n >= 3")
-    )
-    off = F.abs(F.col("hits") - F.col("n") * share) / F.sqrt(F.col("n") * share * (1 - share) + 0.25)
-    best = counted.select("term", off.alias("off")).orderBy(F.desc("off"), "term").limit(MAX_TERMS).toArrow()
-    # The largest deviation that chance gives among so many terms.
-    chance = np.sqrt(2 * np.log(max(counted.count(), 2)))
-    return np.sort(best["term"].to_numpy()[best["off"].to_numpy() >= chance].view(np.uint64))
+            first = np.flatnonzero(np.append(True, (np.diff(rows) != 0) | (terms[1:] != terms[:-1]))[: len(rows)])
+            offsets = pa.array(np.searchsorted(rows[first], np.arange(hi - lo + 1)), pa.int32())
+            counts = np.diff(np.append(first, len(rows))).astype(np.int32)
+            lists = [pa.ListArray.from_arrays(offsets, pa.array(v)) for v in (terms[first].view(np.int64), counts)]
+            yield pa.RecordBatch.from_arrays([batch.column(0)[lo:hi], *lists], ["doc_id", "terms", "counts"])
 
 
-def _document_frequencies(documents: DataFrame, terms: np.ndarray) -> tuple[int, np.ndarray]:
+def _document_frequencies(documents: DataFrame, vocabulary: Vocabulary) -> tuple[int, np.ndarray]:
     """Number of documents, and of those that hold each term, over the whole corpus."""
+    shared, size = documents.sparkSession.sparkContext.broadcast(vocabulary), len(vocabulary.terms)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found, rows = np.zeros(len(terms), np.int64), 0
-        probe = ExampleIndex(terms, np.ones(len(terms)))
+        found = np.zeros(size + 1, np.int64)
         for batch in batches:
-            rows += batch.num_rows
+            found[size] += batch.num_rows
             for _, _, words in word_slices(batch.column(0), lower=True, letters=True):
-                found += np.bincount(probe.vectors(words)[1], minlength=len(terms))
-        yield pa.RecordBatch.from_pydict({"term": np.arange(-1, len(terms)), "n": np.concatenate([[rows], found])})
+                found[:size] += np.bincount(shared.value.counts(words)[1], minlength=size)
+        held = np.flatnonzero(found)
+        yield pa.RecordBatch.from_pydict({"term": held, "n": found[held]})
 
-    counted = documents.select("text").mapInArrow(count, "term bigint, n bigint").groupBy("term").sum("n").collect()
-    found = dict(map(tuple, counted))
-    return found.get(-1, 0), np.array([found.get(t, 0) for t in range(len(terms))], np.int64)
+    counted = documents.select("text").mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
+    found = np.zeros(size + 1, np.int64)
+    found[counted["term"].to_numpy()] = counted["n"].to_numpy()
+    return int(found[size]), found[:size]
 
 
-def _example_vectors(index: ExampleIndex):
-    """TF-IDF vectors of the examples, one row for each term of an example."""
-
-    def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch.column(0).to_numpy()
-            for lo, _, words in word_slices(batch.column(1), lower=True, letters=True):
-                row, term, weight = index.vectors(words)
-                yield pa.RecordBatch.from_pydict({"doc_id": ids[lo + row], "term": term, "weight": weight})
+def _telling(row: np.ndarray, term: np.ndarray, toxic: np.ndarray, size: int) -> np.ndarray:
+    """By how many standard deviations the toxic examples of each term differ from their usual share."""
+    held, hits, share = np.bincount(term, minlength=size), np.bincount(term, toxic[row], size), toxic.mean()
+    return np.abs(hits - held * share) / np.sqrt(held * share * (1 - share) + 0.25)
 
-    return vectors
 
-
-def fit_examples(documents: DataFrame, labels: DataFrame) -> ExampleIndex:
-    """Build the index from ``labels`` (doc_id, toxic).
+def fit_examples(documents: DataFrame, labels: DataFrame) -> tuple[ExampleIndex | None, Calibration]:
+    """Build the index from ``labels`` (doc_id, toxic) and calibrate its votes.
 
     At most ``MAX_EXAMPLES`` labelled rows are used, picked by a hash of their id;
-    everything counted over the corpus covers all of ``documents``.
+    document frequencies cover all of ``documents``. There is no index unless both
+    labels occur.
     """
     chosen = (
         labels.where("toxic in (0, 1) and doc_id is not null")
@@ -220,47 +274,54 @@ def fit_examples(documents: DataFrame, labels: DataFrame) -> ExampleIndex:
     )
     with WorkTables(documents.sparkSession, "toxicity") as work:
         found = documents.select("doc_id", "text").join(F.broadcast(work.table(chosen)), "doc_id")
-        examples = work.table(found.dropDuplicates(["doc_id"]).select(F.col("doc_id").cast("long").alias("doc_id"), "text", "toxic"))
+        found = found.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.col("toxic").cast("int").alias("toxic"))
+        examples = work.table(found.groupBy("doc_id").agg(F.max("toxic").alias("toxic"), F.min("text").alias("text")))
         rows = examples.select("doc_id", "toxic").orderBy("doc_id").toArrow()
-        ids, toxic = rows["doc_id"].to_numpy(), rows["toxic"].to_numpy().astype(np.int32)
+        ids, toxic = rows["doc_id"].to_numpy(), rows["toxic"].to_numpy()
         if not 0 < toxic.sum() < len(toxic):
-            return ExampleIndex(np.zeros(0, np.uint64), np.zeros(0))
-        terms = _telling_terms(examples, float(toxic.mean()))
-        n, held = _document_frequencies(documents, terms)
-        index = ExampleIndex(terms, np.log((n + 1) / (held + 0.5)), ids, toxic)
-        schema = "doc_id long, term long, weight double"
-        entries = examples.select("doc_id", "text").mapInArrow(_example_vectors(index), schema).orderBy("doc_id", "term").toArrow()
-    row, term, weight = (entries[c].to_numpy() for c in ("doc_id", "term", "weight"))
-    row = np.searchsorted(ids, row)
-    index.postings = np.zeros((-(-len(ids) // BLOCK), len(terms), BLOCK), np.float32)
-    index.postings[row // BLOCK, term, row % BLOCK] = weight
-    index.peak = index.postings.max(axis=2)
-
-    votes = {}
-    for i, lo, hi in _runs(row):
-        numbers, cosines = index.nearest(term[lo:hi], weight[lo:hi], skip=i)
-        if len(numbers):
-            votes[i] = index.vote(numbers, cosines)
-    silent = np.setdiff1d(np.arange(len(toxic)), list(votes))
-    index.unknown = float(toxic[silent].sum() / max(len(silent), 1))
-    if votes:
-        index.steps, index.levels = _isotonic(np.array(list(votes.values())), toxic[list(votes)])
-    return index
-
+            return None, Calibration()
+        schema = "doc_id long, terms array<long>, counts array<int>"
+        held = examples.select("doc_id", "text").mapInArrow(_example_terms, schema).toArrow().combine_chunks()
+        lists = held["terms"].combine_chunks()
+        row = np.repeat(np.searchsorted(ids, held["doc_id"].to_numpy()), lists.value_lengths().to_numpy())
+        terms, term = np.unique(lists.flatten().to_numpy().view(np.uint64), return_inverse=True)
+        if not len(terms):
+            return None, Calibration(unknown=float(toxic.mean()))
+        vocabulary = Vocabulary(terms)
+        n, held_by = _document_frequencies(documents, vocabulary)
+        factor = np.log((n + 1) / (held_by + 0.5)) * (1 + _telling(row, term, toxic, len(terms)))
+        index = ExampleIndex(vocabulary, factor, ids, toxic, (row, term, held["counts"].combine_chunks().flatten().to_numpy()))
+        votes = _votes(examples.select("doc_id", "toxic", "text"), index).select("toxic", "vote").toArrow()
+    toxic, vote = votes["toxic"].to_numpy(), votes["vote"].to_numpy()
+    silent = np.isnan(vote)
+    calibration = Calibration(unknown=float(toxic[silent].sum() / max(silent.sum(), 1)))
+    if not silent.all():
+        calibration.steps, calibration.levels = _isotonic(vote[~silent], toxic[~silent])
+    return index, calibration
+
+
+def _votes(examples: DataFrame, index: ExampleIndex) -> DataFrame:
+    """The vote on every example by all others; null without neighbours."""
+    shared = examples.sparkSession.sparkContext.broadcast(index)
+
+    def votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index = shared.value
+        for batch in batches:
+            found: list[float | None] = [None] * batch.num_rows
+            ids = batch.column(0).to_numpy()
+            for lo, hi, words in word_slices(batch.column(2), lower=True, letters=True):
+                for i, numbers, cosines in index.nearest(words, skip=ids[lo:hi]):
+                    found[lo + i] = index.vote(numbers, cosines)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(found, pa.float64())], ["doc_id", "toxic", "vote"])
 
-def _runs(values: np.ndarray) -> Iterator[tuple[int, int, int]]:
-    """Each run of equal neighbouring values with its bounds."""
-    cuts = np.flatnonzero(np.diff(values)) + 1
-    bounds = [0, *cuts.tolist(), len(values)] if len(values) else []
-    for lo, hi in zip(bounds, bounds[1:]):
-        yield int(values[lo]), lo, hi
+    return examples.mapInArrow(votes, "doc_id long, toxic int, vote double")
 
 
-def score_documents(documents: DataFrame, index: ExampleIndex) -> DataFrame:
+def score_documents(documents: DataFrame, index: ExampleIndex | None, calibration: Calibration) -> DataFrame:
     """All columns of ``documents``, plus ``score`` and ``neighbours``.
 
-    The index is part of the task's code; its size is bounded by ``MAX_EXAMPLES``
-    and ``MAX_TERMS``. Columns of these two names are replaced.
+    Every task reads the whole index; ``MAX_EXAMPLES`` bounds its size. Columns of
+    these two names are replaced.
     """
     shared = documents.sparkSession.sparkContext.broadcast(index)
     documents = documents.drop("score", "neighbours")
@@ -270,18 +331,13 @@ def score_documents(documents: DataFrame, index: ExampleIndex) -> DataFrame:
         index = shared.value
         kind = pa.list_(pa.struct([("doc_id", pa.int64()), ("similarity", pa.float64()), ("toxic", pa.int32())]))
         for batch in batches:
-            scores = np.full(batch.num_rows, index.unknown)
+            scores = np.full(batch.num_rows, calibration.unknown)
             near: list[list[dict]] = [[] for _ in range(batch.num_rows)]
-            for first, _, words in word_slices(batch.column(place), lower=True, letters=True):
-                row, term, weight = index.vectors(words)
-                for i, lo, hi in _runs(row):
-                    numbers, cosines = index.nearest(term[lo:hi], weight[lo:hi])
-                    if len(numbers):
-                        scores[first + i] = index.score(index.vote(numbers, cosines))
-                        near[first + i] = [
-                            {"doc_id": int(index.ids[n]), "similarity": float(c), "toxic": int(index.toxic[n])}
-                            for n, c in zip(numbers, cosines)
-                        ]
+            for first, _, words in word_slices(batch.column(place), lower=True, letters=True) if index else ():
+                for i, numbers, cosines in index.nearest(words):
+                    scores[first + i] = calibration.score(index.vote(numbers, cosines))
+                    voters = zip(index.ids[numbers].tolist(), cosines.tolist(), index.toxic[numbers].tolist())
+                    near[first + i] = [{"doc_id": d, "similarity": c, "toxic": t} for d, c, t in voters]
             names = [*batch.schema.names, "score", "neighbours"]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores), pa.array(near, kind)], names)
 
@@ -300,8 +356,8 @@ def toxicity_scores(documents: DataFrame, labels: DataFrame) -> DataFrame:
     ``predicted`` is 1 from a score of ``TOXIC_FROM`` on. Labels of held-out rows
     are never read.
     """
-    index = fit_examples(documents, labels.where(~held_out(F.col("doc_id"))))
-    return score_documents(documents.select("doc_id", "text"), index).select(
+    fitted = fit_examples(documents, labels.where(~held_out(F.col("doc_id"))))
+    return score_documents(documents.select("doc_id", "text"), *fitted).select(
         "doc_id",
         held_out(F.col("doc_id")).alias("held_out"),
         "score",

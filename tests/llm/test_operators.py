@@ -3,8 +3,10 @@
 All texts, ids, keys and vectors are made up for the tests.
 """
 
+import math
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -270,6 +272,45 @@ def test_toxicity_on_held_out_rows(spark):
     assert any(r["neighbours"] for r in held if r["toxic"])
 
 
+def test_nearest_examples_equal_all_cosines(spark):
+    """Every term counts, however rare or telling: compared with cosines of all pairs in plain Python."""
+    rng = random.Random(5)
+    texts = {i: " ".join(f"{rng.choice('abcdefg') * 3}{rng.randrange(9) ** 3}" for _ in range(rng.choice([1, 5, 40, 300]))) for i in range(400)}
+    texts |= {400: texts[3], 401: texts[3].upper(), 402: "nowhere"}
+    toxic = {i: int("aaa1" in texts[i].split()) for i in range(0, 400, 2)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(3)
+    labels = spark.createDataFrame(list(toxic.items()), "doc_id long, toxic int")
+
+    def terms(text):
+        words = text.lower().split()
+        return Counter([("word", w) for w in words] + [(k, w[:k]) for w in words for k in (4, 5, 6) if len(w) >= k])
+
+    counts = {i: terms(t) for i, t in texts.items()}
+    held, examples, hits = Counter(), Counter(), Counter()
+    for i, c in counts.items():
+        held.update(c.keys())
+        examples.update(c.keys() if i in toxic else ())
+        hits.update(c.keys() if toxic.get(i) else ())
+    share = sum(toxic.values()) / len(toxic)
+
+    def factor(t):
+        off = abs(hits[t] - examples[t] * share) / math.sqrt(examples[t] * share * (1 - share) + 0.25)
+        return math.log((len(texts) + 1) / (held[t] + 0.5)) * (1 + off)
+
+    vectors = {}
+    for i, c in counts.items():
+        v = {t: (1 + math.log(n)) * factor(t) for t, n in c.items() if examples[t]}
+        norm = math.sqrt(sum(w * w for w in v.values()))
+        vectors[i] = {t: w / norm for t, w in v.items()}
+    scored = toxicity.score_documents(docs, *toxicity.fit_examples(docs, labels)).collect()
+    assert len(scored) == len(texts)
+    for r in scored:
+        cosines = {e: sum(w * vectors[e].get(t, 0) for t, w in vectors[r["doc_id"]].items()) for e in toxic}
+        best = sorted((c for c in cosines.values() if c > 1e-5), reverse=True)[: toxicity.NEIGHBOURS]
+        assert [n["similarity"] for n in r["neighbours"]] == pytest.approx(best, abs=1e-5)
+        assert all(cosines[n["doc_id"]] == pytest.approx(n["similarity"], abs=1e-5) for n in r["neighbours"])
+
+
 def test_edited_benchmark_copies_are_found(spark):
     item, other = _words(50, 30), _words(51, 30)
     edited = item[:8] + ["changed"] + item[9:15] + item[16:22] + ["added"] + item[22:]
