@@ -63,23 +63,26 @@ def _terms(words: Words) -> tuple[np.ndarray, np.ndarray]:
 
 
 class Vocabulary:
-    """Sorted term hashes, with quick rejection of other words."""
+    """Sorted term hashes. ``slots`` leads from the low bits of a hash to its number."""
 
     LOW = np.uint64((1 << 22) - 1)
 
     def __init__(self, terms: np.ndarray):
         self.terms = terms
-        self.probe = np.zeros(int(self.LOW) + 1, bool)
-        self.probe[terms & self.LOW] = True
+        low = (terms & self.LOW).astype(np.int64)
+        self.slots = np.full(int(self.LOW) + 1, -1, np.int32)
+        self.slots[low] = np.arange(len(terms))
+        #: Terms that share their low bits with another one are searched for.
+        self.slots[np.bincount(low, minlength=len(self.slots)) > 1] = -2
 
     def counts(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Row, term number and count of every known term of a row, in this order."""
         rows, terms = _terms(words)
-        likely = self.probe[terms & self.LOW]
-        rows, terms = rows[likely], terms[likely]
-        if not len(terms):
-            return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
-        at = np.minimum(np.searchsorted(self.terms, terms), len(self.terms) - 1)
+        at = self.slots[terms & self.LOW]
+        likely = at != -1
+        rows, terms, at = rows[likely], terms[likely], at[likely].astype(np.int64)
+        shared = at == -2
+        at[shared] = np.minimum(np.searchsorted(self.terms, terms[shared]), len(self.terms) - 1)
         known = self.terms[at] == terms
         key, count = np.unique(rows[known] * len(self.terms) + at[known], return_counts=True)
         return key // len(self.terms), key % len(self.terms), count
