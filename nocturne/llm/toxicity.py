@@ -19,9 +19,11 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -69,11 +71,15 @@ class Vocabulary:
 
     def __init__(self, terms: np.ndarray):
         self.terms = terms
-        low = (terms & self.LOW).astype(np.int64)
-        self.slots = np.full(int(self.LOW) + 1, -1, np.int32)
-        self.slots[low] = np.arange(len(terms))
-        #: Terms that share their low bits with another one are searched for.
-        self.slots[np.bincount(low, minlength=len(self.slots)) > 1] = -2
+
+    @cached_property
+    def slots(self) -> np.ndarray:
+        """Term number by low bits, -1 without one and -2 with several. Made in the tasks, so it is never sent."""
+        low = (self.terms & self.LOW).astype(np.int64)
+        slots = np.full(int(self.LOW) + 1, -1, np.int32)
+        slots[low] = np.arange(len(self.terms))
+        slots[np.bincount(low, minlength=len(slots)) > 1] = -2
+        return slots
 
     def counts(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Row, term number and count of every known term of a row, in this order."""
@@ -261,8 +267,8 @@ def _telling(row: np.ndarray, term: np.ndarray, toxic: np.ndarray, size: int) ->
     return np.abs(hits - held * share) / np.sqrt(held * share * (1 - share) + 0.25)
 
 
-def fit_examples(documents: DataFrame, labels: DataFrame) -> tuple[ExampleIndex | None, Calibration]:
-    """Build the index from ``labels`` (doc_id, toxic) and calibrate its votes.
+def fit_examples(documents: DataFrame, labels: DataFrame) -> tuple[Broadcast | None, Calibration]:
+    """Build the index from ``labels`` (doc_id, toxic), share it with all tasks and calibrate its votes.
 
     At most ``MAX_EXAMPLES`` labelled rows are used, picked by a hash of their id;
     document frequencies cover all of ``documents``. There is no index unless both
@@ -294,18 +300,18 @@ def fit_examples(documents: DataFrame, labels: DataFrame) -> tuple[ExampleIndex
         n, held_by = _document_frequencies(documents, vocabulary)
         factor = np.log((n + 1) / (held_by + 0.5)) * (1 + _telling(row, term, toxic, len(terms)))
         index = ExampleIndex(vocabulary, factor, ids, toxic, (row, term, held["counts"].combine_chunks().flatten().to_numpy()))
-        votes = _votes(examples.select("doc_id", "toxic", "text"), index).select("toxic", "vote").toArrow()
+        shared = documents.sparkSession.sparkContext.broadcast(index)
+        votes = _votes(examples.select("doc_id", "toxic", "text"), shared).select("toxic", "vote").toArrow()
     toxic, vote = votes["toxic"].to_numpy(), votes["vote"].to_numpy()
     silent = np.isnan(vote)
     calibration = Calibration(unknown=float(toxic[silent].sum() / max(silent.sum(), 1)))
     if not silent.all():
         calibration.steps, calibration.levels = _isotonic(vote[~silent], toxic[~silent])
-    return index, calibration
+    return shared, calibration
 
 
-def _votes(examples: DataFrame, index: ExampleIndex) -> DataFrame:
+def _votes(examples: DataFrame, shared: Broadcast) -> DataFrame:
     """The vote on every example by all others; null without neighbours."""
-    shared = examples.sparkSession.sparkContext.broadcast(index)
 
     def votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = shared.value
@@ -320,18 +326,18 @@ def _votes(examples: DataFrame, index: ExampleIndex) -> DataFrame:
     return examples.mapInArrow(votes, "doc_id long, toxic int, vote double")
 
 
-def score_documents(documents: DataFrame, index: ExampleIndex | None, calibration: Calibration) -> DataFrame:
+def score_documents(documents: DataFrame, shared: Broadcast | None, calibration: Calibration) -> DataFrame:
     """All columns of ``documents``, plus ``score`` and ``neighbours``.
 
-    Every task reads the whole index; ``MAX_EXAMPLES`` bounds its size. Columns of
-    these two names are replaced.
+    ``shared`` and ``calibration`` come from ``fit_examples``. Every task reads the
+    whole index; ``MAX_EXAMPLES`` bounds its size. Columns of these two names are
+    replaced.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(index)
     documents = documents.drop("score", "neighbours")
     place = documents.columns.index("text")
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = shared.value
+        index = shared.value if shared else None
         kind = pa.list_(pa.struct([("doc_id", pa.int64()), ("similarity", pa.float64()), ("toxic", pa.int32())]))
         for batch in batches:
             scores = np.full(batch.num_rows, calibration.unknown)
