@@ -33,19 +33,26 @@ from nocturne.functions.columns import (
 # Timestamps, rollover, duration
 # ----------------------------------------------------------------------------
 
+def _clock(time_col: Column) -> tuple[Column, Column]:
+    """Hour and minute as written."""
+    parts = F.split(time_col, ":")
+    return parts.getItem(0).try_cast("int"), parts.getItem(1).try_cast("int")
+
+
+def readable_clock(time_col: Column, ampm_col: Column) -> Column:
+    """Whether a clock time can be placed in a day: hour 1-12, minute 0-59, AM or PM."""
+    h, m = _clock(time_col)
+    return F.coalesce(h.between(1, 12) & m.between(0, 59) & ampm_col.isNotNull(), F.lit(False))
+
+
 def note_timestamp(time_col: Column, ampm_col: Column, year: Column) -> Column:
-    """The note's date plus a clock time and AM/PM, or NULL when any part is
-    missing, the hour is not 1-12, the minute not 0-59, the year not four digits
-    or the date not a real calendar date."""
-    h = F.split(time_col, ":").getItem(0).try_cast("int")
-    m = F.split(time_col, ":").getItem(1).try_cast("int")
+    """The note's date plus a clock time and AM/PM, or NULL when the clock time is
+    not readable, the year not four digits or the date not a real calendar date."""
+    h, m = _clock(time_col)
     h24 = F.when(ampm_col == "AM", F.when(h == 12, 0).otherwise(h)).otherwise(
         F.when(h == 12, 12).otherwise(h + 12)
     )
-    ok = (
-        F.col("date_month").isNotNull() & year.between(1000, 9999)
-        & h.between(1, 12) & m.between(0, 59) & ampm_col.isNotNull()
-    )
+    ok = F.col("date_month").isNotNull() & year.between(1000, 9999) & readable_clock(time_col, ampm_col)
     return F.when(
         ok,
         F.try_make_timestamp_ntz(

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from itertools import islice
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -101,12 +101,11 @@ STATE_SCHEMA = T.StructType([
 ])
 
 
-def note_candidates(notes_with_runs: DataFrame, runs: DataFrame) -> DataFrame:
-    """Parse arriving note rows into state rows: one per note_id (its latest
-    version among them) with the version key and the episode, if any."""
+def parsed_versions(notes_with_runs: DataFrame, runs: DataFrame) -> DataFrame:
+    """Every note row as a state row, with its version key and episode, if any."""
     stages = U.note_stages(notes_with_runs, runs, keep_extra=("revised_at",))
     valid = F.col("start_dt").isNotNull() & F.col("duration_hr").isNotNull()
-    rows = stages.select(
+    return stages.select(
         "note_id",
         version_key(F.col("revised_at"), F.col("uploaded_at"), F.col("upload_id")).alias("vkey"),
         valid.alias("has_episode"),
@@ -114,7 +113,11 @@ def note_candidates(notes_with_runs: DataFrame, runs: DataFrame) -> DataFrame:
         F.col("interruptions").cast("double").alias("interruptions"),
         "intr_start_mins_list", "intr_end_mins_list", "intr_start_mean_min", "intr_end_mean_min",
     )
-    return merge_state(rows)
+
+
+def note_candidates(notes_with_runs: DataFrame, runs: DataFrame) -> DataFrame:
+    """State rows of arriving notes: one per note_id, its latest version among them."""
+    return merge_state(parsed_versions(notes_with_runs, runs))
 
 
 def merge_state(rows: DataFrame) -> DataFrame:
@@ -128,6 +131,25 @@ def current_episodes(state: DataFrame) -> DataFrame:
     return state.where(F.col("has_episode")).select(*EPISODE_OUT)
 
 
+def episode_history(versions: DataFrame) -> DataFrame:
+    """Every version of :func:`parsed_versions` that was current at some time and gave an episode.
+
+    A version is current from its upload's time (``valid_from``) until an upload brings a
+    newer one (``valid_to``, NULL until then), whether or not that one gives an episode.
+    Versions that arrive after a newer one never count. The windows hold the versions of
+    one note, at most one for each upload time."""
+    cols = [c for c in versions.columns if c != "note_id"]
+    newest = F.max_by(F.struct(*cols), "vkey").alias("_r")
+    arrived = versions.groupBy("note_id", F.col("vkey.uploaded_at").alias("valid_from")).agg(newest)
+    in_order = Window.partitionBy("note_id").orderBy("valid_from")
+    before = F.max("_r.vkey").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    current = arrived.withColumn("_before", before).where("_before is null or _r.vkey > _before")
+    closed = current.withColumn("valid_to", F.lead("valid_from").over(in_order))
+    return closed.where("_r.has_episode").select(
+        "note_id", "valid_from", "valid_to", *[F.col(f"_r.{c}").alias(c) for c in EPISODE_OUT if c != "note_id"]
+    )
+
+
 class EpisodeStore:
     """A maintained episodes table keyed by note_id, under ``root``.
 

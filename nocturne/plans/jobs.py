@@ -9,6 +9,7 @@ runs on any source.
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +25,10 @@ from nocturne.plans import audits as A
 from nocturne.plans import consolidation as C
 from nocturne.plans import csv_files as CF
 from nocturne.plans import outputs as O
+from nocturne.plans import regularity as RG
+from nocturne.plans import research as RS
 from nocturne.plans import residents as RE
+from nocturne.plans import unread as UN
 from nocturne.plans import uploads as U
 from nocturne.plans import wakefulness as W
 from nocturne.sources import csv_bodies
@@ -444,6 +448,20 @@ def night_wakefulness_peaks(spark: SparkSession, folder: str) -> DataFrame:
     return W.night_wakefulness_peaks(C.consolidated_episodes(up, notes))
 
 
+def sleep_regularity(spark: SparkSession, folder: str) -> DataFrame:
+    """How alike each person's days are, block by block."""
+    return RG.sleep_regularity(_stored_consolidated(spark, folder))
+
+
+def research_sleep_export(spark: SparkSession, folder: str, key: bytes | None = None) -> DataFrame:
+    """All residents' sleep histories under code names and moved dates, written and read back.
+
+    Exports with the same secret ``key`` fit together. Without one, a new random key is
+    used and forgotten, so nobody can link the subjects to names or to another export."""
+    counted = RE.counted_episodes(RE.resident_candidates(*_inputs(spark, folder)))
+    return materialize(spark, RS.research_export(counted, key or secrets.token_bytes(32)), "research-export")
+
+
 # ----------------------------------------------------------------------------
 # Across uploads: latest versions, incremental and streaming maintenance
 # ----------------------------------------------------------------------------
@@ -464,10 +482,25 @@ def consolidated_episodes(spark: SparkSession, folder: str) -> DataFrame:
     return C.consolidated_episodes(up, notes)
 
 
+def _stored_consolidated(spark: SparkSession, folder: str) -> DataFrame:
+    return materialize(spark, consolidated_episodes(spark, folder), "consolidated-episodes")
+
+
 def consolidated_block_report(spark: SparkSession, folder: str) -> DataFrame:
+    return U.block_report(_stored_consolidated(spark, folder), keys=("Name",))
+
+
+def episode_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every state of every night with the time over which it was current, written and read back."""
+    up, notes, _ = _inputs(spark, folder)
+    versions = C.parsed_versions(notes, U.runs_with_layout(up, "raw"))
+    return materialize(spark, C.episode_history(versions), "episode-history")
+
+
+def unread_note_formats(spark: SparkSession, folder: str) -> DataFrame:
+    """Shapes of dates and times that cost notes their episode."""
     up, notes, _ = _inputs(spark, folder)
-    eps = materialize(spark, C.consolidated_episodes(up, notes), "consolidated-episodes")
-    return U.block_report(eps, keys=("Name",))
+    return UN.unread_note_formats(up, notes)
 
 
 def incremental_episode_merge(spark: SparkSession, folder: str, store_root: str | None = None,
