@@ -22,6 +22,7 @@ from nocturne.operators import report as R
 from nocturne.operators.episodes import coerce_parsed
 from nocturne.functions.columns import normalized_name
 from nocturne.plans import audits as A
+from nocturne.plans import charts as CH
 from nocturne.plans import consolidation as C
 from nocturne.plans import csv_files as CF
 from nocturne.plans import outputs as O
@@ -414,6 +415,11 @@ def fetch_job_reports(spark: SparkSession, folder: str, upload_id: int | None =
     return O.fetch_job_reports(spark, job_dir or _written_reports(spark, folder), upload_id)
 
 
+def person_chart_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Everybody's sleep charts as PDF files, written to a new job folder and read back."""
+    return CH.write_charts(valid_episodes(spark, folder), fresh_path(spark, "charts"))
+
+
 def export_parsed_episodes(spark: SparkSession, folder: str) -> DataFrame:
     up = T.uploads(spark, folder)
     job_dir = fresh_path(spark, "parsed-export")
