@@ -105,8 +105,9 @@ def similar_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
     """Per row: ``doc_id, n_lines, removed``, the numbers of the lines that go, from 0."""
     place = ["doc_id", "line"]
     with WorkTables(documents.sparkSession, "lines") as work:
-        lines = _lines(documents)
-        sets = lines.select(*place, _by_rarity("text", _rarity_levels(lines)).alias("words")).where(F.array_size("words") > 0)
+        # Tested on the text: a test of the sets would be pushed below them and make them twice.
+        lines = _lines(documents).where(F.col("text").rlike(WORD))
+        sets = lines.select(*place, _by_rarity("text", _rarity_levels(lines)).alias("words"))
         size = F.array_size("words")
         described = sets.select(
             *place,
