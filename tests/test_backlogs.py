@@ -38,3 +38,14 @@ def test_folders_of_people_are_dealt_over_all_tasks_and_read_by_spark_too(spark,
     listed = spark.read.schema(rows.schema).parquet(path).select("run", "slug", "id")
     named = read_folders(rows.select("run", "slug").distinct(), path, ("run", "slug"), rows.schema)
     assert sorted(map(tuple, listed.collect())) == want and sorted(map(tuple, named.collect())) == want
+
+
+def test_files_that_wait_are_streamed_together(spark, tmp_path):
+    uploads, notes = _tables(spark, 6)
+    uploads.write.parquet(str(tmp_path / "uploads.parquet"))
+    notes.repartition(6, "upload_id").write.option("maxRecordsPerFile", 2).parquet(str(tmp_path / "note_exports.parquet"))
+    assert sum(f.endswith(".parquet") for f in os.listdir(tmp_path / "note_exports.parquet")) > 4
+    stream = jobs._run_stream(spark, str(tmp_path))
+    assert stream.steps.done().count() == 1
+    got, want = stream.report(), C.consolidated_block_report(uploads, notes)
+    assert sorted(map(str, got.collect())) == sorted(map(str, want.select(got.columns).collect()))
