@@ -35,10 +35,10 @@ REPORT_VERSIONS = T.StructType([T.StructField("batch_id", T.LongType()), *[REPOR
 
 
 class StreamingReports:
-    """Maintained episodes and block reports under ``root``."""
+    """Maintained episodes and block reports under ``root``; without ``reports``, episodes only."""
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
+    def __init__(self, spark: SparkSession, root: str, reports: bool = True):
+        self.spark, self.reports = spark, reports
         self.store = C.EpisodeStore(spark, root)
         self.steps = self.store.steps
 
@@ -54,19 +54,23 @@ class StreamingReports:
         before = self.store.versions()
         step = self.steps.begin()
         arrived = self.steps.write("versions", step, C.note_candidates(batch, U.runs_with_layout(uploads, "raw")))
+        if self.reports:
+            self._renew_reports(arrived, before, batch_id, step)
+        self.steps.finish(step, self.spark.range(batch_id, batch_id + 1))
+
+    def _renew_reports(self, arrived: DataFrame, before: DataFrame, batch_id: int, step: str) -> None:
         with WorkTables(self.spark, "stream-batch") as work:
             people = work.table(C.people_of(arrived, before))
             episodes = work.table(C.episodes_of(people, before.unionByName(arrived)))
             fresh = people.join(U.block_report(episodes, keys=("Name",)), "Name", "left")
             batch_no = F.lit(batch_id).cast("long").alias("batch_id")
             self.steps.write("report", step, fresh.select(batch_no, *REPORT_COLUMNS))
-        self.steps.finish(step, self.spark.range(batch_id, batch_id + 1))
 
 
 def start_upsert_stream(spark: SparkSession, note_stream: DataFrame, uploads: DataFrame, root: str,
-                        checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Start the streaming upsert of episodes and reports into ``root``."""
-    target = StreamingReports(spark, root)
+                        checkpoint: str, available_now: bool = True, reports: bool = True) -> StreamingQuery:
+    """Start the streaming upsert of episodes, and of reports if wanted, into ``root``."""
+    target = StreamingReports(spark, root, reports)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         target.process_batch(batch, batch_id, uploads)

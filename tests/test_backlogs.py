@@ -49,3 +49,13 @@ def test_files_that_wait_are_streamed_together(spark, tmp_path):
     assert stream.steps.done().count() == 1
     got, want = stream.report(), C.consolidated_block_report(uploads, notes)
     assert sorted(map(str, got.collect())) == sorted(map(str, want.select(got.columns).collect()))
+
+
+def test_the_episode_stream_computes_no_reports(spark, tmp_path):
+    uploads, notes = _tables(spark, 3)
+    uploads.write.parquet(str(tmp_path / "uploads.parquet"))
+    notes.write.parquet(str(tmp_path / "note_exports.parquet"))
+    stream = jobs._run_stream(spark, str(tmp_path), reports=False)
+    assert not os.path.exists(os.path.join(stream.steps.root, "report"))
+    assert sorted(map(str, stream.store.current().collect())) == sorted(
+        map(str, C.consolidated_episodes(uploads, notes).collect()))
