@@ -15,6 +15,7 @@ adds its own versions, and readers pick the latest ones.
 from __future__ import annotations
 
 from itertools import islice
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -29,6 +30,9 @@ EPISODE_OUT = (
     "intr_start_mins_list", "intr_end_mins_list", "intr_start_mean_min", "intr_end_mean_min",
 )
 
+#: Most steps in which a backlog of uploads is applied, however long it is.
+BACKLOG_STEPS = 8
+
 
 def _oldest() -> Column:
     return F.lit("0001-01-01 00:00:00").cast("timestamp_ntz")
@@ -191,13 +195,16 @@ def people_of(arrived: DataFrame, versions: DataFrame) -> DataFrame:
 
 
 def incremental_episode_merge(spark: SparkSession, uploads: DataFrame, notes: DataFrame, store: EpisodeStore,
-                              batch_size: int = 1, max_batches: int | None = None) -> DataFrame:
+                              batch_size: int | None = None, max_batches: int | None = None) -> DataFrame:
     """Apply accepted raw uploads in arrival order (uploaded_at, upload_id),
     ``batch_size`` uploads per committed step, skipping uploads the store has
-    already applied. Stopping after ``max_batches`` steps and calling again
+    already applied. Each step reads the notes table, so by default a long backlog
+    is split into at most ``BACKLOG_STEPS`` steps; a short one takes one upload a
+    step. Stopping after ``max_batches`` steps and calling again
     resumes at the first unapplied upload. Returns the maintained table."""
     runs = U.runs_with_layout(uploads, "raw")
     pending = runs.join(store.applied_uploads(), "upload_id", "left_anti").orderBy("uploaded_at", "upload_id")
+    batch_size = batch_size or max(1, ceil(pending.count() / BACKLOG_STEPS))
     ids = (r["upload_id"] for r in pending.select("upload_id").toLocalIterator())
     done = 0
     while (max_batches is None or done < max_batches) and (batch := list(islice(ids, batch_size))):

@@ -59,3 +59,13 @@ def test_the_episode_stream_computes_no_reports(spark, tmp_path):
     assert not os.path.exists(os.path.join(stream.steps.root, "report"))
     assert sorted(map(str, stream.store.current().collect())) == sorted(
         map(str, C.consolidated_episodes(uploads, notes).collect()))
+
+
+def test_a_long_backlog_of_uploads_takes_few_steps(spark, tmp_path):
+    uploads, notes = _tables(spark, 20)
+    store = C.EpisodeStore(spark, str(tmp_path))
+    C.incremental_episode_merge(spark, uploads, notes, store, max_batches=2)
+    assert {r["upload_id"] for r in store.applied_uploads().collect()} == set(range(1, 7))
+    got = C.incremental_episode_merge(spark, uploads, notes, store)
+    assert store.steps.done().select("step").distinct().count() <= 2 + C.BACKLOG_STEPS
+    assert sorted(map(str, got.collect())) == sorted(map(str, C.consolidated_episodes(uploads, notes).collect()))
