@@ -135,21 +135,26 @@ def current_episodes(state: DataFrame) -> DataFrame:
     return state.where(F.col("has_episode")).select(*EPISODE_OUT)
 
 
-def episode_history(versions: DataFrame) -> DataFrame:
-    """Every version of :func:`parsed_versions` that was current at some time and gave an episode.
+def version_spans(versions: DataFrame, arrival: Column) -> DataFrame:
+    """When each version (``_r``) of a note was current, by the ``arrival`` of its upload.
 
-    A version is current from its upload's time (``valid_from``) until an upload brings a
-    newer one (``valid_to``, NULL until then), whether or not that one gives an episode.
-    Versions that arrive after a newer one never count. The windows hold the versions of
-    one note, at most one for each upload time."""
+    A version is current from its arrival (``valid_from``) until a newer one arrives
+    (``valid_to``, NULL until then), whether or not that one gives an episode. Versions
+    that arrive after a newer one never count. The windows hold the versions of one note,
+    at most one for each arrival."""
     cols = [c for c in versions.columns if c != "note_id"]
     newest = F.max_by(F.struct(*cols), "vkey").alias("_r")
-    arrived = versions.groupBy("note_id", F.col("vkey.uploaded_at").alias("valid_from")).agg(newest)
+    arrived = versions.groupBy("note_id", arrival.alias("valid_from")).agg(newest)
     in_order = Window.partitionBy("note_id").orderBy("valid_from")
     before = F.max("_r.vkey").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     current = arrived.withColumn("_before", before).where("_before is null or _r.vkey > _before")
-    closed = current.withColumn("valid_to", F.lead("valid_from").over(in_order))
-    return closed.where("_r.has_episode").select(
+    return current.withColumn("valid_to", F.lead("valid_from").over(in_order))
+
+
+def episode_history(versions: DataFrame) -> DataFrame:
+    """Every version of :func:`parsed_versions` that was current at some time and gave an
+    episode, with the upload times between which it was current."""
+    return version_spans(versions, F.col("vkey.uploaded_at")).where("_r.has_episode").select(
         "note_id", "valid_from", "valid_to", *[F.col(f"_r.{c}").alias(c) for c in EPISODE_OUT if c != "note_id"]
     )
 
@@ -179,12 +184,15 @@ class EpisodeStore:
         return current_episodes(merge_state(self.versions()))
 
 
-def episodes_of(people: DataFrame, versions: DataFrame) -> DataFrame:
-    """Current episodes of some people (column ``Name``).
-
-    Only notes that ever bore one of the names are merged."""
+def versions_of(people: DataFrame, versions: DataFrame) -> DataFrame:
+    """All versions of the notes that ever bore the name of some people (column ``Name``)."""
     notes = versions.join(people, "Name", "left_semi").select("note_id").distinct()
-    merged = merge_state(versions.join(notes, "note_id", "left_semi"))
+    return versions.join(notes, "note_id", "left_semi")
+
+
+def episodes_of(people: DataFrame, versions: DataFrame) -> DataFrame:
+    """Current episodes of some people (column ``Name``)."""
+    merged = merge_state(versions_of(people, versions))
     return current_episodes(merged).join(people, "Name", "left_semi")
 
 

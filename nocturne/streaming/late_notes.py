@@ -1,29 +1,33 @@
 """Structured Streaming: audit how often late notes reshape reports.
 
 A person's six-month blocks are laid back from the last night, so one late or
-amended note can move all of them. Uploads are applied in arrival order. For each,
+amended note can move all of them. Uploads count in arrival order. For each,
 the first and last night of the people it touches are compared before and after,
-and people whose bounds moved within known history get a row. An upload's notes,
-the new bounds and the audit rows count together once it is done, so a stop and
-restart changes nothing.
+and people whose bounds moved within known history get a row. The notes of a
+micro-batch, the new bounds and the audit rows count together once it is done, so a
+stop and restart changes nothing.
+
+A micro-batch may bring any number of uploads. They are compared one by one, but in
+the same few Spark jobs: every version of a note is current from one upload to another,
+and a person's bounds after an upload are those of the versions current then.
 
 The bounds of all people are kept as well, so that only the notes of touched people
-are merged for an upload.
+are read again for a micro-batch.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from nocturne.operators import blocks as B
+from nocturne.operators.numbering import number_rows
 from nocturne.plans import consolidation as C
 from nocturne.plans import uploads as U
 from nocturne.session import WorkTables
 
-PERSON = ["Name"]
 BOUNDS_SCHEMA = T.StructType([
     T.StructField("Name", T.StringType()),
     T.StructField("first_date", T.DateType()),
@@ -39,20 +43,53 @@ IMPACT_SCHEMA = T.StructType([
 ])
 
 
-def moved_people(before: DataFrame, after: DataFrame) -> DataFrame:
-    """People whose first or last date changed to one before the newest date known
-    ``before``, with the number of their earlier blocks that no longer exist.
+def _span_blocks(size: int) -> Column:
+    """The few blocks of places that make up valid_from to before valid_to.
+
+    ``size`` is a power of two above every place. Block 1 holds all places, and block b
+    is halved into blocks 2b and 2b + 1, down to single places."""
+    start, end = F.col("valid_from") + size, F.coalesce("valid_to", F.lit(size)) + size
+    blocks = []
+    for level in range(size.bit_length()):
+        low, high = F.shiftright(start + (2**level - 1), level), F.shiftright(end, level)
+        blocks += [F.when((low < high) & (low % 2 == 1), low), F.when((low < high) & (high % 2 == 1), high - 1)]
+    return F.explode(F.array_compact(F.array(*blocks)))
+
+
+def bounds_at(spans: DataFrame, places: DataFrame, keys: list[str], size: int) -> DataFrame:
+    """First and last date of the ``spans`` that hold at each of the ``places``.
+
+    Spans are summed up per block of places, so that a place reads one row for each size
+    of block and not every span that holds there."""
+    bounds = [F.min("first_date").alias("first_date"), F.max("last_date").alias("last_date")]
+    summed = spans.select(*keys, "first_date", "last_date", _span_blocks(size).alias("_block"))
+    around = F.explode(F.array(*[F.shiftright(F.col("place") + size, level) for level in range(size.bit_length())]))
+    asked = places.select(*keys, "place", around.alias("_block"))
+    found = asked.join(summed.groupBy(*keys, "_block").agg(*bounds), [*keys, "_block"], "left")
+    return found.groupBy(*keys, "place").agg(*bounds)
 
-    Both tables have Name, first_date and last_date; ``before`` holds all people."""
-    newest = before.agg(F.max("last_date")).first()[0]
-    pairs = before.toDF("Name", "first_before", "last_before").join(after.toDF("Name", "first_after", "last_after"), "Name")
-    late = lambda bound: (F.col(f"{bound}_before") != F.col(f"{bound}_after")) & (F.col(f"{bound}_after") < F.lit(newest))
-    moved = pairs.where(late("first") | late("last"))
-    gone = B.blocks_between(before.join(moved, "Name", "left_semi"), PERSON).join(
-        B.blocks_between(after, PERSON), ["Name", "block_start", "block_end"], "left_anti"
+
+def moved_people(changes: DataFrame, newest: DataFrame) -> DataFrame:
+    """People whose first or last date changed to one before the newest date known until
+    then, with the number of their earlier blocks that no longer exist.
+
+    ``changes`` has a person's first_date and last_date at each place where they may have
+    changed, and before the first one; ``newest`` has place and the newest date before it."""
+    earlier = Window.partitionBy("Name").orderBy("place")
+    pairs = changes.select(
+        "place", "Name", F.lag("first_date").over(earlier).alias("first_before"), F.col("first_date").alias("first_after"),
+        F.lag("last_date").over(earlier).alias("last_before"), F.col("last_date").alias("last_after"),
+    )
+    late = lambda bound: (F.col(f"{bound}_before") != F.col(f"{bound}_after")) & (F.col(f"{bound}_after") < F.col("newest"))
+    moved = pairs.join(newest, "place").where(late("first") | late("last")).drop("newest")
+    keys = ["place", "Name"]
+    before, after = (
+        B.blocks_between(moved.select(*keys, F.col(f"first_{x}").alias("first_date"), F.col(f"last_{x}").alias("last_date")), keys)
+        for x in ("before", "after")
     )
-    gone = gone.groupBy("Name").agg(F.count(F.lit(1)).alias("n_blocks_moved"))
-    return moved.join(gone, "Name", "left").fillna(0, ["n_blocks_moved"])
+    gone = before.join(after, [*keys, "block_start", "block_end"], "left_anti")
+    gone = gone.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_blocks_moved"))
+    return moved.join(gone, keys, "left").fillna(0, ["n_blocks_moved"])
 
 
 class LateNoteAudit:
@@ -77,24 +114,38 @@ class LateNoteAudit:
         """Apply the uploads of a micro-batch that are not applied yet. All notes of
         an upload must come in one micro-batch."""
         arrived = batch.select("upload_id").distinct().join(self.store.applied_uploads(), "upload_id", "left_anti")
-        runs = U.runs_with_layout(uploads, "raw").join(arrived, "upload_id", "left_semi")
-        for run in runs.select("upload_id", "uploaded_at").orderBy("uploaded_at", "upload_id").toLocalIterator():
-            own = F.col("upload_id") == run["upload_id"]
-            self._apply(C.note_candidates(batch.where(own), U.runs_with_layout(uploads, "raw").where(own)), run)
+        with WorkTables(self.spark, "late-notes") as work:
+            runs = work.table(U.runs_with_layout(uploads, "raw").join(arrived, "upload_id", "left_semi"))
+            if count := runs.count():
+                self._apply(work, C.parsed_versions(batch, runs), runs.select("upload_id", "uploaded_at"), count)
 
-    def _apply(self, candidates: DataFrame, run) -> None:
+    def _apply(self, work: WorkTables, notes: DataFrame, runs: DataFrame, count: int) -> None:
+        """Apply the ``notes`` of ``count`` uploads. An upload's place is its number in
+        arrival order, from 1; place 0 is the time before all of them."""
         versions, step = self.store.versions(), self.steps.begin()
-        arrived = self.steps.write("versions", step, candidates)
-        upload_id = F.lit(run["upload_id"]).cast("long").alias("upload_id")
-        with WorkTables(self.spark, "late-notes") as work:
-            before = work.table(self.bounds())
-            people = work.table(C.people_of(arrived, versions))
-            after = work.table(B.person_extents(C.episodes_of(people, versions.unionByName(arrived)), PERSON))
-            uploaded_at = F.lit(run["uploaded_at"]).cast("timestamp_ntz").alias("uploaded_at")
-            self.steps.write("bounds", step, people.join(after, "Name", "left").select("*", uploaded_at, upload_id))
-            impact = moved_people(before, after).withColumn("upload_id", upload_id)
-            self.steps.write("impact", step, impact.select(*IMPACT_SCHEMA.fieldNames()))
-        self.steps.finish(step, self.spark.range(run["upload_id"], run["upload_id"] + 1))
+        order = work.table(number_rows(runs, [], ["uploaded_at", "upload_id"], "place"))
+        arrived = self.steps.write("versions", step, notes)
+        people = work.table(C.people_of(arrived, versions))
+        touched = C.versions_of(people, versions.unionByName(arrived)).join(order.select("upload_id", "place"), "upload_id", "left")
+        current = C.version_spans(touched, F.coalesce("place", F.lit(0))).where("_r.has_episode")
+        night = F.to_date("_r.start_dt")
+        spans = current.groupBy(F.col("_r.Name").alias("Name"), "valid_from", "valid_to").agg(
+            F.min(night).alias("first_date"), F.max(night).alias("last_date")
+        )
+        spans = work.table(spans.join(people, "Name", "left_semi"))
+        size = 2 ** count.bit_length()
+        places = spans.select("Name", F.explode(F.array_compact(F.array("valid_from", "valid_to"))).alias("place"))
+        changes = work.table(bounds_at(spans, places.distinct(), ["Name"], size))
+        others = self.bounds().join(people, "Name", "left_anti").agg(F.max("last_date")).first()[0]
+        before = order.select((F.col("place") - 1).alias("place"))
+        newest = bounds_at(spans, before, [], size).select(
+            (F.col("place") + 1).alias("place"), F.greatest("last_date", F.lit(others).cast("date")).alias("newest")
+        )
+        bounds = changes.join(order, "place")
+        self.steps.write("bounds", step, bounds.select(*BOUNDS_SCHEMA.fieldNames()))
+        impact = moved_people(changes, newest).join(order, "place")
+        self.steps.write("impact", step, impact.select(*IMPACT_SCHEMA.fieldNames()))
+        self.steps.finish(step, order.select("upload_id"))
 
 
 def start_late_note_audit(spark: SparkSession, note_stream: DataFrame, uploads: DataFrame, root: str,
