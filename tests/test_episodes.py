@@ -130,3 +130,9 @@ def test_parsed_episodes_keep_extras_and_repair(spark):
     assert (g["intr_start_mean_min"], g["unit"], g["details"]) == ("61.9", "North", "note")
     v = U.valid_episodes(up, spark.createDataFrame([], notes_frames(spark, [])[1].schema), df).collect()[0]
     assert (v["intr_start_mean_min"], v["intr_end_mean_min"], v["source"], v["row_ref"]) == (61, 90, "sleep_rows", 1)
+
+
+def test_values_that_no_episode_holds_are_not_computed(spark):
+    uploads, notes, _ = golden_frames(spark)
+    plan = U.raw_episodes(uploads, notes)._jdf.queryExecution().optimizedPlan().toString()
+    assert "start_time" in plan and "date_second_full_month" not in plan
