@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from nocturne.plans import uploads as U
 from nocturne.session import materialize
-from nocturne.sources.csv_bodies import cell, csv_records, split_files
+from nocturne.sources.csv_bodies import named_records, split_files
 from nocturne.sources.layout import layout_columns
 
 FILE_PERSON = ("file_id", "Name")
@@ -25,18 +25,18 @@ def split_file_episodes(split: DataFrame) -> DataFrame:
     that yields one. ``split`` is read for each layout, so it should be a written table."""
     layout = layout_columns(F.col("file_name"), F.col("header"))[0]
     split = split.withColumn("_layout", layout)
-    notes = csv_records(split.where("_layout = 'raw'")).select(
+    notes = named_records(split.where("_layout = 'raw'"), ("Name", "Details")).select(
         F.col("file_id").alias("upload_id"),
         F.col("record_no").alias("note_id"),
-        cell("Name").alias("resident_name"),
-        cell("Details").alias("progress_note"),
+        F.col("Name").alias("resident_name"),
+        F.col("Details").alias("progress_note"),
     )
     values = ("start_dt", "end_dt", "duration_hr", "interruptions", "intr_start_mean_min", "intr_end_mean_min")
-    rows = csv_records(split.where("_layout = 'parsed'")).select(
+    rows = named_records(split.where("_layout = 'parsed'"), ("Name", *values)).select(
         F.col("file_id").alias("upload_id"),
         F.col("record_no").alias("line_no"),
-        cell("Name").alias("name"),
-        *[cell(c).alias(c) for c in values],
+        F.col("Name").alias("name"),
+        *values,
         F.lit(None).cast("string").alias("unit"),
         F.lit(None).cast("string").alias("details"),
     )

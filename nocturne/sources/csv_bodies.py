@@ -15,6 +15,8 @@ per character.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -85,12 +87,12 @@ def split_files(files: DataFrame) -> DataFrame:
     ).withColumn("header", _header_names(F.col("written_header")))
 
 
-def csv_records(split: DataFrame) -> DataFrame:
-    """One row per data record of split files: file_id, header, written_header,
-    record_no (from 1), cells (array, missing-value tokens as NULL)."""
-    exploded = split.select("file_id", "header", "written_header", F.posexplode("records").alias("_pos", "_record"))
+def _records(split: DataFrame, *of_file: str) -> DataFrame:
+    """One row per data record of split files: the columns ``of_file``, record_no
+    (from 1) and cells (array, missing-value tokens as NULL)."""
+    exploded = split.select(*of_file, F.posexplode("records").alias("_pos", "_record"))
     return exploded.select(
-        "file_id", "header", "written_header",
+        *of_file,
         (F.col("_pos") + 1).cast("long").alias("record_no"),
         F.transform(_cells(F.col("_record")), _missing_as_null).alias("cells"),
     )
@@ -99,15 +101,22 @@ def csv_records(split: DataFrame) -> DataFrame:
 def read_csv_uploads(files: DataFrame) -> DataFrame:
     """One row per data record and header field: file_id, record_no, field (the
     name as written, so it may be empty or repeated), value (NULL when missing; a short record gives NULL for absent fields)."""
-    recs = csv_records(split_files(files))
+    recs = _records(split_files(files), "file_id", "written_header")
     out = recs.select("file_id", "record_no", "cells", F.posexplode("written_header").alias("_i", "field"))
     return out.select("file_id", "record_no", "field", F.get(F.col("cells"), F.col("_i")).alias("value"))
 
 
-def cell(name: str) -> Column:
-    """Value of the named column of a record (after export-name aliases)."""
-    idx = F.array_position(renamed_header(F.col("header")), F.lit(name))
-    return F.get(F.col("cells"), (idx - 1).cast("int"))
+def named_records(split: DataFrame, names: Sequence[str]) -> DataFrame:
+    """One row per data record of split files: file_id, record_no and the named
+    columns (after export-name aliases), NULL where a file lacks one.
+
+    Where a file has its columns is found once for the file, not for each record."""
+    header = F.col("_header")
+    found = split.withColumn("_header", renamed_header(F.col("header")))
+    places = found.withColumn("_places", F.array(*[F.array_position(header, F.lit(n)).cast("int") for n in names]))
+    records = _records(places, "file_id", "_places")
+    value = lambda i: F.get(F.col("cells"), F.get(F.col("_places"), F.lit(i)) - 1)
+    return records.select("file_id", "record_no", *[value(i).alias(n) for i, n in enumerate(names)])
 
 
 def _utc_wall_clock(instant: Column) -> Column:

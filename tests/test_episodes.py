@@ -5,6 +5,9 @@ All names and values here are made up for the tests.
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
+from nocturne.functions.columns import parse_timestamp
 from nocturne.operators import episodes as E
 from nocturne.plans import uploads as U
 from tests.fixtures import golden_frames, notes_frames, rows_frames
@@ -136,3 +139,13 @@ def test_values_that_no_episode_holds_are_not_computed(spark):
     uploads, notes, _ = golden_frames(spark)
     plan = U.raw_episodes(uploads, notes)._jdf.queryExecution().optimizedPlan().toString()
     assert "start_time" in plan and "date_second_full_month" not in plan
+
+
+def test_iso_timestamps_are_cut_up_and_not_searched(spark):
+    texts = ["2025-01-02 03:04", " 2025-01-02 03:04:05.1234567", "2025-01-02T03:04:05", "2025-01-02", "2025-02-30", "2025-01-02 03:04:5"]
+    parsed = spark.createDataFrame([(t,) for t in texts], "t string").select(parse_timestamp(F.col("t")).alias("at"))
+    day = D(2025, 1, 2)
+    seconds = [(r["at"] - day).total_seconds() if r["at"] else None for r in parsed.collect()]
+    assert seconds == [11040, 11045.123456, 11045, 0, None, None]
+    # Each of the three layouts is matched once.
+    assert parsed._jdf.queryExecution().analyzed().toString().count("^([0-9]{4})-") == 3
