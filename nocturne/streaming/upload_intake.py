@@ -77,11 +77,13 @@ class UploadIntake:
         self.steps.finish(step, self.spark.range(batch_id, batch_id + 1))
 
 
-def start_upload_intake(spark: SparkSession, folder: str, root: str, files_per_batch: int = 100,
+def start_upload_intake(spark: SparkSession, folder: str, root: str, files_per_batch: int = 10_000,
                         available_now: bool = True) -> StreamingQuery:
     """Start charting the files of ``folder`` into ``root``, oldest first.
 
-    Files count as new by their path, however old their modification time is."""
+    Files count as new by their path, however old their modification time is. A batch
+    costs many Spark jobs however few files it holds, so waiting files share one up to
+    ``files_per_batch``; a stop costs the files of one batch another run."""
     intake = UploadIntake(spark, root)
     texts = (
         spark.readStream.option("maxFilesPerTrigger", files_per_batch).option("maxFileAge", "36500d")
