@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from nocturne.plans import consolidation as C
 from nocturne.plans import jobs
+from nocturne.plans import uploads as U
 from nocturne.plans.files import read_folders, write_folders
-from tests.fixtures import NOTE_SCHEMA, UPLOAD_SCHEMA
+from nocturne.session import materialize
+from tests.fixtures import NOTE_SCHEMA, ROW_SCHEMA, UPLOAD_SCHEMA
 
 
 def _tables(spark, n):
@@ -69,3 +71,23 @@ def test_a_long_backlog_of_uploads_takes_few_steps(spark, tmp_path):
     got = C.incremental_episode_merge(spark, uploads, notes, store)
     assert store.steps.done().select("step").distinct().count() <= 2 + C.BACKLOG_STEPS
     assert sorted(map(str, got.collect())) == sorted(map(str, C.consolidated_episodes(uploads, notes).collect()))
+
+
+def _count_stored(spark, tmp_path, monkeypatch):
+    """Tables of two uploads in ``tmp_path`` and the columns of every table that a job stores."""
+    uploads, notes = _tables(spark, 2)
+    notes = notes.union(notes.withColumn("progress_note", F.regexp_replace("progress_note", "5/", "4/")))
+    rows = spark.createDataFrame([], ROW_SCHEMA)
+    for name, table in (("uploads", uploads), ("note_exports", notes), ("sleep_rows", rows)):
+        table.write.parquet(str(tmp_path / f"{name}.parquet"))
+    stored = []
+    monkeypatch.setattr(jobs, "materialize", lambda s, df, label: stored.append(df.columns) or materialize(s, df, label))
+    return U.valid_episodes(uploads, notes, rows), stored
+
+
+def test_blocks_are_laid_without_storing_episodes(spark, tmp_path, monkeypatch):
+    episodes, stored = _count_stored(spark, tmp_path, monkeypatch)
+    got = jobs.person_blocks(spark, str(tmp_path)).select("upload_id", "Name", "block_start", "block_end").collect()
+    nights = [(i, name, dt.date(2025, 4, i), dt.date(2025, 5, i)) for i, name in ((1, "Ann"), (1, "Bo 1"), (2, "Ann"), (2, "Bo 0"))]
+    assert sorted(map(tuple, got)) == nights
+    assert stored == [] and episodes.count() == 8
