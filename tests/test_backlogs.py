@@ -5,6 +5,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from nocturne.operators import report as R
 from nocturne.plans import consolidation as C
 from nocturne.plans import jobs
 from nocturne.plans import uploads as U
@@ -91,3 +92,10 @@ def test_blocks_are_laid_without_storing_episodes(spark, tmp_path, monkeypatch):
     nights = [(i, name, dt.date(2025, 4, i), dt.date(2025, 5, i)) for i, name in ((1, "Ann"), (1, "Bo 1"), (2, "Ann"), (2, "Bo 0"))]
     assert sorted(map(tuple, got)) == nights
     assert stored == [] and episodes.count() == 8
+
+
+def test_plotted_points_store_only_what_they_show(spark, tmp_path, monkeypatch):
+    episodes, stored = _count_stored(spark, tmp_path, monkeypatch)
+    got = jobs.block_series(spark, str(tmp_path))
+    assert sorted(map(str, got.collect())) == sorted(map(str, R.block_series(U.assigned_episodes(episodes)).collect())) != []
+    assert stored == [["upload_id", "Name", "start_dt", "duration_hr"]]
